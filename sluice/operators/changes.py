@@ -48,11 +48,13 @@ def classify(winners: DataFrame, snapshot: DataFrame, op_col: str = "operation_t
 
 
 def detect_changes(winners: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The INSERT and UPDATE winners only, with ``operation_type``."""
+    """The INSERT and UPDATE winners only: ``shipment_id, operation_type``, then
+    the winner's version, seq, batch_id and payload."""
+    rest = [c for c in winners.columns if c != KEY]
     return (
         classify(winners, snapshot)
         .where(F.col("operation_type") != SKIP)
-        .drop("current_version")
+        .select(KEY, "operation_type", *rest)
     )
 
 
