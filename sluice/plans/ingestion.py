@@ -140,8 +140,13 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
     spark = store.spark
     run_time = staged.run_time
     changes = store.staged_changes(staged.run_id)
+    counts = {
+        r.operation_type: r.n
+        for r in changes.groupBy("operation_type").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    added, updated = int(counts.get(chg.INSERT, 0)), int(counts.get(chg.UPDATE, 0))
     final = chg.final_changes(changes) if staged.sequential else changes
-    n_final = final.count()
+    n_final = final.count() if staged.sequential else added + updated
 
     version = store.current_version()
     if n_final > 0 and staged.run_id not in store.snapshot_versions():
@@ -184,11 +189,7 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
         )
     )
     hook("logged")
-    totals = store.read_summary().where(F.col("run_id").isin(sorted(set(staged.run_of.values()) | {staged.run_id})))
-    t = totals.agg(F.sum("records_added").alias("a"), F.sum("records_updated").alias("u")).first()
-    return RunResult(
-        ledger.SUCCESS, staged.run_id, list(staged.batch_ids), int(t.a or 0), int(t.u or 0), version
-    )
+    return RunResult(ledger.SUCCESS, staged.run_id, list(staged.batch_ids), added, updated, version)
 
 
 def unfinished_run(store: IngestionStore) -> StagedRun | None:

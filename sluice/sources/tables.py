@@ -9,6 +9,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A Parquet file is split by row groups, so a file with one large row
+    group is read by one task and everything up to the first shuffle would
+    run on one core. A round-robin repartition spreads it; Catalyst still
+    pushes filters and column pruning below it, so only the needed columns
+    move. Scans of many files or row groups already have enough tasks and
+    are returned unchanged, so large inputs pay nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_scan(df) if spread else df

@@ -19,6 +19,8 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.sources.tables import spread_scan
+
 
 def drain_and_count(
     stream: DataFrame,
@@ -38,7 +40,7 @@ def drain_and_count(
     deltas = f"{root}/deltas"
 
     def write_delta(batch: DataFrame, epoch_id: int) -> None:
-        count_step(batch).write.mode("overwrite").parquet(f"{deltas}/epoch={epoch_id}")
+        count_step(spread_scan(batch)).write.mode("overwrite").parquet(f"{deltas}/epoch={epoch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write_delta)
