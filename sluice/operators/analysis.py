@@ -37,6 +37,20 @@ def parse_versions_multi(records: DataFrame, formats=None) -> DataFrame:
     ).select("batch_id", "seq", "version_text", "p.matched", "p.version")
 
 
+def quarantine_report(records: DataFrame) -> DataFrame:
+    """Invalid records per folder and reason: rows and distinct non-null keys.
+
+    The same rules as an ingestion run decide validity, so the report shows
+    which folders (and producers) break the version format before a run
+    quarantines their rows.
+    """
+    bad = rec.with_validation(records).where(F.col("reason").isNotNull())
+    return bad.groupBy("batch_id", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(KEY).alias("distinct_keys"),
+    )
+
+
 def batch_profile(records: DataFrame) -> DataFrame:
     """Per folder: rows, distinct rows, distinct and null keys, invalid
     versions of keyed rows, and the valid version range.

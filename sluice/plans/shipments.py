@@ -236,6 +236,10 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.batch_profile(_records(spark, data_dir))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.quarantine_report(_records(spark, data_dir))
+
+
 def updates_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.updates_per_shipment(_records(spark, data_dir))
 
