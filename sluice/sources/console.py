@@ -18,3 +18,15 @@ def preview(df: DataFrame, n: int = 20, order_by: str | None = None, show: bool
     if show:
         rows.show(n, truncate=False)
     return rows
+
+
+def console_stream(stream: DataFrame, rows: int = 20, output_mode: str = "append"):
+    """Start printing each micro-batch of ``stream`` to the console, untruncated
+    and at most ``rows`` rows per batch; returns the running query."""
+    return (
+        stream.writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", rows)
+        .outputMode(output_mode)
+        .start()
+    )

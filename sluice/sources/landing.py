@@ -135,3 +135,22 @@ def read_landing_folders(
     ids = list(batch_ids) if batch_ids is not None else fsutil.list_subdirs(spark, base_path)
     ids = [i.removeprefix("batch_id=") for i in ids]
     return area.records(ids)
+
+
+def check_landing_path(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per folder of a real landing area: data files, files without rows, rows
+    and whether it has data.
+
+    Raises ``ValueError`` when the path is missing, lists no Parquet data file,
+    or every data file is empty. Row counts come from one scan of the data
+    files that reads no column but the file name.
+    """
+    from sluice.operators.analysis import landing_input_check
+
+    area = ParquetLandingArea(spark, base_path)
+    files = area.files()
+    ids = sorted(r.batch_id for r in files.select("batch_id").distinct().collect())
+    if not ids:
+        raise ValueError(f"the landing path lists no Parquet data file: {base_path}")
+    rows = area.records(ids).select("batch_id", "file_name")
+    return landing_input_check(files, rows)

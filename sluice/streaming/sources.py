@@ -35,6 +35,18 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
+def text_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files arriving in ``folder`` (``value`` column), split on
+    line feeds only, like the batch text reader."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
 def stream_lines(spark: SparkSession, folder: str, glob: str | None = "stream_lines*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     return parquet_stream(spark, folder, STREAM_LINES_SCHEMA, glob, max_files_per_trigger)

@@ -102,3 +102,21 @@ def test_dense_rank_and_running_max_match_brute_force(spark):
     for s in ordered:
         assert got[s] == best
         best = values[s] if best is None else max(best, values[s])
+
+
+def test_check_landing_path(spark, scratch, tiny_dir):
+    from sluice.sources.landing import check_landing_path
+
+    with pytest.raises(ValueError):
+        check_landing_path(spark, scratch + "/missing")
+    records = read_table(spark, tiny_dir, "shipment_records")
+    empty = records.limit(0).drop("batch_id", "file_name")
+    empty.coalesce(1).write.parquet(f"{scratch}/only_empty/b0")
+    with pytest.raises(ValueError):
+        check_landing_path(spark, f"{scratch}/only_empty")
+    one = records.where(F.col("batch_id") == records.first().batch_id).drop("batch_id", "file_name")
+    one.coalesce(1).write.parquet(f"{scratch}/mixed/b1")
+    empty.coalesce(1).write.parquet(f"{scratch}/mixed/b2")
+    got = {r.batch_id: (r.data_files, r.empty_files, r.row_count, r.has_data)
+           for r in check_landing_path(spark, f"{scratch}/mixed").collect()}
+    assert got == {"b1": (1, 0, one.count(), True), "b2": (1, 1, 0, False)}

@@ -126,3 +126,18 @@ def test_streaming_snapshot_restart_applies_each_folder_once(spark, scratch):
     assert audit == [("A", "UPDATE", "b1"), ("B", "INSERT", "b1"), ("B", "UPDATE", "b2")]
     log = sorted((r.batch_id, r.status) for r in store.read_log().collect())
     assert log == [("b1", "SUCCESS"), ("b2", "SUCCESS")]
+
+
+def test_text_file_stream_word_count(spark, scratch):
+    from sluice.streaming.sources import text_stream
+
+    src = f"{scratch}/text"
+    os.makedirs(src)
+    # made-up lines; the second file adds repeated lines and odd white space
+    with open(f"{src}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("lorem ipsum\ndolor sit amet\n")
+    with open(f"{src}/b.txt", "w", encoding="utf-8") as fh:
+        fh.write("lorem　lorem\n\nlorem ipsum\n")
+    df = drain_and_count(text_stream(spark, src, max_files_per_trigger=1), count_words, ["word"], "count",
+                         f"{scratch}/q", "word string, count bigint")
+    assert {r.word: r["count"] for r in df.collect()} == {"lorem": 4, "ipsum": 2, "dolor": 1, "sit": 1, "amet": 1}
