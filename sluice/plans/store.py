@@ -7,14 +7,15 @@ Layout below ``root`` (a shared folder, e.g. under ``spark.checkpoint.dir``)::
     quarantine/run_id=<run>/     invalid records with batch_id and reason
     audit/run_id=<run>/          shipment_operations_log, one partition per run
     summary/run_id=<run>/        change summary, one partition per run
-    batch_log/run_id=<run>/status=<S>/   processed_batches entries of the run
+    batch_log/run_id=<run>/status=<S>/   processed_batches entries, append-only
 
 Plain Parquet has no MERGE and overwriting a folder that the plan is still
 reading destroys it, so a new snapshot is always written to a new folder;
 the current snapshot is the highest version whose write committed (its
 ``_SUCCESS`` marker exists). A failed write therefore leaves the previous
 version in place. Every per-run output overwrites its own partition, so a
-retry of the same run rewrites rather than doubles its rows. The store
+retry of the same run rewrites rather than doubles its rows; the batch log
+only ever gains entries it does not hold yet. The store
 assumes one writer at a time.
 
 A store can start from tables written before it existed: ``initial_snapshot``
@@ -123,9 +124,20 @@ class IngestionStore:
         return initial.unionByName(appended)
 
     def append_log(self, entries: DataFrame) -> None:
-        """Record log entries (with ``run_id`` and ``status``). Each (run, status)
-        partition is replaced as a whole, so repeating an append never doubles it."""
-        self._write_runs("batch_log", entries.select(*LOG_COLUMNS), ["run_id", "status"])
+        """Append log entries (with ``run_id`` and ``status``) that the log does
+        not hold yet for the same folder, run and status: repeating an append
+        adds nothing, and earlier entries are never rewritten. Appending while
+        the plan reads the log is safe because no file is replaced."""
+        keys = ["batch_id", "run_id", "status"]
+        new = entries.select(*LOG_COLUMNS).dropDuplicates(keys)
+        seen = self.read_log().select(*keys)
+        (
+            new.join(seen, keys, "left_anti")
+            .select(*LOG_COLUMNS)
+            .write.mode("append")
+            .partitionBy("run_id", "status")
+            .parquet(self._p("batch_log"))
+        )
 
     def logged_run_ids(self) -> list[int]:
         names = fsutil.list_subdirs(self.spark, self._p("batch_log"))

@@ -218,3 +218,18 @@ def test_sequential_replay_keeps_earlier_folder_on_equal_versions(spark, scratch
     assert summary == [(1, 0, 1), (2, 0, 1), (3, 1, 0)]
     log = sorted((r.batch_id, r.run_id) for r in store.read_log().collect())
     assert log == [("b1", 1), ("b2", 2), ("b3", 3)]
+
+
+def test_log_append_is_idempotent_per_run_and_keeps_earlier_entries(spark, scratch):
+    store = IngestionStore(spark, f"{scratch}/store")
+
+    def entries(ids, run_id, status="SUCCESS"):
+        frame = spark.createDataFrame([(b,) for b in ids], "batch_id string")
+        return ledger.log_entries(frame, status, run_id, RUN_TIME)
+
+    store.append_log(entries(["a", "b", "b"], 7))
+    store.append_log(entries(["a", "b"], 7))
+    store.append_log(entries(["a", "c"], 7))
+    store.append_log(entries(["a"], 8, "FAILED"))
+    got = sorted((r.batch_id, r.run_id, r.status) for r in store.read_log().collect())
+    assert got == [("a", 7, "SUCCESS"), ("a", 8, "FAILED"), ("b", 7, "SUCCESS"), ("c", 7, "SUCCESS")]
