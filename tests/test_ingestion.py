@@ -233,3 +233,34 @@ def test_log_append_is_idempotent_per_run_and_keeps_earlier_entries(spark, scrat
     store.append_log(entries(["a"], 8, "FAILED"))
     got = sorted((r.batch_id, r.run_id, r.status) for r in store.read_log().collect())
     assert got == [("a", 7, "SUCCESS"), ("a", 8, "FAILED"), ("b", 7, "SUCCESS"), ("c", 7, "SUCCESS")]
+
+
+def test_without_ties_the_snapshot_does_not_depend_on_how_folders_are_grouped(spark, scratch):
+    rows = []
+    # made-up landing rows: three folders, distinct versions per key
+    for i, b in enumerate(["b1", "b2", "b3"]):
+        for k in "ABCDEF":
+            hour = (i * 7 + ord(k)) % 20
+            rows.append(record(b, k, hour, i * 100 + ord(k), f"{b}-{k}"))
+    records = spark.createDataFrame(rows, RECORDS_SCHEMA)
+    files = spark.createDataFrame([(f"landing/{b}/p", b, "p.parquet", 1, RUN_TIME) for b in ("b1", "b2", "b3")], FILES_SCHEMA)
+    spark.createDataFrame(SNAPSHOT, SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/s0")
+    landing = TableLandingArea(records, files)
+
+    def store(name):
+        return IngestionStore(spark, f"{scratch}/{name}", initial_snapshot=f"{scratch}/s0")
+
+    together = store("together")
+    ingestion.run_ingestion(landing, together, run_time=RUN_TIME)
+    forward = store("forward")
+    for b in ("b1", "b2", "b3"):
+        ingestion.run_ingestion(landing, forward, run_time=RUN_TIME, batch_ids=[b])
+    backward = store("backward")
+    for b in ("b3", "b1", "b2"):
+        ingestion.run_ingestion(landing, backward, run_time=RUN_TIME, batch_ids=[b])
+    sequential = store("sequential")
+    ingestion.replay_sequentially(landing, sequential, run_time=RUN_TIME)
+    expect = tables(together)[0]
+    assert tables(forward)[0] == expect
+    assert tables(backward)[0] == expect
+    assert tables(sequential)[0] == expect

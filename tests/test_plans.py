@@ -48,3 +48,17 @@ def test_small_change_set_is_broadcast_to_the_upsert(spark, tiny_dir):
     changes = snapshot.limit(5)
     plan = plan_of(chg.upsert(snapshot, changes, change_rows=5))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_ingestion_change_set_has_no_python(spark, tiny_dir):
+    from sluice.plans import shipments
+
+    plan = plan_of(shipments.detect_changes(spark, tiny_dir))
+    assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_filters_reach_the_records_scan(spark, tiny_dir):
+    from sluice.plans import shipments
+
+    plan = shipments.batch_folder_scan(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(batch_id" in plan
