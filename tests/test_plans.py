@@ -14,10 +14,13 @@ def plan_of(df) -> str:
 
 
 def test_word_count_is_jvm_only_with_one_shuffle(spark, tiny_dir):
-    plan = plan_of(ops.count_words(read_table(spark, tiny_dir, "text_lines")))
+    plan = plan_of(ops.count_words(read_table(spark, tiny_dir, "text_lines", spread=False)))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Exchange") == 1
     assert "HashAggregate" in plan
+    # a single-task scan is spread round-robin first; the count still has one hash shuffle
+    spread = plan_of(ops.count_words(read_table(spark, tiny_dir, "text_lines")))
+    assert spread.count("Exchange hashpartitioning") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, tiny_dir):
@@ -27,7 +30,7 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
 
 
 def test_latest_per_key_aggregates_before_the_shuffle(spark, tiny_dir):
-    records = read_table(spark, tiny_dir, "shipment_records")
+    records = read_table(spark, tiny_dir, "shipment_records", spread=False)
     plan = plan_of(rec.latest_per_key(rec.valid_records(records)))
     assert "Python" not in plan
     assert plan.count("Exchange") == 1
