@@ -74,7 +74,7 @@ def adjacent_pairs(token_array: Column | str) -> Column:
 
     A line with n tokens gives n - 1 pairs; pairs never span lines. Pass a
     column that already holds the token array, so the tokenizer runs once
-    per line rather than once per reference.
+    per line rather than once per use.
     """
     arr = _col(token_array)
     pairs = F.greatest(F.size(arr) - 1, F.lit(0))

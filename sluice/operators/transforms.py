@@ -3,7 +3,7 @@
 Column expressions are the fast path: they stay in the JVM and inside
 whole-stage code generation. Python callables are supported for logic that
 built-in functions cannot express; they run Arrow-batched in pandas, one
-batch of rows at a time, never row by row through the driver.
+batch of rows at a time, never row by row through Spark's driver.
 """
 
 from __future__ import annotations

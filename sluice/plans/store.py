@@ -199,7 +199,7 @@ class IngestionStore:
 
     def staged_runs(self) -> list[StagedRun]:
         """Runs whose staging completed, ascending by run id. The folder list of
-        a run is bounded by the number of folders, so it is read to the driver."""
+        a run is bounded by the number of folders, so it is read to Spark's driver."""
         out = []
         for name in fsutil.list_subdirs(self.spark, self._p("staging")):
             if not name.startswith("run_id="):

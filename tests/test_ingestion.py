@@ -108,8 +108,8 @@ def test_rerun_changes_nothing(spark, setup):
 @pytest.mark.parametrize("step", ingestion.STEPS)
 def test_stop_then_retry_gives_the_same_tables(spark, setup, step):
     landing, new_store = setup
-    reference = new_store("reference")
-    ingestion.run_ingestion(landing, reference, run_time=RUN_TIME)
+    uninterrupted = new_store("uninterrupted")
+    ingestion.run_ingestion(landing, uninterrupted, run_time=RUN_TIME)
 
     store = new_store("stopped")
 
@@ -120,14 +120,14 @@ def test_stop_then_retry_gives_the_same_tables(spark, setup, step):
     with pytest.raises(ingestion.RunInterrupted):
         ingestion.run_ingestion(landing, store, run_time=RUN_TIME, hook=stop)
     ingestion.run_ingestion(landing, store, run_time=RUN_TIME)
-    assert tables(store) == tables(reference)
+    assert tables(store) == tables(uninterrupted)
 
 
 @pytest.mark.parametrize("step", ["quarantined", "staged", "snapshot_written", "audit_written"])
 def test_error_logs_failed_and_retry_succeeds(spark, setup, step):
     landing, new_store = setup
-    reference = new_store("reference")
-    ingestion.run_ingestion(landing, reference, run_time=RUN_TIME)
+    uninterrupted = new_store("uninterrupted")
+    ingestion.run_ingestion(landing, uninterrupted, run_time=RUN_TIME)
 
     store = new_store("failing")
 
@@ -144,8 +144,8 @@ def test_error_logs_failed_and_retry_succeeds(spark, setup, step):
         assert snapshot_dict(store) == {k: "old" for k in "ABCD"}
     retry = ingestion.run_ingestion(landing, store, run_time=RUN_TIME)
     assert retry.status == "SUCCESS"
-    assert tables(store)[0] == tables(reference)[0]
-    assert sorted(r[:2] for r in tables(store)[1]) == sorted(r[:2] for r in tables(reference)[1])
+    assert tables(store)[0] == tables(uninterrupted)[0]
+    assert sorted(r[:2] for r in tables(store)[1]) == sorted(r[:2] for r in tables(uninterrupted)[1])
 
 
 def test_empty_folders_fail_the_run(spark, setup, scratch):
