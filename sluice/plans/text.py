@@ -111,6 +111,15 @@ def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flat_map_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of ``text_lines.value`` produced by a Python callable (``str.split``)
+    through the generic flat map: the slow path for logic that built-in
+    functions cannot express. Its result equals the JVM tokenizer's."""
+    from sluice.operators.transforms import flat_map
+
+    return flat_map(_lines(spark, data_dir), "value", str.split, alias="word")
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vocabulary_estimate(_lines(spark, data_dir))
 
