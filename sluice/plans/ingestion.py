@@ -149,7 +149,7 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
     n_final = final.count() if staged.sequential else added + updated
 
     version = store.current_version()
-    if n_final > 0 and staged.run_id not in store.snapshot_versions():
+    if n_final > 0 and not store.has_version(staged.run_id):
         base = store.read_snapshot(staged.base_version)
         store.write_snapshot(chg.upsert(base, final, change_rows=n_final), staged.run_id)
         version = staged.run_id
@@ -193,20 +193,17 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
 
 
 def unfinished_run(store: IngestionStore) -> StagedRun | None:
-    """The oldest staged run whose last run id has no SUCCESS entry in the log."""
-    staged = store.staged_runs()
-    if not staged:
+    """The staged run whose last run id has no SUCCESS entry in the log, if any."""
+    staged = store.latest_staged_run()
+    if staged is None:
         return None
-    done = {
-        r.run_id
-        for r in store.read_log()
-        .where((F.col("status") == ledger.SUCCESS) & F.col("run_id").isin([s.run_id for s in staged]))
-        .select("run_id").distinct().collect()
-    }
-    for s in staged:
-        if s.run_id not in done:
-            return s
-    return None
+    done = (
+        store.read_log()
+        .where((F.col("status") == ledger.SUCCESS) & (F.col("run_id") == F.lit(staged.run_id)))
+        .limit(1)
+        .count()
+    )
+    return None if done else staged
 
 
 def _log_failed(store: IngestionStore, staged: StagedRun) -> None:

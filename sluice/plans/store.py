@@ -85,17 +85,22 @@ class IngestionStore:
         return self._p("staging", f"run_id={run_id}")
 
     # ---- snapshot ------------------------------------------------------------
-    def snapshot_versions(self) -> list[int]:
-        """Committed snapshot versions, ascending."""
-        out = []
-        for name in fsutil.list_subdirs(self.spark, self._p("snapshot")):
-            if name.startswith("v=") and fsutil.is_complete(self.spark, self._p("snapshot", name)):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _ids_under(self, folder: str, prefix: str) -> list[int]:
+        names = fsutil.list_subdirs(self.spark, self._p(folder))
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+    def has_version(self, version: int) -> bool:
+        """True when snapshot version ``version`` committed."""
+        return fsutil.is_complete(self.spark, self.snapshot_path(version))
 
     def current_version(self) -> int | None:
-        versions = self.snapshot_versions()
-        return versions[-1] if versions else None
+        """The highest committed snapshot version. Only folders from the newest
+        down are checked until one committed, so this stays cheap however many
+        versions the store keeps."""
+        for version in reversed(self._ids_under("snapshot", "v=")):
+            if self.has_version(version):
+                return version
+        return None
 
     def read_snapshot(self, version: int | None = None) -> DataFrame:
         """A committed snapshot version; the current one by default. With no
@@ -140,8 +145,7 @@ class IngestionStore:
         )
 
     def logged_run_ids(self) -> list[int]:
-        names = fsutil.list_subdirs(self.spark, self._p("batch_log"))
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run_id="))
+        return self._ids_under("batch_log", "run_id=")
 
     # ---- per-run tables ------------------------------------------------------
     def _write_runs(self, name: str, rows: DataFrame, partition_cols: list[str]) -> None:
@@ -197,36 +201,43 @@ class IngestionStore:
     def staged_changes(self, run_id: int) -> DataFrame:
         return self.spark.read.parquet(self.staging_path(run_id) + "/changes")
 
-    def staged_runs(self) -> list[StagedRun]:
-        """Runs whose staging completed, ascending by run id. The folder list of
-        a run is bounded by the number of folders, so it is read to Spark's driver."""
-        out = []
-        for name in fsutil.list_subdirs(self.spark, self._p("staging")):
-            if not name.startswith("run_id="):
-                continue
-            run_id = int(name.split("=", 1)[1])
-            path = self.staging_path(run_id)
-            if not fsutil.exists(self.spark, path + "/_STAGED"):
-                continue
-            rows = self.spark.read.schema(STAGED_BATCHES_SCHEMA).parquet(path + "/batches").collect()
-            if not rows:
-                continue
-            out.append(
-                StagedRun(
-                    run_id=run_id,
-                    batch_ids=sorted(r.batch_id for r in rows),
-                    base_version=rows[0].base_version,
-                    run_time=rows[0].run_time,
-                    sequential=bool(rows[0].sequential),
-                    run_of={r.batch_id: int(r.run_id) for r in rows},
-                )
-            )
-        return sorted(out, key=lambda r: r.run_id)
+    def _staged(self, run_id: int) -> bool:
+        return fsutil.exists(self.spark, self.staging_path(run_id) + "/_STAGED")
+
+    def read_staged(self, run_id: int) -> StagedRun:
+        """Metadata of a staged run. Its folder list is bounded by the number
+        of folders, so it is read to Spark's driver."""
+        path = self.staging_path(run_id)
+        rows = self.spark.read.schema(STAGED_BATCHES_SCHEMA).parquet(path + "/batches").collect()
+        return StagedRun(
+            run_id=run_id,
+            batch_ids=sorted(r.batch_id for r in rows),
+            base_version=rows[0].base_version,
+            run_time=rows[0].run_time,
+            sequential=bool(rows[0].sequential),
+            run_of={r.batch_id: int(r.run_id) for r in rows},
+        )
+
+    def latest_staged_run(self) -> StagedRun | None:
+        """The staged run with the highest run id. A new run starts only after
+        every earlier staged run finished, so it is the only one that can still
+        be unfinished."""
+        for run_id in reversed(self._ids_under("staging", "run_id=")):
+            if self._staged(run_id):
+                return self.read_staged(run_id)
+        return None
 
     def next_run_id(self) -> int:
-        """One more than any run id in the log or in a completed staging."""
-        ids = [r.run_id for r in self.staged_runs()] + self.logged_run_ids()
+        """One more than any run id in the log or in a completed staging. A
+        staging that never completed is reused, so a run retried after a stop
+        before its staging finished keeps its run id."""
+        logged = self.logged_run_ids()
         initial = read_batch_log(self.spark, self.initial_log).agg(F.max("run_id")).first()[0]
-        if initial is not None:
-            ids.append(int(initial))
-        return (max(ids) + 1) if ids else 1
+        top = max([*logged, int(initial) if initial is not None else 0])
+        for run_id in reversed(self._ids_under("staging", "run_id=")):
+            if run_id <= top:
+                break
+            if self._staged(run_id):
+                top = run_id
+                break
+        return top + 1
