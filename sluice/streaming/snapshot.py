@@ -30,8 +30,14 @@ from sluice.plans.store import IngestionStore
 
 
 def apply_micro_batch(store: IngestionStore, batch: DataFrame, run_time: datetime | None = None) -> None:
-    """Apply the folders of one micro-batch to the store's snapshot."""
-    ingestion.resume(store)
+    """Apply the folders of one micro-batch to the store's snapshot.
+
+    Raises when a run fails, so the stream stops and, once restarted, replays
+    the micro-batch from its checkpoint and finishes the staged run first.
+    """
+    resumed = ingestion.resume(store)
+    if resumed is not None and resumed.status != ledger.SUCCESS:
+        raise RuntimeError(f"could not finish staged run {resumed.run_id}: {resumed.message}")
     ids = sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
     if not ids:
         return
@@ -51,6 +57,7 @@ def apply_micro_batch(store: IngestionStore, batch: DataFrame, run_time: datetim
     ingestion.finish(store, staged)
 
 
+
 def ingest_stream(records: DataFrame, store: IngestionStore, checkpoint: str,
                   run_time: datetime | None = None) -> DataFrame:
     """Apply every folder of the ``records`` stream until the available input is

@@ -141,3 +141,50 @@ def test_text_file_stream_word_count(spark, scratch):
     df = drain_and_count(text_stream(spark, src, max_files_per_trigger=1), count_words, ["word"], "count",
                          f"{scratch}/q", "word string, count bigint")
     assert {r.word: r["count"] for r in df.collect()} == {"lorem": 4, "ipsum": 2, "dolor": 1, "sit": 1, "amet": 1}
+
+
+def test_streaming_snapshot_survives_a_stop_inside_a_micro_batch(spark, scratch, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+
+    from sluice.plans import ingestion
+
+    snap = [("A", datetime(2024, 1, 1, 10), 0, "old", None, None, None, None, None, None, None)]
+    spark.createDataFrame(snap, SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/s0")
+    src = f"{scratch}/in"
+    _records_file(spark, src, "b1", [rec("b1", "A", 12, 1, "b1"), rec("b1", "B", 9, 2, "b1")])
+    _records_file(spark, src, "b2", [rec("b2", "B", 11, 3, "b2"), rec("b2", "C", 8, 4, "b2")])
+
+    def run(root):
+        store = IngestionStore(spark, f"{root}/store", initial_snapshot=f"{scratch}/s0")
+        stream = parquet_stream(spark, src, RECORDS_SCHEMA, max_files_per_trigger=1)
+        ingest_stream(stream, store, f"{root}/ckpt", run_time=datetime(2024, 1, 2))
+        return store
+
+    clean = run(f"{scratch}/clean")
+
+    original = ingestion.finish
+    calls = {"n": 0}
+
+    def stop_once(store, staged, hook=None):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            def stop(step):
+                if step == "snapshot_written":
+                    raise ingestion.RunInterrupted(step)
+            return original(store, staged, stop)
+        return original(store, staged)
+
+    monkeypatch.setattr(ingestion, "finish", stop_once)
+    with pytest.raises(StreamingQueryException):
+        run(f"{scratch}/stopped")
+    monkeypatch.setattr(ingestion, "finish", original)
+    restarted = run(f"{scratch}/stopped")
+
+    def state(store):
+        snapshot = sorted((r.shipment_id, r.status) for r in store.read_snapshot().collect())
+        audit = sorted((r.shipment_id, r.operation_type, r.batch_id, r.run_id) for r in store.read_audit().collect())
+        log = sorted((r.batch_id, r.status, r.run_id) for r in store.read_log().collect())
+        return snapshot, audit, log
+
+    assert state(restarted) == state(clean)
+    assert state(clean)[0] == [("A", "b1"), ("B", "b2"), ("C", "b2")]
