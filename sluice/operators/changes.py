@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.records import KEY, SNAPSHOT_COLUMNS, VERSION
+from sluice.operators.records import KEY, SNAPSHOT_COLUMNS, VERSION, top_row_per
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
@@ -76,12 +76,10 @@ def upsert(snapshot: DataFrame, changes: DataFrame, change_rows: int | None = No
 
 def latest_per_folder(valid: DataFrame) -> DataFrame:
     """Per (shipment_id, batch_id): the row with the latest version, then the
-    highest seq. Partial aggregation collapses hot keys before the shuffle."""
+    highest seq. The top-1 limit runs before the shuffle as well, so a hot
+    key is cut down to one row per map task and folder before it moves."""
     cols = [c for c in valid.columns if c not in (KEY, "batch_id", "file_name")]
-    winner = F.max_by(F.struct(*cols), F.struct(VERSION, "seq"))
-    return valid.groupBy(KEY, "batch_id").agg(winner.alias("w")).select(
-        KEY, "batch_id", *[F.col("w." + c).alias(c) for c in cols]
-    )
+    return top_row_per(valid, [KEY, "batch_id"], [VERSION, "seq"]).select(KEY, "batch_id", *cols)
 
 
 def sequential_classify(folder_winners: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -113,6 +111,4 @@ def final_changes(sequential: DataFrame) -> DataFrame:
     """Per key, the row of the last folder that changed it: the snapshot's
     new row after all folders."""
     applied = sequential.where(F.col("operation_type") != SKIP)
-    cols = [c for c in applied.columns if c not in (KEY,)]
-    last = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return applied.groupBy(KEY).agg(last.alias("w")).select(KEY, *[F.col("w." + c).alias(c) for c in cols])
+    return top_row_per(applied, [KEY], ["batch_id"])

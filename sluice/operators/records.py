@@ -4,17 +4,17 @@ A landing record is valid when ``shipment_id`` is not null (empty or blank
 text passes) and its version text parses under the landing format. Invalid
 records are quarantined with a reason instead of being dropped silently.
 
-The latest row per key is an aggregate, not a window: ``max_by`` over a
-struct ordering key plans as a partial aggregate before the shuffle, so a
-hot shipment that holds a third of all rows is reduced to one row per map
-task before it reaches its reducer.
+The latest row per key is a top-1 window, which Spark limits on both sides
+of the shuffle (``WindowGroupLimit``), so a hot shipment that holds a third
+of all rows is reduced to one row per map task before it reaches its
+reducer.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.versions import parse_version
@@ -113,17 +113,27 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     return with_validation(records).where(F.col("reason").isNotNull()).drop("version")
 
 
+def top_row_per(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One whole row per ``keys``: the greatest by ``order`` (lexicographic,
+    each part descending, nulls last).
+
+    ``row_number() = 1`` over a window plans as a ``WindowGroupLimit`` on both
+    sides of the shuffle: each map task keeps only its best row per key
+    before anything moves, so a key holding a third of all rows reaches its
+    reducer as one row per map task, never as its full row set.
+    """
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_per_key(
     valid: DataFrame,
-    order: Sequence[Column | str] = (VERSION, "seq", "batch_id"),
+    order: Sequence[str] = (VERSION, "seq", "batch_id"),
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One whole row per ``shipment_id``: the greatest by ``order`` (lexicographic,
-    each part descending). Rows still tied must be identical in ``keep``.
-
-    ``keep`` defaults to every column but the key and ``file_name``.
+    """One whole row per ``shipment_id``: the greatest by ``order`` (each part
+    descending). Rows still tied must be identical in ``keep``, which defaults
+    to every column but the key and ``file_name``.
     """
     cols = list(keep) if keep is not None else [c for c in valid.columns if c not in (KEY, "file_name")]
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), ordering)
-    return valid.groupBy(KEY).agg(winner.alias("w")).select(KEY, *[F.col("w." + c).alias(c) for c in cols])
+    return top_row_per(valid, [KEY], order).select(KEY, *cols)

@@ -35,12 +35,9 @@ from sluice.operators.ledger import AUDIT_COLUMNS, SUMMARY_COLUMNS
 from sluice.operators.records import SNAPSHOT_COLUMNS
 from sluice.sources import files as fsutil
 from sluice.sources.batch_log import LOG_COLUMNS, read_batch_log
+from sluice.sources.schemas import SCHEMAS
 
-SNAPSHOT_SCHEMA = (
-    "shipment_id string, shipment_last_modified_datetime timestamp, seq bigint, status string, "
-    "carrier string, origin string, destination string, weight double, fragile boolean, "
-    "items array<struct<sku:string,qty:bigint>>, notes string"
-)
+SNAPSHOT_SCHEMA = SCHEMAS["shipment_snapshot"]
 AUDIT_SCHEMA = "shipment_id string, operation_type string, batch_id string, logged_at timestamp, run_id bigint"
 SUMMARY_SCHEMA = (
     "records_added bigint, records_updated bigint, batches_processed bigint, "
@@ -110,7 +107,7 @@ class IngestionStore:
         if version is not None:
             return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path(version))
         if self.initial_snapshot is not None:
-            df = self.spark.read.parquet(self.initial_snapshot)
+            df = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.initial_snapshot)
             return df.select(*SNAPSHOT_COLUMNS)
         return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from sluice.sources import files as fsutil
+from sluice.sources.schemas import SCHEMAS
 
-LOG_SCHEMA = "batch_id string, processed_timestamp timestamp, status string, run_id bigint"
+LOG_SCHEMA = SCHEMAS["processed_batches"]
 LOG_COLUMNS = ("batch_id", "processed_timestamp", "status", "run_id")
 
 
@@ -16,15 +15,8 @@ def empty_log(spark: SparkSession) -> DataFrame:
 
 
 def read_batch_log(spark: SparkSession, path: str | None) -> DataFrame:
-    """The log at ``path`` with its fixed columns; an absent log reads as empty."""
+    """The log at ``path`` with its fixed columns; an absent log reads as empty,
+    and a log written before ``run_id`` existed reads it as null."""
     if path is None or not fsutil.exists(spark, path):
         return empty_log(spark)
-    df = spark.read.parquet(path)
-    if "run_id" not in df.columns:
-        df = df.withColumn("run_id", F.lit(None).cast("bigint"))
-    return df.selectExpr(
-        "cast(batch_id as string) batch_id",
-        "cast(processed_timestamp as timestamp) processed_timestamp",
-        "cast(status as string) status",
-        "cast(run_id as bigint) run_id",
-    )
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.sources.schemas import SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,6 +28,10 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one table; Catalyst prunes columns and pushes filters into the scan.
+    Tables with a declared schema are read with it (no inference job)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    df = reader.parquet(table_path(data_dir, name))
     return spread_scan(df) if spread else df

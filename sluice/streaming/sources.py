@@ -10,13 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-STREAM_LINES_SCHEMA = "seq bigint, event_time timestamp, producer string, value string"
+from sluice.sources.schemas import SCHEMAS
 
-RECORDS_SCHEMA = (
-    "batch_id string, file_name string, shipment_id string, shipment_last_modified_datetime string, "
-    "seq bigint, status string, carrier string, origin string, destination string, weight double, "
-    "fragile boolean, items array<struct<sku:string,qty:bigint>>, notes string"
-)
+STREAM_LINES_SCHEMA = SCHEMAS["stream_lines"]
+RECORDS_SCHEMA = SCHEMAS["shipment_records"]
 
 
 def parquet_stream(

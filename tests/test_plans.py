@@ -29,13 +29,14 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
     assert "ReadSchema: struct<value:string>" in plan
 
 
-def test_latest_per_key_aggregates_before_the_shuffle(spark, tiny_dir):
+def test_latest_per_key_limits_before_the_shuffle(spark, tiny_dir):
     records = read_table(spark, tiny_dir, "shipment_records", spread=False)
     plan = plan_of(rec.latest_per_key(rec.valid_records(records)))
     assert "Python" not in plan
     assert plan.count("Exchange") == 1
-    partial = plan.index("partial_max_by")
-    assert plan.index("Exchange") < partial  # printed top-down: the partial step sits below the shuffle
+    # printed top-down: the partial top-1 limit sits below the shuffle
+    below = plan.split("Exchange hashpartitioning", 1)[1]
+    assert "WindowGroupLimit" in below and "Partial" in below
 
 
 def test_change_detection_reads_key_and_version_of_the_snapshot(spark, tiny_dir):
