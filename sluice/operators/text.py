@@ -13,7 +13,6 @@ map task, not one row per occurrence.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,17 +168,30 @@ def corpus_totals(lines: DataFrame) -> DataFrame:
     return line_totals.unionByName(vocab).agg(*[F.max(c).cast("bigint").alias(c) for c in cols])
 
 
+# ASCII-only text: NFKC and case folding reduce to lower-casing, and no
+# ASCII character is default-ignorable.
+_ASCII_ONLY = r"^[\x00-\x7F]*$"
+# Characters of general category P (punctuation) at either end of a word.
+_EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+$"
+
+
 def normalized_word_count(lines: DataFrame) -> DataFrame:
     """Counts after NFKC case folding and trimming edge punctuation.
 
-    Raw tokens are counted on the JVM first; the Python normalization then
-    runs once per distinct raw token, and a second aggregate merges the
-    variants that normalize to the same word.
+    Raw tokens are counted on the JVM first. Pure-ASCII words, for which the
+    normalization is lower-casing plus trimming punctuation, stay on the JVM;
+    only the other distinct words go through the Python normalization. A
+    final aggregate merges the variants that normalize to the same word.
     """
     raw = count_words(lines)
+    ascii_only = F.col("word").rlike(_ASCII_ONLY)
+    jvm = raw.where(ascii_only).select(
+        F.regexp_replace(F.lower("word"), _EDGE_PUNCTUATION, "").alias("word"), "count"
+    )
+    python = raw.where(~ascii_only).select(normalized("word").alias("word"), "count")
     return (
-        raw.select(normalized("word").alias("word"), "count")
-        .where(F.col("word").isNotNull())
+        jvm.unionByName(python)
+        .where(F.col("word").isNotNull() & (F.col("word") != ""))
         .groupBy("word")
         .agg(F.sum("count").cast("bigint").alias("count"))
     )
@@ -202,20 +214,26 @@ _SUMMARY_SCHEMA = "word string, cnt bigint"
 
 
 def _local_frequent(error: float):
-    """Per partition: exact local counts, keeping words above ``error`` times the
-    partition's token count. Dropped words undercount by at most that much."""
+    """Per partition: exact local counts (Arrow's C++ ``value_counts``), keeping
+    words above ``error`` times the partition's token count. A dropped word
+    undercounts by at most that much."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
     def summarize(batches):
         parts = []
         total = 0
-        for pdf in batches:
-            total += len(pdf)
-            parts.append(pdf["word"].value_counts())
+        for batch in batches:
+            total += batch.num_rows
+            counts = pc.value_counts(batch.column(0))
+            parts.append(pa.table({"word": counts.field("values"), "cnt": counts.field("counts")}))
         if not parts:
             return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        kept = counts[counts > error * total]
-        yield pd.DataFrame({"word": kept.index.astype(object), "cnt": kept.values.astype("int64")})
+        merged = pa.concat_tables(parts).group_by("word").aggregate([("cnt", "sum")])
+        kept = merged.filter(pc.greater(merged["cnt_sum"], error * total))
+        yield from pa.table(
+            {"word": kept["word"], "cnt": pc.cast(kept["cnt_sum"], pa.int64())}
+        ).to_batches()
 
     return summarize
 
@@ -227,13 +245,13 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.000
     ``support * N`` appears, none below ``(support - error) * N`` appears, and
     each estimate is at most ``error * N`` below the true count (never above).
 
-    Each partition summarizes itself (``mapInPandas``) and ships at most
+    Each partition summarizes itself (``mapInArrow``) and ships at most
     ``1 / error`` words, so the shuffle is bounded by partitions / error
     rather than by the vocabulary. N comes from a JVM-side token count.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     total = lines.agg(F.coalesce(F.sum(token_count("value")), F.lit(0))).first()[0]
-    summaries = explode_tokens(lines).mapInPandas(_local_frequent(error), _SUMMARY_SCHEMA)
+    summaries = explode_tokens(lines).mapInArrow(_local_frequent(error), _SUMMARY_SCHEMA)
     est = summaries.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("est_count"))
     return est.where(F.col("est_count") >= F.lit((support - error) * total))

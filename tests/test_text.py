@@ -139,3 +139,18 @@ def test_top_words_ties_in_code_point_order(spark):
     df = spark.createDataFrame([("b a B é",), ("a b",)], "value string")
     rows = [(r.word, r["count"], r["rank"]) for r in ops.top_words(df, 3).collect()]
     assert sorted(rows, key=lambda x: x[2]) == [("a", 2, 1), ("b", 2, 2), ("B", 1, 3)]
+
+
+def test_normalized_ascii_path_matches_python(spark):
+    # made-up words: ASCII symbols (kept) next to punctuation (trimmed), mixed scripts
+    lines = ["$money$ !bang! (x) __init__ a+b <tag> ~tilde~ `tick` |pipe| ^hat^",
+             "Ünïcode ÉCOLE école, ＦＵＬＬ ﬁne \x01ctrl\x01 'quoted' «guillemets» -- ...",
+             "Straße STRASSE strasse. ǅ ǆ"]
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    expect = Counter()
+    for w, n in _brute(lines).items():
+        k = normalize_word(w)
+        if k:
+            expect[k] += n
+    got = {r.word: r["count"] for r in ops.normalized_word_count(df).collect()}
+    assert got == dict(expect)
