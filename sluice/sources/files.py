@@ -18,6 +18,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports file paths (scheme included, e.g. ``file:/x``)."""
+    fs, p = _fs_and_path(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

@@ -58,13 +58,27 @@ class TableLandingArea:
         return self.records_table.where(F.col("batch_id").isin(ids))
 
 
+def _decoded(file_path: F.Column) -> F.Column:
+    """A file path as Spark reports it (URL-encoded) turned back into text;
+    a literal ``+`` is protected from form decoding."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
+def _relative(file_path: F.Column, base: str) -> F.Column:
+    """The part of a file path below ``base`` (a qualified, decoded path)."""
+    return F.substring(_decoded(file_path), len(base) + 2, 1 << 20)
+
+
 def _folder_of(file_path: F.Column, base: str) -> F.Column:
     """First-level folder under ``base``, without a ``batch_id=`` prefix."""
-    rel = F.substring_index(file_path, base.rstrip("/") + "/", -1)
-    folder = F.substring_index(rel, "/", 1)
+    folder = F.substring_index(_relative(file_path, base), "/", 1)
     return F.regexp_replace(folder, "^batch_id=", "")
 
 
+def _file_of(file_path: F.Column) -> F.Column:
+    return F.substring_index(_decoded(file_path), "/", -1)
+
+
 @dataclass
 class ParquetLandingArea:
     """Real batch folders below ``base_path``.
@@ -82,19 +96,18 @@ class ParquetLandingArea:
     def files(self) -> DataFrame:
         if not fsutil.exists(self.spark, self.base_path):
             raise ValueError(f"landing path does not exist: {self.base_path}")
-        base = self.base_path.rstrip("/")
+        base = fsutil.qualified(self.spark, self.base_path)
         listing = (
             self.spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
-            .load(base)
+            .load(self.base_path)
             .select("path", "length", "modificationTime")
         )
         return listing.select(
-            F.concat(F.lit("landing/"), _folder_of(F.col("path"), base), F.lit("/"),
-                     F.substring_index(F.col("path"), "/", -1)).alias("file_path"),
+            F.concat(F.lit("landing/"), _relative(F.col("path"), base)).alias("file_path"),
             _folder_of(F.col("path"), base).alias("batch_id"),
-            F.substring_index(F.col("path"), "/", -1).alias("file_name"),
+            _file_of(F.col("path")).alias("file_name"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
@@ -118,10 +131,10 @@ class ParquetLandingArea:
             .option("recursiveFileLookup", "true")
             .parquet(*paths)
         )
-        base = self.base_path.rstrip("/")
+        base = fsutil.qualified(self.spark, self.base_path)
         tagged = df.select(
             _folder_of(F.col("_metadata.file_path"), base).alias("batch_id"),
-            F.col("_metadata.file_name").alias("file_name"),
+            _file_of(F.col("_metadata.file_path")).alias("file_name"),
             *[F.col(c) for c in df.columns if c not in ("batch_id", "file_name")],
         )
         return tagged

@@ -120,3 +120,16 @@ def test_check_landing_path(spark, scratch, tiny_dir):
     got = {r.batch_id: (r.data_files, r.empty_files, r.row_count, r.has_data)
            for r in check_landing_path(spark, f"{scratch}/mixed").collect()}
     assert got == {"b1": (1, 0, one.count(), True), "b2": (1, 1, 0, False)}
+
+
+def test_landing_folder_names_with_spaces_and_qualified_base(spark, scratch, tiny_dir):
+    records = read_table(spark, tiny_dir, "shipment_records")
+    one = records.where(F.col("batch_id") == records.first().batch_id).drop("batch_id", "file_name")
+    one.coalesce(1).write.parquet(f"{scratch}/land area/folder one+1")
+    area = ParquetLandingArea(spark, f"file://{scratch}/land area/")
+    listing = area.files().collect()
+    assert {r.batch_id for r in listing} == {"folder one+1"}
+    assert all(r.file_path.startswith("landing/folder one+1/") for r in listing)
+    rows = area.records(["folder one+1"]).collect()
+    assert len(rows) == one.count() and {r.batch_id for r in rows} == {"folder one+1"}
+    assert {r.file_name for r in rows} <= {r.file_name for r in listing}
