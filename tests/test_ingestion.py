@@ -264,3 +264,31 @@ def test_without_ties_the_snapshot_does_not_depend_on_how_folders_are_grouped(sp
     assert tables(forward)[0] == expect
     assert tables(backward)[0] == expect
     assert tables(sequential)[0] == expect
+
+
+def test_real_landing_folders_give_the_same_run_as_tables(spark, scratch, tiny_dir):
+    from sluice.sources.landing import ParquetLandingArea
+    from sluice.sources.tables import read_table
+
+    records = read_table(spark, tiny_dir, "shipment_records")
+    files = read_table(spark, tiny_dir, "landing_files")
+    ids = sorted(r.batch_id for r in records.select("batch_id").distinct().collect())
+    for b in ids:
+        records.where(F.col("batch_id") == b).drop("batch_id", "file_name").coalesce(1).write.parquet(
+            f"{scratch}/landing/{b}"
+        )
+
+    def new_store(name):
+        return IngestionStore(spark, f"{scratch}/{name}", initial_snapshot=f"{tiny_dir}/shipment_snapshot.parquet",
+                              initial_log=f"{tiny_dir}/processed_batches.parquet")
+
+    from_tables = new_store("tables")
+    a = ingestion.run_ingestion(TableLandingArea(records, files), from_tables, run_time=RUN_TIME)
+    from_folders = new_store("folders")
+    b = ingestion.run_ingestion(ParquetLandingArea(spark, f"{scratch}/landing"), from_folders, run_time=RUN_TIME)
+    assert a.status == b.status == "SUCCESS"
+    # folders without data files are not in the real listing, so they are not logged here
+    assert set(b.batch_ids) <= set(a.batch_ids)
+    assert (a.records_added, a.records_updated) == (b.records_added, b.records_updated)
+    assert tables(from_tables)[0] == tables(from_folders)[0]
+    assert tables(from_tables)[1] == tables(from_folders)[1]
