@@ -295,6 +295,7 @@ def stage_sequential(
     batch_ids: list[str],
     first_run_id: int,
     run_time: datetime,
+    epoch: int | None = None,
 ) -> StagedRun:
     """Stage folders to be applied one at a time in ascending ``batch_id`` order,
     each as its own run (run ids ``first_run_id``, ``first_run_id + 1``, ...).
@@ -321,6 +322,7 @@ def stage_sequential(
         run_time=run_time,
         sequential=True,
         run_of=run_of,
+        epoch=epoch,
     )
     store.stage(staged, classified)
     return staged

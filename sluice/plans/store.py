@@ -43,7 +43,9 @@ SUMMARY_SCHEMA = (
     "records_added bigint, records_updated bigint, batches_processed bigint, "
     "batch_processed_timestamp timestamp, run_id bigint"
 )
-STAGED_BATCHES_SCHEMA = "batch_id string, run_id bigint, base_version bigint, run_time timestamp, sequential boolean"
+STAGED_BATCHES_SCHEMA = (
+    "batch_id string, run_id bigint, base_version bigint, run_time timestamp, sequential boolean, epoch bigint"
+)
 _LOG_FILE_SCHEMA = "batch_id string, processed_timestamp timestamp, run_id bigint, status string"
 
 
@@ -51,7 +53,8 @@ _LOG_FILE_SCHEMA = "batch_id string, processed_timestamp timestamp, run_id bigin
 class StagedRun:
     """A run whose change set is staged. ``run_id`` names the staging and the
     snapshot version it writes; in a sequential run every folder is its own
-    run (``run_of``) and ``run_id`` is the last of them."""
+    run (``run_of``) and ``run_id`` is the last of them. ``epoch`` is the
+    micro-batch that staged it, for runs started by a stream."""
 
     run_id: int
     batch_ids: list[str]
@@ -59,6 +62,7 @@ class StagedRun:
     run_time: datetime
     sequential: bool = False
     run_of: dict[str, int] = field(default_factory=dict)
+    epoch: int | None = None
 
     def run_id_of(self, batch_id: str) -> int:
         return self.run_of.get(batch_id, self.run_id)
@@ -187,7 +191,7 @@ class IngestionStore:
         path = self.staging_path(run.run_id)
         changes.write.mode("overwrite").parquet(path + "/changes")
         rows = [
-            (b, run.run_of.get(b, run.run_id), run.base_version, run.run_time, run.sequential)
+            (b, run.run_of.get(b, run.run_id), run.base_version, run.run_time, run.sequential, run.epoch)
             for b in sorted(set(run.batch_ids))
         ]
         self.spark.createDataFrame(rows, STAGED_BATCHES_SCHEMA).coalesce(1).write.mode(
@@ -213,6 +217,7 @@ class IngestionStore:
             run_time=rows[0].run_time,
             sequential=bool(rows[0].sequential),
             run_of={r.batch_id: int(r.run_id) for r in rows},
+            epoch=rows[0].epoch,
         )
 
     def latest_staged_run(self) -> StagedRun | None:

@@ -2,18 +2,18 @@
 
 Each micro-batch is handled by ``foreachBatch``:
 
-1. a run staged by an earlier attempt of this micro-batch (a replay after a
-   stop) is finished first, so a folder is never applied twice;
-2. folders already applied (a SUCCESS entry in the store's log) are skipped;
-3. the remaining folders of the micro-batch are applied one at a time in
+1. a replayed micro-batch (after a stop) only finishes the run it staged
+   before, if that run is unfinished, so its rows are never applied twice;
+2. otherwise the folders of the micro-batch are applied one at a time in
    ascending ``batch_id`` order with the strictly-later-version rule, each as
    its own run with audit rows, a summary row and a SUCCESS entry, through
    the same staged protocol as batch runs.
 
 The snapshot stays readable between micro-batches: every change writes a new
-committed version and readers use the highest committed one. Folders are
-expected to arrive whole (their files in one micro-batch), as they do when a
-producer moves a finished folder into the watched path.
+committed version and readers use the highest committed one. A folder whose
+files arrive over several micro-batches is applied part by part; folders are
+applied in ``batch_id`` order within a micro-batch and in arrival order across
+micro-batches.
 """
 
 from __future__ import annotations
@@ -29,42 +29,42 @@ from sluice.plans import ingestion
 from sluice.plans.store import IngestionStore
 
 
-def apply_micro_batch(store: IngestionStore, batch: DataFrame, run_time: datetime | None = None) -> None:
+def apply_micro_batch(store: IngestionStore, batch: DataFrame, epoch_id: int,
+                      run_time: datetime | None = None) -> None:
     """Apply the folders of one micro-batch to the store's snapshot.
 
-    Raises when a run fails, so the stream stops and, once restarted, replays
-    the micro-batch from its checkpoint and finishes the staged run first.
+    The staged run records the micro-batch's epoch. When an epoch is
+    replayed after a stop, its staged run is finished if it was not, and
+    skipped if it was, so its rows are never applied twice; a folder whose
+    files arrive over several micro-batches is applied part by part. Raises
+    when a run fails, so the stream stops and retries from its checkpoint.
     """
+    latest = store.latest_staged_run()
+    if latest is not None and latest.epoch == epoch_id:
+        resumed = ingestion.resume(store)
+        if resumed is not None and resumed.status != ledger.SUCCESS:
+            raise RuntimeError(f"could not finish staged run {resumed.run_id}: {resumed.message}")
+        return
     resumed = ingestion.resume(store)
     if resumed is not None and resumed.status != ledger.SUCCESS:
         raise RuntimeError(f"could not finish staged run {resumed.run_id}: {resumed.message}")
     ids = sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
     if not ids:
         return
-    done = {
-        r.batch_id
-        for r in store.read_log()
-        .where((F.col("status") == ledger.SUCCESS) & F.col("batch_id").isin(ids))
-        .select("batch_id").distinct().collect()
-    }
-    todo = [b for b in ids if b not in done]
-    if not todo:
-        return
-    checked = rec.with_validation(batch.where(F.col("batch_id").isin(todo)))
+    checked = rec.with_validation(batch)
     staged = ingestion.stage_sequential(
-        store, checked, todo, store.next_run_id(), run_time or ingestion.utc_now()
+        store, checked, ids, store.next_run_id(), run_time or ingestion.utc_now(), epoch=epoch_id
     )
     ingestion.finish(store, staged)
 
 
-
 def ingest_stream(records: DataFrame, store: IngestionStore, checkpoint: str,
                   run_time: datetime | None = None) -> DataFrame:
     """Apply every folder of the ``records`` stream until the available input is
     drained; returns the current snapshot."""
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(store, batch, run_time)
+        apply_micro_batch(store, batch, epoch_id, run_time)
 
     query = (
         records.writeStream.foreachBatch(each)

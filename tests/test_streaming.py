@@ -188,3 +188,18 @@ def test_streaming_snapshot_survives_a_stop_inside_a_micro_batch(spark, scratch,
 
     assert state(restarted) == state(clean)
     assert state(clean)[0] == [("A", "b1"), ("B", "b2"), ("C", "b2")]
+
+
+def test_folder_split_over_micro_batches_is_applied_whole(spark, scratch):
+    snap = [("A", datetime(2024, 1, 1, 10), 0, "old", None, None, None, None, None, None, None)]
+    spark.createDataFrame(snap, SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/s0")
+    src = f"{scratch}/in"
+    # two files of folder b1, read one per micro-batch
+    _records_file(spark, src, "b1-part0", [rec("b1", "A", 12, 1, "b1-a")])
+    _records_file(spark, src, "b1-part1", [rec("b1", "B", 9, 2, "b1-b"), rec("b1", "C", 7, 3, "b1-c")])
+    store = IngestionStore(spark, f"{scratch}/store", initial_snapshot=f"{scratch}/s0")
+    stream = parquet_stream(spark, src, RECORDS_SCHEMA, max_files_per_trigger=1)
+    out = ingest_stream(stream, store, f"{scratch}/ckpt", run_time=datetime(2024, 1, 2))
+    assert {r.shipment_id: r.status for r in out.collect()} == {"A": "b1-a", "B": "b1-b", "C": "b1-c"}
+    audit = sorted((r.shipment_id, r.operation_type) for r in store.read_audit().collect())
+    assert audit == [("A", "UPDATE"), ("B", "INSERT"), ("C", "INSERT")]
