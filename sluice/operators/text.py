@@ -185,12 +185,12 @@ def normalized_word_count(lines: DataFrame) -> DataFrame:
     """
     raw = count_words(lines)
     ascii_only = F.col("word").rlike(_ASCII_ONLY)
-    jvm = raw.where(ascii_only).select(
-        F.regexp_replace(F.lower("word"), _EDGE_PUNCTUATION, "").alias("word"), "count"
-    )
-    python = raw.where(~ascii_only).select(normalized("word").alias("word"), "count")
+    # The UDF gets null for ASCII words, which it passes over without work.
+    word = F.when(
+        ascii_only, F.regexp_replace(F.lower("word"), _EDGE_PUNCTUATION, "")
+    ).otherwise(normalized(F.when(~ascii_only, F.col("word"))))
     return (
-        jvm.unionByName(python)
+        raw.select(word.alias("word"), "count")
         .where(F.col("word").isNotNull() & (F.col("word") != ""))
         .groupBy("word")
         .agg(F.sum("count").cast("bigint").alias("count"))
