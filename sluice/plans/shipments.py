@@ -37,7 +37,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_files")
+    # One row per landing file: small enough that spreading it gains nothing.
+    return read_table(spark, data_dir, "landing_files", spread=False)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
