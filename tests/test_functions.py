@@ -110,3 +110,42 @@ def test_normalize_word():
     assert normalize_word("Café") == normalize_word("café")
     assert normalize_word("...") is None
     assert normalize_word("Straße") == "strasse"
+
+
+def _python_version(text):
+    """The landing rule in plain Python: exact shape, real local time, offset
+    within +-18:00, result in UTC."""
+    import re
+    from datetime import timedelta
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})([+-])(\d{2})(\d{2})", text or "", re.ASCII)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])
+    oh, om = int(m.group(8)), int(m.group(9))
+    if om > 59 or oh > 18 or (oh == 18 and om > 0):
+        return None
+    try:
+        local = datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+    offset = timedelta(hours=oh, minutes=om)
+    return local - offset if m.group(7) == "+" else local + offset
+
+
+two = st.integers(0, 99).map(lambda v: f"{v:02d}")
+version_texts = st.builds(
+    lambda y, mo, d, h, mi, s, sign, oh, om: f"{y:04d}-{mo}-{d}T{h}:{mi}:{s}{sign}{oh}{om}",
+    st.integers(1, 2100), st.integers(0, 13).map(lambda v: f"{v:02d}"), st.integers(0, 32).map(lambda v: f"{v:02d}"),
+    st.integers(0, 25).map(lambda v: f"{v:02d}"), st.integers(0, 61).map(lambda v: f"{v:02d}"),
+    st.integers(0, 61).map(lambda v: f"{v:02d}"), st.sampled_from(["+", "-"]),
+    st.integers(0, 19).map(lambda v: f"{v:02d}"), st.integers(0, 61).map(lambda v: f"{v:02d}"),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(version_texts, min_size=50, max_size=200))
+def test_parse_version_matches_python_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(parse_version("t").alias("v")).collect()]
+    assert got == [_python_version(t) for t in texts]
