@@ -65,7 +65,9 @@ class RunResult:
 
 
 def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current time as an aware UTC datetime, so Spark stores the same
+    instant whatever the time zone of the Python process."""
+    return datetime.now(timezone.utc)
 
 
 def _no_hook(step: str) -> None:

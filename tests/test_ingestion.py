@@ -292,3 +292,14 @@ def test_real_landing_folders_give_the_same_run_as_tables(spark, scratch, tiny_d
     assert (a.records_added, a.records_updated) == (b.records_added, b.records_updated)
     assert tables(from_tables)[0] == tables(from_folders)[0]
     assert tables(from_tables)[1] == tables(from_folders)[1]
+
+
+def test_default_run_time_is_now(spark, setup):
+    from datetime import timedelta
+
+    landing, new_store = setup
+    store = new_store()
+    before = datetime.now()
+    assert ingestion.run_ingestion(landing, store).status == "SUCCESS"
+    logged = [r.logged_at for r in store.read_audit().collect()]
+    assert logged and all(before - timedelta(minutes=1) <= t <= datetime.now() + timedelta(minutes=1) for t in logged)
