@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import changes as chg
@@ -141,7 +141,7 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
     """Steps 3-5 for a staged run; each is skipped or idempotent on a retry."""
     spark = store.spark
     run_time = staged.run_time
-    changes = store.staged_changes(staged.run_id)
+    changes = store.staged_changes(staged)
     counts = {
         r.operation_type: r.n
         for r in changes.groupBy("operation_type").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -277,9 +277,13 @@ def run_ingestion(
     def work() -> RunResult:
         hook("discovered")
         checked = checked_records(landing, ids)
-        if checked.isEmpty():
+        # The quarantine write reads every chosen row; an observation counts
+        # them on the way, so finding out whether there are any costs no pass.
+        seen = Observation("rows read")
+        store.write_quarantine(quarantine_of(checked.observe(seen, F.count(F.lit(1)).alias("rows"))),
+                               staged.run_id)
+        if not seen.get["rows"]:
             raise ValueError("the chosen landing folders hold no rows")
-        store.write_quarantine(quarantine_of(checked), staged.run_id)
         hook("quarantined")
         snapshot = store.read_snapshot(base_version)
         store.stage(staged, chg.detect_changes(winners_of(checked), snapshot))

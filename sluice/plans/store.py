@@ -25,11 +25,13 @@ of the batch log (they are never rewritten).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.operators.ledger import AUDIT_COLUMNS, SUMMARY_COLUMNS
 from sluice.operators.records import SNAPSHOT_COLUMNS
@@ -44,7 +46,8 @@ SUMMARY_SCHEMA = (
     "batch_processed_timestamp timestamp, run_id bigint"
 )
 STAGED_BATCHES_SCHEMA = (
-    "batch_id string, run_id bigint, base_version bigint, run_time timestamp, sequential boolean, epoch bigint"
+    "batch_id string, run_id bigint, base_version bigint, run_time timestamp, sequential boolean, "
+    "epoch bigint, changes_schema string"
 )
 _LOG_FILE_SCHEMA = "batch_id string, processed_timestamp timestamp, run_id bigint, status string"
 
@@ -63,6 +66,7 @@ class StagedRun:
     sequential: bool = False
     run_of: dict[str, int] = field(default_factory=dict)
     epoch: int | None = None
+    changes_schema: str | None = None
 
     def run_id_of(self, batch_id: str) -> int:
         return self.run_of.get(batch_id, self.run_id)
@@ -190,8 +194,10 @@ class IngestionStore:
         only once the marker is written after both."""
         path = self.staging_path(run.run_id)
         changes.write.mode("overwrite").parquet(path + "/changes")
+        schema = changes.schema.json()
+        run.changes_schema = schema
         rows = [
-            (b, run.run_of.get(b, run.run_id), run.base_version, run.run_time, run.sequential, run.epoch)
+            (b, run.run_of.get(b, run.run_id), run.base_version, run.run_time, run.sequential, run.epoch, schema)
             for b in sorted(set(run.batch_ids))
         ]
         self.spark.createDataFrame(rows, STAGED_BATCHES_SCHEMA).coalesce(1).write.mode(
@@ -199,8 +205,12 @@ class IngestionStore:
         ).parquet(path + "/batches")
         fsutil.write_marker(self.spark, path, "_STAGED")
 
-    def staged_changes(self, run_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.staging_path(run_id) + "/changes")
+    def staged_changes(self, run: StagedRun) -> DataFrame:
+        """The staged change set, read with the schema recorded at staging."""
+        reader = self.spark.read
+        if run.changes_schema:
+            reader = reader.schema(StructType.fromJson(json.loads(run.changes_schema)))
+        return reader.parquet(self.staging_path(run.run_id) + "/changes")
 
     def _staged(self, run_id: int) -> bool:
         return fsutil.exists(self.spark, self.staging_path(run_id) + "/_STAGED")
@@ -218,6 +228,7 @@ class IngestionStore:
             sequential=bool(rows[0].sequential),
             run_of={r.batch_id: int(r.run_id) for r in rows},
             epoch=rows[0].epoch,
+            changes_schema=rows[0].changes_schema,
         )
 
     def latest_staged_run(self) -> StagedRun | None:
