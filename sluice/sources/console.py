@@ -20,13 +20,17 @@ def preview(df: DataFrame, n: int = 20, order_by: str | None = None, show: bool
     return rows
 
 
-def console_stream(stream: DataFrame, rows: int = 20, output_mode: str = "append"):
+def console_stream(stream: DataFrame, rows: int = 20, output_mode: str = "append",
+                   available_now: bool = False):
     """Start printing each micro-batch of ``stream`` to the console, untruncated
-    and at most ``rows`` rows per batch; returns the running query."""
-    return (
+    and at most ``rows`` rows per batch; returns the running query. With
+    ``available_now`` the query stops once the available input is printed."""
+    writer = (
         stream.writeStream.format("console")
         .option("truncate", "false")
         .option("numRows", rows)
         .outputMode(output_mode)
-        .start()
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

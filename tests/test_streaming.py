@@ -203,3 +203,13 @@ def test_folder_split_over_micro_batches_is_applied_whole(spark, scratch):
     assert {r.shipment_id: r.status for r in out.collect()} == {"A": "b1-a", "B": "b1-b", "C": "b1-c"}
     audit = sorted((r.shipment_id, r.operation_type) for r in store.read_audit().collect())
     assert audit == [("A", "UPDATE"), ("B", "INSERT"), ("C", "INSERT")]
+
+
+def test_console_stream_drains_and_stops(spark, scratch):
+    from sluice.sources.console import console_stream
+
+    write_lines(f"{scratch}/in", "f0", [(0, ts(0), "p", "lorem-" * 20), (1, ts(1), "p", "ipsum")])
+    query = console_stream(stream_lines(spark, f"{scratch}/in", glob=None), available_now=True)
+    query.awaitTermination()
+    assert not query.isActive
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
