@@ -280,8 +280,8 @@ def run_ingestion(
         # The quarantine write reads every chosen row; an observation counts
         # them on the way, so finding out whether there are any costs no pass.
         seen = Observation("rows read")
-        store.write_quarantine(quarantine_of(checked.observe(seen, F.count(F.lit(1)).alias("rows"))),
-                               staged.run_id)
+        observed = checked.observe(seen, F.count(F.lit(1)).alias("rows"))
+        store.write_quarantine(quarantine_of(observed).withColumn("run_id", F.lit(staged.run_id).cast("bigint")))
         if not seen.get["rows"]:
             raise ValueError("the chosen landing folders hold no rows")
         hook("quarantined")
@@ -317,7 +317,8 @@ def stage_sequential(
     run_of = {b: first_run_id + i for i, b in enumerate(ids)}
     base_version = store.current_version()
     snapshot = store.read_snapshot(base_version)
-    store.write_quarantine(quarantine_of(checked), run_of[ids[-1]])
+    runs = store.spark.createDataFrame(list(run_of.items()), "batch_id string, run_id bigint")
+    store.write_quarantine(quarantine_of(checked).join(F.broadcast(runs), "batch_id"))
     classified = chg.sequential_classify(chg.latest_per_folder(valid_of(checked)), snapshot).where(
         F.col("operation_type") != chg.SKIP
     )

@@ -116,6 +116,15 @@ def sequential_batch_replay(spark: SparkSession, data_dir: str, store_root: str
     return store.read_snapshot()
 
 
+def ingestion_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Replay the pending folders one run per folder, then report every run:
+    status, folders, quarantined rows, inserts, updates, snapshot version
+    written and run time."""
+    store = store_for(spark, data_dir, store_root)
+    ingestion.replay_sequentially(landing_of(spark, data_dir), store, run_time=landing_run_time(spark, data_dir))
+    return store.history()
+
+
 def ingestion_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run over the pending folders would do per key; writes nothing."""
     return ingestion.dry_run(landing_of(spark, data_dir), _log(spark, data_dir), _snapshot(spark, data_dir))

@@ -4,7 +4,7 @@ Layout below ``root`` (a shared folder, e.g. under ``spark.checkpoint.dir``)::
 
     snapshot/v=<run>/            one complete snapshot per run that changed it
     staging/run_id=<run>/        the run's classified change set and folders
-    quarantine/run_id=<run>/     invalid records with batch_id and reason
+    quarantine/run_id=<run>/     invalid records with batch_id and reason, per run
     audit/run_id=<run>/          shipment_operations_log, one partition per run
     summary/run_id=<run>/        change summary, one partition per run
     batch_log/run_id=<run>/status=<S>/   processed_batches entries, append-only
@@ -49,6 +49,10 @@ STAGED_BATCHES_SCHEMA = (
     "batch_id string, run_id bigint, base_version bigint, run_time timestamp, sequential boolean, "
     "epoch bigint, changes_schema string"
 )
+HISTORY_SCHEMA = (
+    "run_id bigint, status string, folders bigint, quarantined_rows bigint, records_added bigint, "
+    "records_updated bigint, snapshot_version bigint, run_time timestamp"
+)
 _LOG_FILE_SCHEMA = "batch_id string, processed_timestamp timestamp, run_id bigint, status string"
 
 
@@ -182,11 +186,54 @@ class IngestionStore:
     def read_summary(self) -> DataFrame:
         return self._read_partitioned("summary", SUMMARY_SCHEMA, SUMMARY_COLUMNS)
 
-    def write_quarantine(self, rows: DataFrame, run_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._p("quarantine", f"run_id={run_id}"))
+    def write_quarantine(self, rows: DataFrame) -> None:
+        """Invalid records (with ``run_id`` and ``reason``), one partition per run."""
+        self._write_runs("quarantine", rows, ["run_id"])
 
-    def read_quarantine(self, run_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._p("quarantine", f"run_id={run_id}"))
+    def read_quarantine(self, run_id: int | None = None) -> DataFrame:
+        """Quarantined records of one run, or of every run."""
+        path = self._p("quarantine")
+        schema = SCHEMAS["shipment_records"] + ", reason string, run_id bigint"
+        if not fsutil.exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(path)
+        return df if run_id is None else df.where(F.col("run_id") == F.lit(run_id))
+
+    def history(self) -> DataFrame:
+        """One row per run of this store: status (SUCCESS when any folder of the
+        run succeeded, else FAILED), folders, quarantined rows, inserts and
+        updates, the snapshot version it wrote (null when none) and its time.
+        Every input is one row per run or per folder, except the quarantine,
+        which is counted per run in one aggregate."""
+        log_path = self._p("batch_log")
+        if not fsutil.exists(self.spark, log_path):
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        log = self.spark.read.schema(_LOG_FILE_SCHEMA).parquet(log_path)
+        runs = log.groupBy("run_id").agg(
+            F.max(F.col("status") == "SUCCESS").alias("ok"),
+            F.count_distinct("batch_id").alias("folders"),
+            F.max("processed_timestamp").alias("run_time"),
+        )
+        quarantined = self.read_quarantine().groupBy("run_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+        versions = self.spark.createDataFrame(
+            [(v,) for v in self._ids_under("snapshot", "v=") if self.has_version(v)], "run_id bigint"
+        ).withColumn("snapshot_version", F.col("run_id"))
+        summary = self.read_summary().select("run_id", "records_added", "records_updated")
+        return (
+            runs.join(quarantined, "run_id", "left")
+            .join(summary, "run_id", "left")
+            .join(versions, "run_id", "left")
+            .select(
+                "run_id",
+                F.when(F.col("ok"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
+                "folders",
+                F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
+                "records_added",
+                "records_updated",
+                "snapshot_version",
+                "run_time",
+            )
+        )
 
     # ---- staging -------------------------------------------------------------
     def stage(self, run: StagedRun, changes: DataFrame) -> None:
