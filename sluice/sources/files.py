@@ -55,18 +55,22 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for staged data, stream checkpoints and lineage cuts.
 
-    Jobs keep their tables, stream checkpoints and staged data below it, so
-    they survive the loss of any executor. A machine-local temporary folder
-    would not, hence no fallback: the session must name the folder.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    the session names none, a folder below ``spark.sql.warehouse.dir`` - the
+    shared table storage of a cluster - is used and registered as the
+    checkpoint folder, so jobs never fall back to a machine-local temporary
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = qualified(spark, warehouse.rstrip("/") + "/_sluice_checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
