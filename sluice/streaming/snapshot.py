@@ -21,7 +21,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sluice.operators import ledger
 from sluice.operators import records as rec

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from sluice.operators.text import count_words
 from sluice.plans.store import SNAPSHOT_SCHEMA, IngestionStore
