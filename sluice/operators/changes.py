@@ -112,3 +112,31 @@ def final_changes(sequential: DataFrame) -> DataFrame:
     new row after all folders."""
     applied = sequential.where(F.col("operation_type") != SKIP)
     return top_row_per(applied, [KEY], ["batch_id"])
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys whose row differs between two snapshots: ``change`` is ADDED,
+    REMOVED or CHANGED, and ``changed_columns`` names the columns that differ
+    (nulls compare equal, lists element by element), in column order.
+
+    A full outer join on the key: both snapshots are shuffled once, by key.
+    """
+    cols = [c for c in SNAPSHOT_COLUMNS if c != KEY]
+    before = old.select(KEY, *[F.col(c).alias("o_" + c) for c in cols], F.lit(True).alias("_old"))
+    after = new.select(KEY, *[F.col(c).alias("n_" + c) for c in cols], F.lit(True).alias("_new"))
+    joined = before.join(after, KEY, "full_outer")
+    differing = F.filter(
+        F.array(*[F.when(~F.col("o_" + c).eqNullSafe(F.col("n_" + c)), F.lit(c)) for c in cols]),
+        lambda name: name.isNotNull(),
+    )
+    both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    change = (
+        F.when(F.col("_old").isNull(), F.lit("ADDED"))
+        .when(F.col("_new").isNull(), F.lit("REMOVED"))
+        .when(F.size(differing) > 0, F.lit("CHANGED"))
+    )
+    return joined.select(
+        KEY,
+        change.alias("change"),
+        F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    ).where(F.col("change").isNotNull())

@@ -125,6 +125,13 @@ def ingestion_history(spark: SparkSession, data_dir: str, store_root: str | None
     return store.history()
 
 
+def snapshot_diff(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run an ingestion over the pending folders, then list the keys whose
+    row differs between the snapshot table and the new snapshot."""
+    store, _ = _ingest(spark, data_dir, store_root)
+    return chg.snapshot_diff(_snapshot(spark, data_dir), store.read_snapshot())
+
+
 def ingestion_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run over the pending folders would do per key; writes nothing."""
     return ingestion.dry_run(landing_of(spark, data_dir), _log(spark, data_dir), _snapshot(spark, data_dir))

@@ -303,3 +303,25 @@ def test_default_run_time_is_now(spark, setup):
     assert ingestion.run_ingestion(landing, store).status == "SUCCESS"
     logged = [r.logged_at for r in store.read_audit().collect()]
     assert logged and all(before - timedelta(minutes=1) <= t <= datetime.now() + timedelta(minutes=1) for t in logged)
+
+
+def test_snapshot_diff(spark):
+    old = spark.createDataFrame([
+        snapshot_row("A", 10, "same"),
+        snapshot_row("B", 10, None),
+        ("C", datetime(2024, 1, 1, 10), 0, "x", "CARRIER", "AAA-01", "BBB-02", 1.0, True, [("S", 1)], "n"),
+        snapshot_row("D", 10, "gone"),
+    ], SNAPSHOT_SCHEMA)
+    new = spark.createDataFrame([
+        snapshot_row("A", 10, "same"),
+        snapshot_row("B", 11, None),
+        ("C", datetime(2024, 1, 1, 10), 0, "x", "CARRIER", "AAA-01", "BBB-02", 1.0, True, [("S", 2)], "n"),
+        snapshot_row("E", 10, "new"),
+    ], SNAPSHOT_SCHEMA)
+    got = sorted((r.shipment_id, r.change, list(r.changed_columns)) for r in chg.snapshot_diff(old, new).collect())
+    assert got == [
+        ("B", "CHANGED", ["shipment_last_modified_datetime"]),
+        ("C", "CHANGED", ["items"]),
+        ("D", "REMOVED", []),
+        ("E", "ADDED", []),
+    ]
