@@ -234,6 +234,10 @@ def _local_frequent(error: float):
         yield from pa.table(
             {"word": kept["word"], "cnt": pc.cast(kept["cnt_sum"], pa.int64())}
         ).to_batches()
+        # The partition's token count travels as the row without a word.
+        yield from pa.table(
+            {"word": pa.array([None], pa.string()), "cnt": pa.array([total], pa.int64())}
+        ).to_batches()
 
     return summarize
 
@@ -247,11 +251,14 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.000
 
     Each partition summarizes itself (``mapInArrow``) and ships at most
     ``1 / error`` words, so the shuffle is bounded by partitions / error
-    rather than by the vocabulary. N comes from a JVM-side token count.
+    rather than by the vocabulary. Each summary also carries its partition's
+    token count, so N needs no second pass over the text.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    total = lines.agg(F.coalesce(F.sum(token_count("value")), F.lit(0))).first()[0]
     summaries = explode_tokens(lines).mapInArrow(_local_frequent(error), _SUMMARY_SCHEMA)
-    est = summaries.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("est_count"))
-    return est.where(F.col("est_count") >= F.lit((support - error) * total))
+    # At most partitions / error rows: cut the lineage so the text is read once.
+    est = summaries.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("est_count")).checkpoint()
+    total = est.where(F.col("word").isNull()).select("est_count").first()
+    n = total[0] if total is not None else 0
+    return est.where(F.col("word").isNotNull() & (F.col("est_count") >= F.lit((support - error) * n)))
