@@ -66,3 +66,23 @@ def test_filters_reach_the_records_scan(spark, tiny_dir):
 
     plan = shipments.batch_folder_scan(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(batch_id" in plan
+
+
+def test_no_query_pairs_rows_without_a_key(spark, tiny_dir):
+    from sluice.plans import shipments, streams, text
+
+    jobs = [
+        text.tokenize, text.line_stats, text.word_count_per_file, text.document_frequency, text.top_words,
+        text.corpus_totals, text.normalized_word_count, text.bigram_count, text.repeated_lines,
+        text.file_text_stats, text.word_count_by_source, text.approx_vocabulary_size,
+        shipments.latest_per_key, shipments.detect_changes, shipments.ingestion_dry_run,
+        shipments.validate_fields, shipments.batch_profile, shipments.quarantine_report,
+        shipments.updates_per_shipment, shipments.busiest_shipments, shipments.exact_duplicate_records,
+        shipments.redelivered_records, shipments.late_records, shipments.snapshot_freshness_check,
+        shipments.items_per_sku, shipments.versions_per_day, shipments.landing_lag_quantiles,
+        shipments.pending_batches, shipments.batch_status, shipments.landing_log_reconcile,
+        shipments.change_summary_per_batch, shipments.console_preview, streams.late_stream_lines,
+    ]
+    for job in jobs:
+        plan = plan_of(job(spark, tiny_dir))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
