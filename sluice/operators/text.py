@@ -146,26 +146,19 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def corpus_totals(lines: DataFrame) -> DataFrame:
     """One row: files, lines, blank lines, tokens and distinct tokens.
 
-    The line measures and the distinct-word count come from two aggregates;
-    they are combined by a union and a second one-row aggregate, not a join.
+    One tokenization feeds one aggregate: ``posexplode_outer`` gives every
+    line either its first token (position 0) or, for a blank line, one row
+    without a token, so lines, blank lines and tokens are conditional counts
+    next to the two distinct counts.
     """
-    n = token_count("value")
-    line_totals = lines.agg(
+    exploded = lines.select("file_path", F.posexplode_outer(tokens("value")).alias("pos", "word"))
+    return exploded.agg(
         F.count_distinct("file_path").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(n == 0).alias("blank_lines"),
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("tokens"),
-    ).withColumn("distinct_words", F.lit(None).cast("bigint"))
-    vocab = (
-        explode_tokens(lines)
-        .agg(F.count_distinct("word").alias("distinct_words"))
-        .select(
-            *[F.lit(None).cast("bigint").alias(c) for c in ("files", "lines", "blank_lines", "tokens")],
-            "distinct_words",
-        )
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("lines"),
+        F.count_if(F.col("pos").isNull()).alias("blank_lines"),
+        F.count("word").alias("tokens"),
+        F.count_distinct("word").alias("distinct_words"),
     )
-    cols = ["files", "lines", "blank_lines", "tokens", "distinct_words"]
-    return line_totals.unionByName(vocab).agg(*[F.max(c).cast("bigint").alias(c) for c in cols])
 
 
 # ASCII-only text: NFKC and case folding reduce to lower-casing, and no
