@@ -325,3 +325,60 @@ def test_snapshot_diff(spark):
         ("D", "REMOVED", []),
         ("E", "ADDED", []),
     ]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_runs_equal_a_plain_python_simulation(spark, scratch, seed):
+    import random
+
+    rnd = random.Random(seed)
+    keys = [f"K{i}" for i in range(12)]
+    folders = [f"b{i}" for i in range(4)]
+    # made-up landing rows: few distinct versions so that ties are common
+    rows = []
+    for b in folders:
+        for _ in range(rnd.randrange(5, 15)):
+            k = rnd.choice(keys)
+            hour = rnd.randrange(8, 12)
+            seq = rnd.randrange(1, 6)
+            rows.append(record(b, k, hour, seq, f"{b}-{k}-{hour}-{seq}"))
+    snap = [snapshot_row(k, rnd.randrange(8, 12), f"old-{k}") for k in keys if rnd.random() < 0.5]
+    records = spark.createDataFrame(rows, RECORDS_SCHEMA)
+    files = spark.createDataFrame([(f"landing/{b}/p", b, "p.parquet", 1, RUN_TIME) for b in folders], FILES_SCHEMA)
+    spark.createDataFrame(snap, SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/s0")
+    landing = TableLandingArea(records, files)
+
+    def version(r):
+        return int(r[3][11:13])
+
+    start = {s[0]: (s[1].hour, s[3]) for s in snap}
+    # one combined run: per key the latest version, then highest seq, then greatest folder
+    combined = dict(start)
+    best = {}
+    for r in rows:
+        rank = (version(r), r[4], r[0])
+        if r[2] not in best or rank > best[r[2]][0]:
+            best[r[2]] = (rank, r[5])
+    for k, ((v, _, _), status) in best.items():
+        if k not in combined or v > combined[k][0]:
+            combined[k] = (v, status)
+    # one folder at a time: the folder winner replaces only when strictly later
+    sequential = dict(start)
+    for b in folders:
+        winners = {}
+        for r in rows:
+            if r[0] == b and (r[2] not in winners or (version(r), r[4]) > winners[r[2]][0]):
+                winners[r[2]] = ((version(r), r[4]), r[5])
+        for k, ((v, _), status) in winners.items():
+            if k not in sequential or v > sequential[k][0]:
+                sequential[k] = (v, status)
+
+    def got(store):
+        return {r.shipment_id: (r.shipment_last_modified_datetime.hour, r.status) for r in store.read_snapshot().collect()}
+
+    one = IngestionStore(spark, f"{scratch}/one", initial_snapshot=f"{scratch}/s0")
+    ingestion.run_ingestion(landing, one, run_time=RUN_TIME)
+    assert got(one) == combined
+    each = IngestionStore(spark, f"{scratch}/each", initial_snapshot=f"{scratch}/s0")
+    ingestion.replay_sequentially(landing, each, run_time=RUN_TIME)
+    assert got(each) == sequential
