@@ -212,3 +212,40 @@ def test_console_stream_drains_and_stops(spark, scratch):
     query.awaitTermination()
     assert not query.isActive
     assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_streaming_ingestion_equals_one_folder_at_a_time(spark, scratch):
+    import random
+    import time as clock
+
+    rnd = random.Random(5)
+    keys = [f"K{i}" for i in range(8)]
+    folders = ["b1", "b2", "b3"]
+    src = f"{scratch}/in"
+    rows_of = {}
+    for b in folders:
+        rows = []
+        for _ in range(8):
+            k, hour, seq = rnd.choice(keys), rnd.randrange(8, 11), rnd.randrange(1, 4)
+            rows.append(rec(b, k, hour, seq, f"{b}-{k}-{hour}-{seq}"))
+        rows_of[b] = rows
+        _records_file(spark, src, b, rows)
+        clock.sleep(1.1)  # files are picked up in write order
+    snap = [("K0", datetime(2024, 1, 1, 9), 0, "old", None, None, None, None, None, None, None)]
+    spark.createDataFrame(snap, SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/s0")
+    expect = {"K0": (9, "old")}
+    for b in folders:
+        winners = {}
+        for r in rows_of[b]:
+            v = int(r[3][11:13])
+            if r[2] not in winners or (v, r[4]) > winners[r[2]][0]:
+                winners[r[2]] = ((v, r[4]), r[5])
+        for k, ((v, _), status) in winners.items():
+            if k not in expect or v > expect[k][0]:
+                expect[k] = (v, status)
+    store = IngestionStore(spark, f"{scratch}/store", initial_snapshot=f"{scratch}/s0")
+    stream = parquet_stream(spark, src, RECORDS_SCHEMA, max_files_per_trigger=1)
+    out = ingest_stream(stream, store, f"{scratch}/ckpt", run_time=datetime(2024, 1, 2))
+    got = {r.shipment_id: (r.shipment_last_modified_datetime.hour, r.status) for r in out.collect()}
+    assert got == expect
+    assert sorted(r.batch_id for r in store.read_log().collect()) == folders
