@@ -32,7 +32,7 @@ def snapshot_row(key, hour, status):
     return (key, datetime(2024, 1, 1, hour), 0, status, "CARRIER", "AAA-01", "BBB-02", 1.0, True, None, "n")
 
 
-# The scenario: snapshot keys A-D at 10:00, one folder b1 with every case.
+# A made-up scenario: snapshot keys A-D at 10:00, one folder b1 with every case.
 RECORDS = [
     record("b1", "A", 11, 1, "packed"),   # loses to seq 2 inside the folder
     record("b1", "A", 12, 2, None),       # UPDATE: the null replaces 'old'
