@@ -133,3 +133,17 @@ def test_landing_folder_names_with_spaces_and_qualified_base(spark, scratch, tin
     rows = area.records(["folder one+1"]).collect()
     assert len(rows) == one.count() and {r.batch_id for r in rows} == {"folder one+1"}
     assert {r.file_name for r in rows} <= {r.file_name for r in listing}
+
+
+def test_read_landing_folders_reads_every_folder_by_default(spark, scratch, tiny_dir):
+    from sluice.sources.landing import read_landing_folders
+
+    records = read_table(spark, tiny_dir, "shipment_records")
+    ids = sorted(r.batch_id for r in records.select("batch_id").distinct().collect())[:3]
+    for b in ids:
+        records.where(F.col("batch_id") == b).drop("batch_id", "file_name").coalesce(1).write.parquet(f"{scratch}/l/{b}")
+    rows = read_landing_folders(spark, f"{scratch}/l")
+    assert sorted({r.batch_id for r in rows.collect()}) == ids
+    assert rows.count() == records.where(F.col("batch_id").isin(ids)).count()
+    only = read_landing_folders(spark, f"{scratch}/l", [ids[0], "missing"])
+    assert {r.batch_id for r in only.collect()} == {ids[0]}
