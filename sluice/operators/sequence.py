@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 
 def _ordered_partitions(df: DataFrame, order_col: str, partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
-    return ordered.checkpoint(eager=True)
+    """Range-partitioned by ``order_col``, sorted within partitions, lineage cut.
+    Without an explicit count, adaptive execution sizes the ranges."""
+    if partitions:
+        ranged = df.repartitionByRange(partitions, F.col(order_col))
+    else:
+        ranged = df.repartitionByRange(F.col(order_col))
+    return ranged.sortWithinPartitions(order_col).checkpoint(eager=True)
 
 
 def _position_in_partition() -> F.Column:
