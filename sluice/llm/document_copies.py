@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.linking import linked_components
+from sluice.llm.linking import linked_components, shared_buckets
 from sluice.llm.scratch import saved
 from sluice.llm.words import BASE, mix, shingle_sets, slices, word_hashes
 from sluice.sources.tables import table_path
@@ -123,9 +123,7 @@ def near_duplicate_documents(
     buckets = groups.select(F.posexplode("bands").alias("band", "key"), "first").select(
         F.xxhash64("band", "key").alias("bucket"), F.col("first").alias("node")
     )
-    shared = saved(buckets, "buckets")
-    shared = shared.join(shared.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi")
-    shared = saved(shared, "buckets")
+    shared = saved(shared_buckets(buckets), "buckets")
     candidates = shared.select(F.col("node").alias("id")).distinct()
     sets = saved(
         texts.join(candidates, "id", "left_semi").mapInArrow(

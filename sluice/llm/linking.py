@@ -11,7 +11,13 @@ from sluice.llm.components import connected_components
 from sluice.llm.scratch import saved
 
 #: Rounds in which each bucket compares its members with one of them only.
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 4
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows ``bucket``, ``node`` of buckets with more than one node, without repeats."""
+    several = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    return buckets.join(several.select("bucket"), "bucket", "left_semi").distinct()
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -29,16 +35,16 @@ def _labelled(members: DataFrame, components: DataFrame | None) -> DataFrame:
 def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the verified links between nodes that share a bucket.
 
-    ``members`` has bigint columns ``bucket`` and ``node``; ``verify`` takes
+    ``members`` has bigint columns ``bucket`` and ``node``, is saved and has no
+    repeats; ``verify`` takes
     pairs ``a``, ``b`` and returns those that are links. Returns ``node`` and
     ``component`` for the nodes that have a link.
 
-    A bucket first compares every member with one pivot, which joins large
-    groups of copies at a cost linear in their size. What is left are pairs in
+    In each of the first rounds a bucket compares its members with one pivot,
+    which joins large groups of copies at a cost linear in their size. What is left are pairs in
     different components; the last round compares each of these, so no link
     between two components is missed.
     """
-    members = saved(members.distinct(), "buckets")
     links = tested = components = None
     for turn in range(PIVOT_ROUNDS + 1):
         labelled = saved(_labelled(members, components), "labelled")
@@ -47,7 +53,7 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
             .agg(
                 F.min("label").alias("low"),
                 F.max("label").alias("high"),
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "label")).alias("pivot"),
+                F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("rank"), "node", "label")).alias("pivot"),
             )
             .where("low <> high")
             .select("bucket", F.col("pivot.node").alias("x"), F.col("pivot.label").alias("x_label")),
