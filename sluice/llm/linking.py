@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sluice.llm.components import connected_components
 from sluice.llm.scratch import saved
 
-#: Rounds in which each bucket compares its members with one of them only.
-PIVOT_ROUNDS = 4
+#: Members that every bucket compares all others with in one round.
+PIVOTS = 3
+#: Rounds with pivots at most, and the members of a bucket that needs no more of them.
+PIVOT_ROUNDS, FEW = 3, 8
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
@@ -40,29 +42,42 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
     pairs ``a``, ``b`` and returns those that are links. Returns ``node`` and
     ``component`` for the nodes that have a link.
 
-    In each of the first rounds a bucket compares its members with one pivot,
-    which joins large groups of copies at a cost linear in their size. What is left are pairs in
-    different components; the last round compares each of these, so no link
-    between two components is missed.
+    In the first rounds a bucket compares its members with a few pivots, which
+    joins large groups of copies at a cost linear in their size. What is left
+    are pairs in different components; the last round compares each of these,
+    so no link between two components is missed.
     """
     links = tested = components = None
-    for turn in range(PIVOT_ROUNDS + 1):
+    last = False
+    turn = 0
+    while not last:
         labelled = saved(_labelled(members, components), "labelled")
+        pivots = (
+            F.min(F.struct(F.xxhash64("node", "bucket", F.lit(PIVOTS * turn + k)).alias("rank"), "node", "label"))
+            for k in range(PIVOTS)
+        )
         mixed = saved(
             labelled.groupBy("bucket")
             .agg(
+                F.count("*").alias("size"),
                 F.min("label").alias("low"),
                 F.max("label").alias("high"),
-                F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("rank"), "node", "label")).alias("pivot"),
+                F.array(*pivots).alias("pivots"),
             )
             .where("low <> high")
-            .select("bucket", F.col("pivot.node").alias("x"), F.col("pivot.label").alias("x_label")),
+            .select("bucket", "size", F.explode(F.array_distinct("pivots")).alias("pivot"))
+            .select("bucket", "size", F.col("pivot.node").alias("x"), F.col("pivot.label").alias("x_label")),
             "pivots",
         )
-        if turn == PIVOT_ROUNDS:
+        largest = mixed.agg(F.max("size")).first()[0]
+        if largest is None:
+            break
+        last = turn == PIVOT_ROUNDS or largest <= FEW
+        turn += 1
+        if last:
             others = labelled.select("bucket", F.col("node").alias("x"), F.col("label").alias("x_label"))
             mixed = others.join(mixed.select("bucket"), "bucket", "left_semi")
-        found = labelled.join(mixed, "bucket").where("label <> x_label").select("x", F.col("node").alias("y"))
+        found = labelled.join(mixed.drop("size"), "bucket").where("label <> x_label").select("x", F.col("node").alias("y"))
         pairs = _ordered(found)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
