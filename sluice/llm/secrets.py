@@ -26,7 +26,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Three dotted parts in URL-safe base64; the first begins as encoded JSON does.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 #: Base64 that may run over several lines, and begins as an ASN.1 sequence or an OpenSSH key does.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]{3}|b3Bl)[A-Za-z0-9+/]{28,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3Bl)[A-Za-z0-9+/]{28,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 _OPENSSH = b"openssh-key-v1\0"
@@ -128,8 +128,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             found.append((*m.span(), "key"))
     if "eyJ" in text:
         found += [(*m.span(), "token") for m in _TOKEN.finditer(text) if _is_signed_token(m[0])]
-    if "MI" in text or "MC" in text or "MF" in text or "MH" in text or "b3Bl" in text:
-        found += [(*m.span(), "key") for m in _BASE64.finditer(text) if _is_base64_key(m[0])]
+    found += [(*m.span(), "key") for m in _BASE64.finditer(text) if _is_base64_key(m[0])]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
