@@ -18,11 +18,6 @@ INSERT = "INSERT"
 UPDATE = "UPDATE"
 SKIP = "SKIP"
 
-# A change set up to this many keys is broadcast to the upsert's anti join
-# (about 100 bytes per key on the wire), which then scans the snapshot
-# without shuffling it. Larger change sets use a shuffled join.
-BROADCAST_CHANGE_ROWS = 2_000_000
-
 
 def _current_versions(snapshot: DataFrame) -> DataFrame:
     # Only the key and version of the snapshot are read for the comparison.
@@ -58,18 +53,9 @@ def detect_changes(winners: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def upsert(snapshot: DataFrame, changes: DataFrame, change_rows: int | None = None) -> DataFrame:
-    """Every change-set row plus every snapshot row whose key is not in it.
-
-    ``change_rows`` is the known size of the change set (e.g. from staging).
-    When it is at most ``BROADCAST_CHANGE_ROWS`` the change keys are broadcast,
-    so the snapshot is filtered where it is read instead of being shuffled.
-    Otherwise Catalyst and adaptive execution choose the join.
-    """
-    keys = changes.select(KEY)
-    if change_rows is not None and change_rows <= BROADCAST_CHANGE_ROWS:
-        keys = F.broadcast(keys)
-    kept = snapshot.join(keys, KEY, "left_anti")
+def upsert(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every change-set row plus every snapshot row whose key is not in it."""
+    kept = snapshot.join(changes.select(KEY), KEY, "left_anti")
     cols = list(SNAPSHOT_COLUMNS)
     return kept.select(*cols).unionByName(changes.select(*cols))
 

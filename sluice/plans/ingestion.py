@@ -153,7 +153,7 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
     version = store.current_version()
     if n_final > 0 and not store.has_version(staged.run_id):
         base = store.read_snapshot(staged.base_version)
-        store.write_snapshot(chg.upsert(base, final, change_rows=n_final), staged.run_id)
+        store.write_snapshot(chg.upsert(base, final), staged.run_id)
         version = staged.run_id
     hook("snapshot_written")
 

@@ -39,7 +39,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per landing file: small enough that spreading it gains nothing.
-    return read_table(spark, data_dir, "landing_files", spread=False)
+    return read_table(spark, data_dir, "landing_files")
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, store_root: str | None =
     changes = spark.read.parquet(changes_path)
     n = changes.count()
     version = (store.current_version() or 0) + 1
-    store.write_snapshot(chg.upsert(store.read_snapshot(), changes, change_rows=n), version)
+    store.write_snapshot(chg.upsert(store.read_snapshot(), changes), version)
     return store.read_snapshot()
 
 

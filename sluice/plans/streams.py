@@ -1,7 +1,7 @@
 """Stream jobs over a folder of named tables (``<data_dir>/<table>.parquet``).
 
 Streams read the table files of ``data_dir`` with Spark's file-stream source
-(declared schema, one file per trigger) and keep checkpoints, deltas and
+(declared schema) and keep checkpoints, deltas and
 captured tables below a fresh folder under ``spark.checkpoint.dir`` unless
 a ``root`` is given. Running a job again with the same ``root`` resumes it
 from its checkpoint.
@@ -23,7 +23,7 @@ from sluice.sources.tables import read_table, table_path
 from sluice.streaming.capture import capture, capture_distinct
 from sluice.streaming.drain import drain_and_count
 from sluice.streaming.snapshot import ingest_stream
-from sluice.streaming.sources import STREAM_LINES_SCHEMA, record_stream, stream_lines
+from sluice.streaming.sources import STREAM_LINES_SCHEMA, table_stream
 
 # Default start of assigned event times: 2024-01-01 00:00:00 UTC.
 DEFAULT_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -36,7 +36,7 @@ def _root(spark: SparkSession, root: str | None, label: str) -> str:
 def streaming_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Word totals of the line stream, published once after the drain."""
     root = _root(spark, root, "stream_word_count")
-    lines = stream_lines(spark, data_dir, max_files_per_trigger=1).select("value")
+    lines = table_stream(spark, data_dir, "stream_lines").select("value")
     return drain_and_count(lines, count_words, ["word"], "count", root, "word string, count bigint")
 
 
@@ -47,20 +47,20 @@ def stream_count_per_producer(spark: SparkSession, data_dir: str, root: str | No
     def step(batch: DataFrame) -> DataFrame:
         return batch.groupBy("producer").agg(F.count(F.lit(1)).alias("lines"))
 
-    lines = stream_lines(spark, data_dir, max_files_per_trigger=1)
+    lines = table_stream(spark, data_dir, "stream_lines")
     return drain_and_count(lines, step, ["producer"], "lines", root, "producer string, lines bigint")
 
 
 def stream_lines_capture(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every delivered line, copied exactly once into a table."""
     root = _root(spark, root, "stream_capture")
-    return capture(stream_lines(spark, data_dir, max_files_per_trigger=1), f"{root}/table", f"{root}/checkpoint")
+    return capture(table_stream(spark, data_dir, "stream_lines"), f"{root}/table", f"{root}/checkpoint")
 
 
 def stream_replay_dedupe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every line once: later deliveries of a seq are dropped."""
     root = _root(spark, root, "stream_dedupe")
-    stream = stream_lines(spark, data_dir, max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "stream_lines")
     return capture_distinct(stream, ["seq"], f"{root}/table", f"{root}/checkpoint")
 
 
@@ -73,7 +73,7 @@ def event_time_assignment(spark: SparkSession, data_dir: str, start: datetime =
     ranked after the drain with a distributed dense rank.
     """
     root = _root(spark, root, "event_time")
-    captured = capture(stream_lines(spark, data_dir, max_files_per_trigger=1), f"{root}/table", f"{root}/checkpoint")
+    captured = capture(table_stream(spark, data_dir, "stream_lines"), f"{root}/table", f"{root}/checkpoint")
     ranks = dense_rank_of(captured, "seq", "i")
     start_s = int(start.timestamp()) if start.tzinfo else int(start.replace(tzinfo=timezone.utc).timestamp())
     return captured.join(ranks, "seq").select(
@@ -98,7 +98,7 @@ def streaming_snapshot_ingestion(spark: SparkSession, data_dir: str, root: str |
     snapshot table; returns the snapshot after the drain."""
     root = _root(spark, root, "stream_ingestion")
     store = IngestionStore(spark, f"{root}/store", initial_snapshot=table_path(data_dir, "shipment_snapshot"))
-    stream = record_stream(spark, data_dir, max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "shipment_records")
     return ingest_stream(stream, store, f"{root}/checkpoint", run_time=landing_run_time(spark, data_dir))
 
 

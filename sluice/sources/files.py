@@ -29,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct subfolders of ``path`` (empty when it is missing)."""
     fs, p = _fs_and_path(spark, path)
@@ -47,30 +52,19 @@ def write_marker(spark: SparkSession, path: str, name: str = "_SUCCESS") -> None
     fs.create(p, True).close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staged data, stream checkpoints and lineage cuts.
 
-    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    the session names none, a folder below ``spark.sql.warehouse.dir`` - the
-    shared table storage of a cluster - is used and registered as the
-    checkpoint folder, so jobs never fall back to a machine-local temporary
-    folder.
+    It is ``spark.checkpoint.dir``, or the context's checkpoint folder. Jobs
+    never choose one themselves, since only the session's owner knows a folder
+    that all executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = qualified(spark, warehouse.rstrip("/") + "/_sluice_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return str(root).rstrip("/")
 
 

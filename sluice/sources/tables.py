@@ -11,34 +11,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs up to this size (Catalyst's estimate) may be spread by a shuffle.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a small scan that yields fewer tasks than the session has cores.
-
-    A Parquet file is split by row groups, so a file with one large row
-    group is read by one task and everything up to the first shuffle would
-    run on one core. A round-robin repartition spreads it; Catalyst still
-    pushes filters and column pruning below it, so only the needed columns
-    move. Only inputs of at most ``SPREAD_MAX_BYTES`` are spread, where the
-    extra shuffle is cheap; larger inputs, and scans with enough tasks, are
-    returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = size if isinstance(size, int) else int(size.toString())
-    return df.repartition(target) if size <= SPREAD_MAX_BYTES else df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan.
     Tables with a declared schema are read with it (no inference job)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(data_dir, name))
-    return spread_scan(df) if spread else df
+    return reader.parquet(table_path(data_dir, name))

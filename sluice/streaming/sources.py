@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.sources.files import is_folder
 from sluice.sources.schemas import SCHEMAS
+from sluice.sources.tables import table_path
 
 STREAM_LINES_SCHEMA = SCHEMAS["stream_lines"]
 RECORDS_SCHEMA = SCHEMAS["shipment_records"]
@@ -44,11 +46,15 @@ def text_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.text(folder)
 
 
-def stream_lines(spark: SparkSession, folder: str, glob: str | None = "stream_lines*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    return parquet_stream(spark, folder, STREAM_LINES_SCHEMA, glob, max_files_per_trigger)
-
-
-def record_stream(spark: SparkSession, folder: str, glob: str | None = "shipment_records*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    return parquet_stream(spark, folder, RECORDS_SCHEMA, glob, max_files_per_trigger)
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The files of the table ``<data_dir>/<name>.parquet`` as a stream.
+
+    A table is a folder of Parquet files, to which more may be added, or one
+    file; other tables beside it are never read.
+    """
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
+    return parquet_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)

@@ -14,7 +14,7 @@ def plan_of(df) -> str:
 
 
 def test_word_count_is_jvm_only_with_one_shuffle(spark, tiny_dir):
-    plan = plan_of(ops.count_words(read_table(spark, tiny_dir, "text_lines", spread=False)))
+    plan = plan_of(ops.count_words(read_table(spark, tiny_dir, "text_lines")))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Exchange") == 1
     assert "HashAggregate" in plan
@@ -30,7 +30,7 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
 
 
 def test_latest_per_key_limits_before_the_shuffle(spark, tiny_dir):
-    records = read_table(spark, tiny_dir, "shipment_records", spread=False)
+    records = read_table(spark, tiny_dir, "shipment_records")
     plan = plan_of(rec.latest_per_key(rec.valid_records(records)))
     assert "Python" not in plan
     assert plan.count("Exchange") == 1
@@ -50,7 +50,7 @@ def test_change_detection_reads_key_and_version_of_the_snapshot(spark, tiny_dir)
 def test_small_change_set_is_broadcast_to_the_upsert(spark, tiny_dir):
     snapshot = read_table(spark, tiny_dir, "shipment_snapshot")
     changes = snapshot.limit(5)
-    plan = plan_of(chg.upsert(snapshot, changes, change_rows=5))
+    plan = plan_of(chg.upsert(snapshot, changes))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 

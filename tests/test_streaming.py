@@ -17,7 +17,7 @@ from sluice.plans.store import SNAPSHOT_SCHEMA, IngestionStore
 from sluice.streaming.capture import capture, capture_distinct
 from sluice.streaming.drain import drain_and_count
 from sluice.streaming.snapshot import ingest_stream
-from sluice.streaming.sources import RECORDS_SCHEMA, parquet_stream, stream_lines
+from sluice.streaming.sources import RECORDS_SCHEMA, STREAM_LINES_SCHEMA, parquet_stream
 
 LINES_ARROW = pa.schema([("seq", pa.int64()), ("event_time", pa.timestamp("us", tz="UTC")),
                          ("producer", pa.string()), ("value", pa.string())])
@@ -36,7 +36,7 @@ def ts(s):
 
 
 def word_totals(spark, folder, root):
-    lines = stream_lines(spark, folder, glob=None, max_files_per_trigger=1).select("value")
+    lines = parquet_stream(spark, folder, STREAM_LINES_SCHEMA, max_files_per_trigger=1).select("value")
     df = drain_and_count(lines, count_words, ["word"], "count", root, "word string, count bigint")
     return {r.word: r["count"] for r in df.collect()}
 
