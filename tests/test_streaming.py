@@ -65,7 +65,7 @@ def test_stream_count_equals_batch_count_for_any_split(spark, scratch, tiny_dir)
 
 def test_running_count_without_watermark_is_rejected(spark, scratch):
     write_lines(f"{scratch}/in", "f0", [(0, ts(0), "p", "a b")])
-    counts = count_words(stream_lines(spark, f"{scratch}/in", glob=None))
+    counts = count_words(parquet_stream(spark, f"{scratch}/in", STREAM_LINES_SCHEMA))
     with pytest.raises(AnalysisException):
         counts.writeStream.outputMode("append").format("memory").queryName("rejected").start()
 
@@ -73,19 +73,19 @@ def test_running_count_without_watermark_is_rejected(spark, scratch):
 def test_capture_exactly_once_across_restart(spark, scratch):
     src = f"{scratch}/in"
     write_lines(src, "f0", [(0, ts(0), "a", "x"), (1, None, "a", "y")])
-    first = capture(stream_lines(spark, src, glob=None), f"{scratch}/t", f"{scratch}/c")
+    first = capture(parquet_stream(spark, src, STREAM_LINES_SCHEMA), f"{scratch}/t", f"{scratch}/c")
     assert first.count() == 2
     write_lines(src, "f1", [(1, None, "a", "y"), (2, ts(9), None, "z")])
-    table = capture(stream_lines(spark, src, glob=None), f"{scratch}/t", f"{scratch}/c")
+    table = capture(parquet_stream(spark, src, STREAM_LINES_SCHEMA), f"{scratch}/t", f"{scratch}/c")
     assert sorted(r.seq for r in table.collect()) == [0, 1, 1, 2]
 
 
 def test_dedupe_across_restart(spark, scratch):
     src = f"{scratch}/in"
     write_lines(src, "f0", [(0, ts(0), "a", "x"), (1, ts(1), "a", "y"), (1, ts(1), "a", "y")])
-    capture_distinct(stream_lines(spark, src, glob=None), ["seq"], f"{scratch}/t", f"{scratch}/c")
+    capture_distinct(parquet_stream(spark, src, STREAM_LINES_SCHEMA), ["seq"], f"{scratch}/t", f"{scratch}/c")
     write_lines(src, "f1", [(1, ts(1), "a", "y"), (2, ts(2), "b", "z")])
-    table = capture_distinct(stream_lines(spark, src, glob=None), ["seq"], f"{scratch}/t", f"{scratch}/c")
+    table = capture_distinct(parquet_stream(spark, src, STREAM_LINES_SCHEMA), ["seq"], f"{scratch}/t", f"{scratch}/c")
     assert sorted(r.seq for r in table.collect()) == [0, 1, 2]
 
 
@@ -208,7 +208,7 @@ def test_console_stream_drains_and_stops(spark, scratch):
     from sluice.sources.console import console_stream
 
     write_lines(f"{scratch}/in", "f0", [(0, ts(0), "p", "lorem-" * 20), (1, ts(1), "p", "ipsum")])
-    query = console_stream(stream_lines(spark, f"{scratch}/in", glob=None), available_now=True)
+    query = console_stream(parquet_stream(spark, f"{scratch}/in", STREAM_LINES_SCHEMA), available_now=True)
     query.awaitTermination()
     assert not query.isActive
     assert sum(p["numInputRows"] for p in query.recentProgress) == 2
