@@ -17,9 +17,9 @@ from sluice.sources.tables import table_path
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
 #: Words of the documents that are scored together; they ask for each n-gram once.
-GROUP_WORDS = 2_000_000
+GROUP_WORDS = 1_500_000
 #: N-grams in one part of the count table.
-PART_NGRAMS = 2_000_000
+PART_NGRAMS = 700_000
 #: Bytes of an n-gram's hash that are kept beside its part's number.
 KEY_BYTES = 6
 
