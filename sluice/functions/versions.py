@@ -17,6 +17,7 @@ zone: every pattern carries an explicit offset.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -30,10 +31,35 @@ VERSION_PATTERN = "yyyy-MM-dd'T'HH:mm:ssZ"
 @dataclass(frozen=True)
 class VersionFormat:
     """One accepted text format: the whole text must match ``shape``, then
-    ``pattern`` (a Spark datetime pattern) converts it to an instant."""
+    ``pattern`` (a Spark datetime pattern) converts it to an instant, in UTC
+    unless the pattern has an offset."""
 
     shape: str
     pattern: str
+    has_offset: bool = True
+
+
+#: What each field of a datetime pattern may look like in a text; digits otherwise.
+_OFFSETS = {"Z": "[+-][0-9]{4}", "XX": "(Z|[+-][0-9]{4})", "XXX": "(Z|[+-][0-9]{2}:[0-9]{2})"}
+_FIELDS = re.compile(r"'(?P<literal>[^']*)'|(?P<field>(?P<letter>[A-Za-z])(?P=letter)*)|(?P<other>[^A-Za-z'])")
+
+
+def format_of(pattern: str) -> VersionFormat:
+    """The format of a Spark datetime pattern made of numeric fields
+    (``yyyy MM dd HH mm ss S``), an offset (``Z``, ``XX`` or ``XXX``) and
+    literals. Its offset is UTC when the pattern has none."""
+    shape, has_offset = "", False
+    for part in _FIELDS.finditer(pattern):
+        field = part["field"]
+        if field in _OFFSETS:
+            shape, has_offset = shape + _OFFSETS[field], True
+        elif field and part["letter"] in "yMdHmsS":
+            shape += f"[0-9]{{{len(field)}}}"
+        elif field:
+            raise ValueError(f"unsupported field {field} in version pattern {pattern}")
+        else:
+            shape += re.escape(part["literal"] or part["other"] or "'")
+    return VersionFormat(shape=f"^{shape}$", pattern=pattern, has_offset=has_offset)
 
 
 _DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -58,7 +84,11 @@ def _col(c: Column | str) -> Column:
 def parse_with(text: Column | str, fmt: VersionFormat) -> Column:
     """Instant for ``text`` under one format, null when it does not fit."""
     t = _col(text)
-    return F.when(t.rlike(fmt.shape), F.try_to_timestamp(t, F.lit(fmt.pattern)))
+    if fmt.has_offset:
+        instant = F.try_to_timestamp(t, F.lit(fmt.pattern))
+    else:
+        instant = F.try_to_timestamp(F.concat(t, F.lit("+0000")), F.lit(fmt.pattern + "Z"))
+    return F.when(t.rlike(fmt.shape), instant)
 
 
 def parse_version(text: Column | str) -> Column:
@@ -66,13 +96,13 @@ def parse_version(text: Column | str) -> Column:
     return parse_with(text, STRICT_FORMAT)
 
 
-def parse_version_multi(text: Column | str, formats: Sequence[VersionFormat] = DEFAULT_FORMATS) -> Column:
+def parse_version_multi(text: Column | str, formats: Sequence[VersionFormat | str] = DEFAULT_FORMATS) -> Column:
     """``struct(matched int, version timestamp)``: the 1-based index of the first
     format that fits the whole text, and the instant under it; both null when
-    none fits."""
+    none fits. Formats may be given as patterns (see :func:`format_of`)."""
     if not formats:
         raise ValueError("at least one version format is required")
-    parsed = [parse_with(text, f) for f in formats]
+    parsed = [parse_with(text, format_of(f) if isinstance(f, str) else f) for f in formats]
     matched = F.lit(None).cast("int")
     for i in range(len(formats), 0, -1):
         matched = F.when(parsed[i - 1].isNotNull(), F.lit(i)).otherwise(matched)

@@ -2,15 +2,15 @@
 
 One run:
 
-1. finish a staged run that has no SUCCESS entry yet (it never looks for new
-   folders first); otherwise pick the folders to load - by default every
-   pending folder (no SUCCESS entry in the batch log);
-2. read only those folders, quarantine invalid rows with their reason, keep
+1. finish a staged run that has no SUCCESS entry yet, then pick the folders to
+   load - by default every pending folder (no SUCCESS entry in the batch log);
+2. read only those folders, set invalid rows aside with their reason, keep
    the latest valid row per key (latest version, then highest seq, then
-   greatest batch_id) and classify it against the snapshot; stage the
-   INSERT/UPDATE set together with the folder list, base version and run time;
-3. write the new snapshot version from the staged set, unless it already
-   committed or nothing changed;
+   greatest batch_id) and classify it against the snapshot; stage the invalid
+   rows and the INSERT/UPDATE set together with the folder list, base version
+   and run time;
+3. publish the staged invalid rows in the quarantine and write the new snapshot
+   version from the staged set, unless it already committed or nothing changed;
 4. overwrite the run's audit and change-summary partitions from the staged set;
 5. append SUCCESS for the run's folders last. On an error, append FAILED
    instead and report the failure.
@@ -52,6 +52,10 @@ class RunInterrupted(Exception):
     """Raised by a hook to simulate a stop: nothing more is written, not even FAILED."""
 
 
+class NoRows(ValueError):
+    """The chosen landing folders hold no rows."""
+
+
 @dataclass
 class RunResult:
     status: str
@@ -62,6 +66,13 @@ class RunResult:
     snapshot_version: int | None = None
     resumed: bool = False
     message: str = ""
+    error: Exception | None = None
+
+    def or_raise(self, tolerated: tuple[type[Exception], ...] = ()) -> RunResult:
+        """This result, unless the run failed with an error that is not tolerated."""
+        if self.error is not None and not isinstance(self.error, tolerated):
+            raise RuntimeError(f"ingestion run {self.run_id} failed: {self.message}") from self.error
+        return self
 
 
 def utc_now() -> datetime:
@@ -140,6 +151,7 @@ def _runs_frame(spark: SparkSession, staged: StagedRun) -> DataFrame:
 def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> RunResult:
     """Steps 3-5 for a staged run; each is skipped or idempotent on a retry."""
     spark = store.spark
+    store.write_quarantine(store.staged_quarantine(staged))
     run_time = staged.run_time
     changes = store.staged_changes(staged)
     counts = {
@@ -228,7 +240,7 @@ def _guarded(store: IngestionStore, staged: StagedRun, work: Callable[[], RunRes
         raise
     except Exception as exc:  # the run failed: record it, keep the snapshot
         _log_failed(store, staged)
-        return RunResult(ledger.FAILED, staged.run_id, list(staged.batch_ids), message=str(exc))
+        return RunResult(ledger.FAILED, staged.run_id, list(staged.batch_ids), message=str(exc), error=exc)
 
 
 def resume(store: IngestionStore, hook: Hook | None = None) -> RunResult | None:
@@ -257,15 +269,22 @@ def run_ingestion(
     ``mode`` and ``batch_ids`` choose the folders (see :func:`select_batches`).
     ``hook`` is called after each step named in ``STEPS``; raising
     :class:`RunInterrupted` from it simulates a stop, any other exception an error.
+
+    A staged run that was stopped is finished first. Its result is returned
+    when it failed, when it has the given ``run_id``, or when no chosen folder
+    is left to load. Raises ``ValueError`` for a ``run_id`` that cannot be
+    used (see :meth:`IngestionStore.check_run_id`).
     """
     hook = hook or _no_hook
     resumed = resume(store, hook)
-    if resumed is not None:
+    if resumed is not None and (resumed.status == ledger.FAILED or resumed.run_id == run_id):
         return resumed
 
     ids = select_batches(landing, store.read_log(), mode, batch_ids)
     if not ids:
-        return RunResult(NOTHING_PENDING, message="no folder to load")
+        return resumed or RunResult(NOTHING_PENDING, message="no folder to load")
+    if run_id is not None:
+        store.check_run_id(run_id)
     base_version = store.current_version()
     staged = StagedRun(
         run_id=run_id if run_id is not None else store.next_run_id(),
@@ -281,9 +300,10 @@ def run_ingestion(
         # them on the way, so finding out whether there are any costs no pass.
         seen = Observation("rows read")
         observed = checked.observe(seen, F.count(F.lit(1)).alias("rows"))
-        store.write_quarantine(quarantine_of(observed).withColumn("run_id", F.lit(staged.run_id).cast("bigint")))
+        invalid = quarantine_of(observed).withColumn("run_id", F.lit(staged.run_id).cast("bigint"))
+        store.stage_quarantine(staged.run_id, invalid)
         if not seen.get["rows"]:
-            raise ValueError("the chosen landing folders hold no rows")
+            raise NoRows("the chosen landing folders hold no rows")
         hook("quarantined")
         snapshot = store.read_snapshot(base_version)
         store.stage(staged, chg.detect_changes(winners_of(checked), snapshot))
@@ -302,6 +322,7 @@ def stage_sequential(
     first_run_id: int,
     run_time: datetime,
     epoch: int | None = None,
+    stream: str | None = None,
 ) -> StagedRun:
     """Stage folders to be applied one at a time in ascending ``batch_id`` order,
     each as its own run (run ids ``first_run_id``, ``first_run_id + 1``, ...).
@@ -318,7 +339,7 @@ def stage_sequential(
     base_version = store.current_version()
     snapshot = store.read_snapshot(base_version)
     runs = store.spark.createDataFrame(list(run_of.items()), "batch_id string, run_id bigint")
-    store.write_quarantine(quarantine_of(checked).join(F.broadcast(runs), "batch_id"))
+    store.stage_quarantine(run_of[ids[-1]], quarantine_of(checked).join(F.broadcast(runs), "batch_id"))
     classified = chg.sequential_classify(chg.latest_per_folder(valid_of(checked)), snapshot).where(
         F.col("operation_type") != chg.SKIP
     )
@@ -330,6 +351,7 @@ def stage_sequential(
         sequential=True,
         run_of=run_of,
         epoch=epoch,
+        stream=stream,
     )
     store.stage(staged, classified)
     return staged
@@ -343,14 +365,17 @@ def replay_sequentially(
     hook: Hook | None = None,
 ) -> RunResult:
     """Apply every pending folder one at a time in ascending ``batch_id`` order,
-    each as its own run with its own audit rows, summary row and SUCCESS entry."""
+    each as its own run with its own audit rows, summary row and SUCCESS entry.
+    A staged run that was stopped is finished first."""
     hook = hook or _no_hook
     resumed = resume(store, hook)
-    if resumed is not None:
+    if resumed is not None and resumed.status == ledger.FAILED:
         return resumed
     ids = select_batches(landing, store.read_log())
     if not ids:
-        return RunResult(NOTHING_PENDING, message="no folder to load")
+        return resumed or RunResult(NOTHING_PENDING, message="no folder to load")
+    if first_run_id is not None:
+        store.check_run_id(first_run_id)
     first = first_run_id if first_run_id is not None else store.next_run_id()
     placeholder = StagedRun(first + len(ids) - 1, ids, store.current_version(), run_time or utc_now(), True,
                             {b: first + i for i, b in enumerate(ids)})

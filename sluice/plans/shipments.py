@@ -69,8 +69,7 @@ def landing_run_time(spark: SparkSession, data_dir: str) -> datetime:
     return _files(spark, data_dir).agg(F.max("modified_at")).first()[0]
 
 
-def _ingest(spark, data_dir, store_root=None, run_time=None, raise_on_failure=True,
-            **kwargs) -> tuple[IngestionStore, ingestion.RunResult]:
+def _ingest(spark, data_dir, store_root=None, run_time=None, tolerated=(), **kwargs) -> tuple[IngestionStore, ingestion.RunResult]:
     store = store_for(spark, data_dir, store_root)
     result = ingestion.run_ingestion(
         landing_of(spark, data_dir),
@@ -78,9 +77,7 @@ def _ingest(spark, data_dir, store_root=None, run_time=None, raise_on_failure=Tr
         run_time=run_time or landing_run_time(spark, data_dir),
         **kwargs,
     )
-    if result.status == ledger.FAILED and raise_on_failure:
-        raise RuntimeError(f"ingestion run {result.run_id} failed: {result.message}")
-    return store, result
+    return store, result.or_raise(tolerated)
 
 
 # ---- end-to-end ingestion ------------------------------------------------------
@@ -102,9 +99,10 @@ def explicit_batch_ingestion(spark: SparkSession, data_dir: str, batch_ids: Iter
 
 
 def retry_failed_batches(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Rerun only folders whose every earlier attempt failed. A retried folder
-    that still fails gets a new FAILED entry and leaves the snapshot unchanged."""
-    store, _ = _ingest(spark, data_dir, store_root, mode="failed", raise_on_failure=False)
+    """Rerun only folders whose every earlier attempt failed. When they still hold
+    no rows, they get a new FAILED entry and the snapshot stays unchanged; any
+    other error is raised."""
+    store, _ = _ingest(spark, data_dir, store_root, mode="failed", tolerated=(ingestion.NoRows,))
     return store.read_snapshot()
 
 
@@ -113,7 +111,7 @@ def sequential_batch_replay(spark: SparkSession, data_dir: str, store_root: str
     store = store_for(spark, data_dir, store_root)
     ingestion.replay_sequentially(
         landing_of(spark, data_dir), store, run_time=landing_run_time(spark, data_dir)
-    )
+    ).or_raise()
     return store.read_snapshot()
 
 
@@ -122,7 +120,8 @@ def ingestion_history(spark: SparkSession, data_dir: str, store_root: str | None
     status, folders, quarantined rows, inserts, updates, snapshot version
     written and run time."""
     store = store_for(spark, data_dir, store_root)
-    ingestion.replay_sequentially(landing_of(spark, data_dir), store, run_time=landing_run_time(spark, data_dir))
+    ingestion.replay_sequentially(landing_of(spark, data_dir), store,
+                                  run_time=landing_run_time(spark, data_dir)).or_raise()
     return store.history()
 
 
@@ -138,15 +137,17 @@ def ingestion_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.dry_run(landing_of(spark, data_dir), _log(spark, data_dir), _snapshot(spark, data_dir))
 
 
-def audit_trail(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def audit_trail(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                run_id: int | None = None, run_time: datetime | None = None) -> DataFrame:
     """Run an ingestion and return the audit rows it wrote."""
-    store, result = _ingest(spark, data_dir, store_root)
+    store, result = _ingest(spark, data_dir, store_root, run_time, run_id=run_id)
     return store.read_audit().where(F.col("run_id") == F.lit(result.run_id))
 
 
-def change_summary(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def change_summary(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                   run_id: int | None = None, run_time: datetime | None = None) -> DataFrame:
     """Run an ingestion and return its change-summary row."""
-    store, result = _ingest(spark, data_dir, store_root)
+    store, result = _ingest(spark, data_dir, store_root, run_time, run_id=run_id)
     return store.read_summary().where(F.col("run_id") == F.lit(result.run_id))
 
 
@@ -180,14 +181,17 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_change_set(spark, data_dir)
 
 
-def snapshot_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Write a new snapshot version: the pending change set upserted without
-    comparing versions; returns the written version."""
+def snapshot_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                    changes: DataFrame | None = None) -> DataFrame:
+    """Write a new snapshot version: ``changes`` (one row per key; default: the
+    pending change set) upserted without comparing versions; returns the
+    written version."""
     store = store_for(spark, data_dir, store_root)
     changes_path = store.root + "/changes"
-    pending_change_set(spark, data_dir).write.mode("overwrite").parquet(changes_path)
+    if changes is None:
+        changes = pending_change_set(spark, data_dir)
+    changes.write.mode("overwrite").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
-    n = changes.count()
     version = (store.current_version() or 0) + 1
     store.write_snapshot(chg.upsert(store.read_snapshot(), changes), version)
     return store.read_snapshot()

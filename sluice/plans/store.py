@@ -3,7 +3,7 @@
 Layout below ``root`` (a shared folder, e.g. under ``spark.checkpoint.dir``)::
 
     snapshot/v=<run>/            one complete snapshot per run that changed it
-    staging/run_id=<run>/        the run's classified change set and folders
+    staging/run_id=<run>/        the run's classified change set, invalid records and folders
     quarantine/run_id=<run>/     invalid records with batch_id and reason, per run
     audit/run_id=<run>/          shipment_operations_log, one partition per run
     summary/run_id=<run>/        change summary, one partition per run
@@ -47,7 +47,7 @@ SUMMARY_SCHEMA = (
 )
 STAGED_BATCHES_SCHEMA = (
     "batch_id string, run_id bigint, base_version bigint, run_time timestamp, sequential boolean, "
-    "epoch bigint, changes_schema string"
+    "epoch bigint, stream string, changes_schema string"
 )
 HISTORY_SCHEMA = (
     "run_id bigint, status string, folders bigint, quarantined_rows bigint, records_added bigint, "
@@ -60,8 +60,9 @@ _LOG_FILE_SCHEMA = "batch_id string, processed_timestamp timestamp, run_id bigin
 class StagedRun:
     """A run whose change set is staged. ``run_id`` names the staging and the
     snapshot version it writes; in a sequential run every folder is its own
-    run (``run_of``) and ``run_id`` is the last of them. ``epoch`` is the
-    micro-batch that staged it, for runs started by a stream."""
+    run (``run_of``) and ``run_id`` is the last of them. ``stream`` and ``epoch``
+    name the streaming query and the micro-batch that staged it, for runs
+    started by a stream."""
 
     run_id: int
     batch_ids: list[str]
@@ -70,6 +71,7 @@ class StagedRun:
     sequential: bool = False
     run_of: dict[str, int] = field(default_factory=dict)
     epoch: int | None = None
+    stream: str | None = None
     changes_schema: str | None = None
 
     def run_id_of(self, batch_id: str) -> int:
@@ -244,7 +246,8 @@ class IngestionStore:
         schema = changes.schema.json()
         run.changes_schema = schema
         rows = [
-            (b, run.run_of.get(b, run.run_id), run.base_version, run.run_time, run.sequential, run.epoch, schema)
+            (b, run.run_of.get(b, run.run_id), run.base_version, run.run_time, run.sequential, run.epoch,
+             run.stream, schema)
             for b in sorted(set(run.batch_ids))
         ]
         self.spark.createDataFrame(rows, STAGED_BATCHES_SCHEMA).coalesce(1).write.mode(
@@ -252,6 +255,14 @@ class IngestionStore:
         ).parquet(path + "/batches")
         fsutil.write_marker(self.spark, path, "_STAGED")
 
+    def stage_quarantine(self, run_id: int, rows: DataFrame) -> None:
+        """Keep a run's invalid records with its staging, so that only a run that
+        gets as far as being staged publishes them."""
+        rows.write.mode("overwrite").parquet(self.staging_path(run_id) + "/quarantine")
+
+    def staged_quarantine(self, run: StagedRun) -> DataFrame:
+        return self.spark.read.parquet(self.staging_path(run.run_id) + "/quarantine")
+
     def staged_changes(self, run: StagedRun) -> DataFrame:
         """The staged change set, read with the schema recorded at staging."""
         reader = self.spark.read
@@ -275,6 +286,7 @@ class IngestionStore:
             sequential=bool(rows[0].sequential),
             run_of={r.batch_id: int(r.run_id) for r in rows},
             epoch=rows[0].epoch,
+            stream=rows[0].stream,
             changes_schema=rows[0].changes_schema,
         )
 
@@ -287,17 +299,44 @@ class IngestionStore:
                 return self.read_staged(run_id)
         return None
 
-    def next_run_id(self) -> int:
-        """One more than any run id in the log or in a completed staging. A
-        staging that never completed is reused, so a run retried after a stop
-        before its staging finished keeps its run id."""
-        logged = self.logged_run_ids()
-        initial = read_batch_log(self.spark, self.initial_log).agg(F.max("run_id")).first()[0]
-        top = max([*logged, int(initial) if initial is not None else 0])
+    def has_staged_epoch(self, stream: str | None, epoch: int) -> bool:
+        """True when a run of this streaming query's micro-batch was staged."""
+        if not self._ids_under("staging", "run_id="):
+            return False
+        runs = (
+            self.spark.read.schema(STAGED_BATCHES_SCHEMA)
+            .parquet(self._p("staging", "run_id=*", "batches"))
+            .where(F.col("stream").eqNullSafe(F.lit(stream)) & (F.col("epoch") == F.lit(epoch)))
+        )
+        staged = runs.agg(F.max("run_id")).first()[0]
+        return staged is not None and self._staged(staged)
+
+    def _last_own_run_id(self) -> int:
+        """The highest run id with a log entry, a snapshot version or a completed
+        staging in this store; 0 when there is none."""
+        top = max([0, *self.logged_run_ids(), self.current_version() or 0])
         for run_id in reversed(self._ids_under("staging", "run_id=")):
             if run_id <= top:
                 break
             if self._staged(run_id):
                 top = run_id
                 break
-        return top + 1
+        return top
+
+    def next_run_id(self) -> int:
+        """One more than any run id in the log or in a completed staging. A
+        staging that never completed is reused, so a run retried after a stop
+        before its staging finished keeps its run id."""
+        initial = read_batch_log(self.spark, self.initial_log).agg(F.max("run_id")).first()[0]
+        return max(self._last_own_run_id(), initial or 0) + 1
+
+    def check_run_id(self, run_id: int) -> None:
+        """Raise ``ValueError`` unless a new run can take ``run_id``: it names the
+        run's snapshot version and log partitions, so it must be positive, higher
+        than that of every earlier run of this store and not in the initial log."""
+        last = self._last_own_run_id()
+        if run_id <= last:
+            raise ValueError(f"run id {run_id} is not higher than the last one, {last}")
+        initial = read_batch_log(self.spark, self.initial_log)
+        if not initial.where(F.col("run_id") == F.lit(run_id)).isEmpty():
+            raise ValueError(f"run id {run_id} is already in the batch log")

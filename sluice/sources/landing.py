@@ -18,10 +18,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Iterable, Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sluice.operators.records import REQUIRED_COLUMNS
 from sluice.sources import files as fsutil
+from sluice.sources.schemas import SCHEMAS
 
 FILES_COLUMNS = ("file_path", "batch_id", "file_name", "size_bytes", "modified_at")
 
@@ -85,9 +89,11 @@ class ParquetLandingArea:
 
     The listing comes from Spark's ``binaryFile`` source with only metadata
     columns selected, so no file content is read. Hidden files and markers
-    are skipped by Spark's file index. Rows of the chosen folders are read
+    are skipped by Spark's file index; a folder without any data file is
+    listed once, with a null file. Rows of the chosen folders are read
     with ``mergeSchema`` so folders whose files carry different payload
-    columns still read as one table (absent columns are null).
+    columns still read as one table. Absent columns are null, but for the key
+    and the version, which validation requires; further columns are kept.
     """
 
     spark: SparkSession
@@ -104,13 +110,21 @@ class ParquetLandingArea:
             .load(self.base_path)
             .select("path", "length", "modificationTime")
         )
-        return listing.select(
+        data_files = listing.select(
             F.concat(F.lit("landing/"), _relative(F.col("path"), base)).alias("file_path"),
             _folder_of(F.col("path"), base).alias("batch_id"),
             _file_of(F.col("path")).alias("file_name"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
+        names = [
+            (name.removeprefix("batch_id="),)
+            for name in fsutil.list_subdirs(self.spark, self.base_path)
+            if not name.startswith(("_", "."))
+        ]
+        folders = self.spark.createDataFrame(names, "batch_id string")
+        without_data = folders.join(data_files, "batch_id", "left_anti")
+        return data_files.unionByName(without_data, allowMissingColumns=True)
 
     def folder_paths(self, batch_ids: Iterable[str]) -> list[str]:
         base = self.base_path.rstrip("/")
@@ -126,18 +140,22 @@ class ParquetLandingArea:
         paths = self.folder_paths(batch_ids)
         if not paths:
             raise ValueError("none of the requested landing folders exists")
-        df = (
-            self.spark.read.option("mergeSchema", "true")
-            .option("recursiveFileLookup", "true")
-            .parquet(*paths)
-        )
+        declared = StructType.fromDDL(SCHEMAS["shipment_records"])
+        reader = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+        try:
+            df = reader.parquet(*paths)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.createDataFrame([], declared)  # no data file in any of the folders
         base = fsutil.qualified(self.spark, self.base_path)
         tagged = df.select(
             _folder_of(F.col("_metadata.file_path"), base).alias("batch_id"),
             _file_of(F.col("_metadata.file_path")).alias("file_name"),
             *[F.col(c) for c in df.columns if c not in ("batch_id", "file_name")],
         )
-        return tagged
+        absent = [f for f in declared if f.name not in (*tagged.columns, *REQUIRED_COLUMNS)]
+        return tagged.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in absent])
 
 
 def read_landing_folders(

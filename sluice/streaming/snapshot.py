@@ -18,41 +18,39 @@ micro-batches.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from sluice.operators import ledger
 from sluice.operators import records as rec
 from sluice.plans import ingestion
 from sluice.plans.store import IngestionStore
 
 
 def apply_micro_batch(store: IngestionStore, batch: DataFrame, epoch_id: int,
-                      run_time: datetime | None = None) -> None:
+                      run_time: datetime | None = None, stream: str | None = None) -> None:
     """Apply the folders of one micro-batch to the store's snapshot.
 
-    The staged run records the micro-batch's epoch. When an epoch is
+    The staged run records the micro-batch's epoch and its streaming query,
+    ``stream``, since every query counts its epochs from 0. When an epoch is
     replayed after a stop, its staged run is finished if it was not, and
     skipped if it was, so its rows are never applied twice; a folder whose
     files arrive over several micro-batches is applied part by part. Raises
     when a run fails, so the stream stops and retries from its checkpoint.
     """
-    latest = store.latest_staged_run()
-    if latest is not None and latest.epoch == epoch_id:
-        resumed = ingestion.resume(store)
-        if resumed is not None and resumed.status != ledger.SUCCESS:
-            raise RuntimeError(f"could not finish staged run {resumed.run_id}: {resumed.message}")
-        return
     resumed = ingestion.resume(store)
-    if resumed is not None and resumed.status != ledger.SUCCESS:
-        raise RuntimeError(f"could not finish staged run {resumed.run_id}: {resumed.message}")
+    if resumed is not None:
+        resumed.or_raise()
+    if store.has_staged_epoch(stream, epoch_id):
+        return
     ids = sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
     if not ids:
         return
     checked = rec.with_validation(batch)
     staged = ingestion.stage_sequential(
-        store, checked, ids, store.next_run_id(), run_time or ingestion.utc_now(), epoch=epoch_id
+        store, checked, ids, store.next_run_id(), run_time or ingestion.utc_now(), epoch=epoch_id,
+        stream=stream,
     )
     ingestion.finish(store, staged)
 
@@ -61,9 +59,10 @@ def ingest_stream(records: DataFrame, store: IngestionStore, checkpoint: str,
                   run_time: datetime | None = None) -> DataFrame:
     """Apply every folder of the ``records`` stream until the available input is
     drained; returns the current snapshot."""
+    query_id: Future[str] = Future()  # known once the query has started
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(store, batch, epoch_id, run_time)
+        apply_micro_batch(store, batch, epoch_id, run_time, query_id.result())
 
     query = (
         records.writeStream.foreachBatch(each)
@@ -71,5 +70,6 @@ def ingest_stream(records: DataFrame, store: IngestionStore, checkpoint: str,
         .trigger(availableNow=True)
         .start()
     )
+    query_id.set_result(str(query.id))
     query.awaitTermination()
     return store.read_snapshot()

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sluice.functions.normalize import normalize_word
 from sluice.functions.tokens import WHITESPACE_CODEPOINTS, adjacent_pairs, token_count, tokens
@@ -149,3 +150,12 @@ def test_parse_version_matches_python_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(parse_version("t").alias("v")).collect()]
     assert got == [_python_version(t) for t in texts]
+
+
+def test_versions_by_pattern_text(spark):
+    texts = ["2024-03-02T21:16:47Z", "02/03/2024 21:16", "2024-03-02T21:16:47+01:00", "31/02/2024 00:00", None]
+    patterns = ["yyyy-MM-dd'T'HH:mm:ss'Z'", "dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ssXXX"]
+    parsed = parse_version_multi("text", patterns)
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(parsed.alias("v"))
+    got = [(r.v.matched, r.s) for r in rows.select("v", F.unix_seconds("v.version").alias("s")).collect()]
+    assert got == [(1, 1709414207), (2, 1709414160), (3, 1709410607), (None, None), (None, None)]

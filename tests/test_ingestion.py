@@ -382,3 +382,107 @@ def test_runs_equal_a_plain_python_simulation(spark, scratch, seed):
     each = IngestionStore(spark, f"{scratch}/each", initial_snapshot=f"{scratch}/s0")
     ingestion.replay_sequentially(landing, each, run_time=RUN_TIME)
     assert got(each) == sequential
+
+
+def landing_of(spark, rows):
+    folders = sorted({r[0] for r in rows})
+    files = [(f"landing/{b}/part-0.parquet", b, "part-0.parquet", 1, RUN_TIME) for b in folders]
+    return TableLandingArea(spark.createDataFrame(rows, RECORDS_SCHEMA), spark.createDataFrame(files, FILES_SCHEMA))
+
+
+def stop_when_staged(step):
+    if step == "staged":
+        raise ingestion.RunInterrupted(step)
+
+
+def test_named_folders_are_loaded_after_an_interrupted_run(spark, scratch):
+    landing = landing_of(spark, [record("b1", "A", 9, 1, "one"), record("b2", "B", 9, 2, "two"),
+                                 record("b3", "C", 9, 3, "three")])
+    store = IngestionStore(spark, f"{scratch}/store")
+    with pytest.raises(ingestion.RunInterrupted):
+        ingestion.run_ingestion(landing, store, run_time=RUN_TIME, batch_ids=["b1"], hook=stop_when_staged)
+    result = ingestion.run_ingestion(landing, store, run_time=RUN_TIME, batch_ids=["b2"])
+    assert (result.status, result.batch_ids) == ("SUCCESS", ["b2"])
+    assert snapshot_dict(store) == {"A": "one", "B": "two"}
+
+
+def test_used_and_lower_run_ids_are_rejected(spark, scratch):
+    landing = landing_of(spark, [record("b1", "A", 9, 1, "one"), record("b2", "A", 10, 2, "two")])
+    store = IngestionStore(spark, f"{scratch}/store")
+    ingestion.run_ingestion(landing, store, run_id=5, run_time=RUN_TIME, batch_ids=["b1"])
+    before = tables(store)
+    for run_id in (5, 4):
+        with pytest.raises(ValueError, match="run id"):
+            ingestion.run_ingestion(landing, store, run_id=run_id, run_time=RUN_TIME)
+    assert tables(store) == before
+    ingestion.run_ingestion(landing, store, run_id=9, run_time=RUN_TIME)
+    assert snapshot_dict(store) == {"A": "two"}
+    assert sorted(r.run_id for r in store.read_audit().collect()) == [5, 9]
+
+
+def test_retry_after_an_error_quarantines_each_row_once(spark, setup):
+    landing, new_store = setup
+    store = new_store()
+
+    def fail(step):
+        if step == "quarantined":
+            raise RuntimeError("injected failure")
+
+    failed = ingestion.run_ingestion(landing, store, run_time=RUN_TIME, hook=fail)
+    with pytest.raises(RuntimeError, match="injected failure"):
+        failed.or_raise()
+    ingestion.run_ingestion(landing, store, run_time=RUN_TIME).or_raise()
+    assert sorted(r.seq for r in store.read_quarantine().collect()) == [7, 8, 9]
+
+
+def test_a_failed_replay_raises(spark, tiny_dir, monkeypatch):
+    from sluice.plans import shipments
+
+    def broken(*args, **kwargs):
+        raise OSError("injected failure")
+
+    monkeypatch.setattr(IngestionStore, "write_snapshot", broken)
+    for job in (shipments.sequential_batch_replay, shipments.ingestion_history, shipments.retry_failed_batches):
+        with pytest.raises(RuntimeError, match="injected failure"):
+            job(spark, tiny_dir)
+
+
+def test_a_second_stream_on_one_store_is_applied(spark, scratch):
+    from sluice.streaming.snapshot import ingest_stream
+
+    store = IngestionStore(spark, f"{scratch}/store")
+    for name, row in (("first", record("b1", "A", 9, 1, "one")), ("second", record("b2", "B", 9, 2, "two"))):
+        spark.createDataFrame([row], RECORDS_SCHEMA).write.parquet(f"{scratch}/{name}")
+        stream = spark.readStream.schema(RECORDS_SCHEMA).parquet(f"{scratch}/{name}")
+        ingest_stream(stream, store, f"{scratch}/checkpoint-{name}")
+    assert snapshot_dict(store) == {"A": "one", "B": "two"}
+
+
+def test_landing_folders_without_a_column_or_without_data(spark, scratch):
+    from sluice.sources.files import write_marker
+    from sluice.sources.landing import ParquetLandingArea
+
+    base = f"{scratch}/landing"
+    rows = spark.createDataFrame([record("b1", "A", 9, 1, "one")], RECORDS_SCHEMA)
+    rows.drop("batch_id", "file_name", "notes").write.parquet(f"{base}/b1")
+    write_marker(spark, f"{base}/b2")
+    landing = ParquetLandingArea(spark, base)
+    log = spark.createDataFrame([], LOG_SCHEMA)
+    assert ingestion.select_batches(landing, log) == ["b1", "b2"]
+    assert landing.records(["b2"]).count() == 0
+    store = IngestionStore(spark, f"{scratch}/store")
+    ingestion.run_ingestion(landing, store, run_time=RUN_TIME).or_raise()
+    assert [(r.shipment_id, r.notes) for r in store.read_snapshot().collect()] == [("A", None)]
+
+
+def test_run_parameters_and_given_changes(spark, tiny_dir):
+    from sluice.plans import shipments
+
+    summary = shipments.change_summary(spark, tiny_dir, run_id=900, run_time=RUN_TIME).collect()
+    assert [(r.run_id, r.batch_processed_timestamp) for r in summary] == [(900, RUN_TIME)]
+    audit = shipments.audit_trail(spark, tiny_dir, run_id=901, run_time=RUN_TIME)
+    assert [tuple(r) for r in audit.select("run_id", "logged_at").distinct().collect()] == [(901, RUN_TIME)]
+    changes = spark.createDataFrame([snapshot_row("made-up key", 9, "new")], SNAPSHOT_SCHEMA)
+    after = shipments.snapshot_upsert(spark, tiny_dir, changes=changes)
+    before = spark.read.parquet(f"{tiny_dir}/shipment_snapshot.parquet")
+    assert after.count() == before.count() + 1
