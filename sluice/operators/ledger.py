@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.changes import INSERT, UPDATE
-from sluice.operators.records import KEY
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -53,11 +52,6 @@ def pending_batches(files: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def failed_only_batches(files: DataFrame, log: DataFrame) -> DataFrame:
-    """Landing folders whose every logged attempt failed (at least one)."""
-    return pending_batches(files, log).where("ever_failed").select("batch_id")
-
-
 def batch_status(log: DataFrame) -> DataFrame:
     """One row per logged folder: succeeded, attempts and failures (distinct
     entries), and the status of the latest entry, SUCCESS winning a tie."""
@@ -100,31 +94,6 @@ def log_entries(batch_ids: DataFrame, status: str, run_id: int, run_time: dateti
     )
 
 
-def audit_rows(changes: DataFrame, run_id: int, run_time: datetime) -> DataFrame:
-    """One audit row per INSERT or UPDATE key of a change set."""
-    return changes.where(F.col("operation_type").isin(INSERT, UPDATE)).select(
-        KEY,
-        "operation_type",
-        "batch_id",
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(run_time).cast("timestamp").alias("logged_at"),
-    )
-
-
-def summary_row(changes: DataFrame, batches_processed: int, run_id: int, run_time: datetime) -> DataFrame:
-    """The run's change summary, counted from its change set in one aggregate."""
-    return changes.agg(
-        F.count_if(F.col("operation_type") == INSERT).alias("records_added"),
-        F.count_if(F.col("operation_type") == UPDATE).alias("records_updated"),
-    ).select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "records_added",
-        "records_updated",
-        F.lit(batches_processed).cast("bigint").alias("batches_processed"),
-        F.lit(run_time).cast("timestamp").alias("batch_processed_timestamp"),
-    )
-
-
 def summary_per_batch(checked_records: DataFrame, changes: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Per folder of a run: valid and invalid rows, and the inserts and updates
     whose winning row came from it. Folders without rows give zeros.

@@ -108,11 +108,6 @@ def valid_records(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_records(records: DataFrame) -> DataFrame:
-    """Invalid records, all columns kept, plus ``reason``."""
-    return with_validation(records).where(F.col("reason").isNotNull()).drop("version")
-
-
 def top_row_per(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per ``keys``: the greatest by ``order`` (lexicographic,
     each part descending, nulls last).
