@@ -69,30 +69,10 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             sets = shingle_sets(word_hashes(part), words)
             lists = pa.ListArray.from_arrays(pa.array(sets.offsets, pa.int32()), pa.array(sets.hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, len(lists)), lists], names=["id", "shingles"]
+                [batch.column(0).slice(part.first, len(lists)), lists], names=["node", "items"]
             )
 
 
-def _verifier(sets: DataFrame, similarity: float):
-    """Keeps pairs whose full sets have at least this Jaccard similarity."""
-    percent = round(similarity * 100)
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("s"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("t"))
-        # a pair can only be similar enough if the smaller set is that share of the larger
-        fits = f"100 * least(size(s), size(t)) >= {percent} * greatest(size(s), size(t))"
-        return (
-            pairs.join(left, "a")
-            .join(right, "b")
-            .where(fits)
-            .withColumn("common", F.size(F.array_intersect("s", "t")))
-            .where(f"100 * common >= {percent} * (size(s) + size(t) - common)")
-        )
-
-    return verify
-
-
 def near_duplicate_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -127,11 +107,11 @@ def near_duplicate_documents(
     candidates = shared.select(F.col("node").alias("id")).distinct()
     sets = saved(
         texts.join(candidates, "id", "left_semi").mapInArrow(
-            lambda batches: _sets(batches, words), "id bigint, shingles array<bigint>"
-        ),
+            lambda batches: _sets(batches, words), "node bigint, items array<bigint>"
+        ).dropDuplicates(["node"]),
         "sets",
     )
-    components = linked_components(shared, _verifier(sets, similarity))
+    components = linked_components(shared, sets, similarity)
     found = (
         signatures.drop("bands")
         .join(groups.drop("bands"), same, "left")

@@ -42,23 +42,6 @@ def _lowest(seed: int) -> Column:
     return F.array_min(F.transform("shingles", lambda x: x.bitwiseXOR(mask)))
 
 
-def _verifier(sets: DataFrame, similarity: float):
-    """Keeps pairs of lines whose sets of shingles have at least this Jaccard similarity."""
-    percent = round(similarity * 100)
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("s"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("t"))
-        return (
-            pairs.join(left, "a")
-            .join(right, "b")
-            .withColumn("common", F.size(F.array_intersect("s", "t")))
-            .where(f"100 * common >= {percent} * (size(s) + size(t) - common)")
-        )
-
-    return verify
-
-
 def _lines(texts: DataFrame) -> DataFrame:
     """One row per line that takes part: document, position and text."""
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
@@ -90,8 +73,8 @@ def repeated_lines(
     shared = saved(shared_buckets(buckets), "line_buckets")
     candidates = shared.select("node").distinct()
     sets = _with_shingles(lines.select("node", "line").join(candidates, "node", "left_semi").dropDuplicates(["node"]))
-    sets = saved(sets.withColumn("shingles", F.array_distinct("shingles")), "line_sets")
-    components = linked_components(shared, _verifier(sets, similarity))
+    sets = saved(sets.select("node", F.array_distinct("shingles").alias("items")), "line_sets")
+    components = linked_components(shared, sets, similarity)
     grouped = saved(
         signatures.select("node", "id", "position")
         .join(components, "node", "left")

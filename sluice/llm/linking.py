@@ -1,93 +1,98 @@
-"""From candidate buckets to components of verified links, without all pairs."""
+"""From candidate buckets to components of similar sets, without all pairs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
 from sluice.llm.scratch import saved
 
-#: Members that every bucket compares all others with in one round.
+#: Members that every bucket first compares all others with.
 PIVOTS = 3
-#: Rounds with pivots at most, and the members of a bucket that needs no more of them.
-PIVOT_ROUNDS, FEW = 3, 8
+#: Members of a bucket, outside its largest component, that one task compares with the rest.
+BLOCK = 500
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows ``bucket``, ``node`` of buckets with more than one node, without repeats."""
-    several = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    return buckets.join(several.select("bucket"), "bucket", "left_semi").distinct()
+    """The rows ``bucket``, ``node`` of buckets with more than one node.
+
+    Of several buckets with the same nodes only one is kept, so close copies,
+    which meet in many buckets, are compared once. ``buckets`` has no repeats.
+    """
+    members = buckets.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("print_a"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("print_b"),
+    )
+    different = members.where("size > 1").groupBy("size", "print_a", "print_b").agg(F.min("bucket").alias("bucket"))
+    return buckets.join(different.select("bucket"), "bucket", "left_semi")
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+def _similar(percent: int) -> Column:
+    """Whether the Jaccard similarity of ``p.items`` and ``q.items`` is at least ``percent``."""
+    smaller, larger = "least(size(p.items), size(q.items))", "greatest(size(p.items), size(q.items))"
+    total = "(size(p.items) + size(q.items))"
+    # the common items are counted only if the sizes allow the similarity
+    return F.expr(
+        f"100L * {smaller} >= {percent} * {larger}"
+        f" and {100 + percent}L * size(array_intersect(p.items, q.items)) >= {percent} * {total}"
+    )
 
 
-def _labelled(members: DataFrame, components: DataFrame | None) -> DataFrame:
-    if components is None:
-        return members.withColumn("label", F.col("node"))
-    return members.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("label")
+def _pivots(buckets: DataFrame) -> DataFrame:
+    picks = (F.min(F.struct(F.xxhash64("node", "bucket", F.lit(k)).alias("rank"), "node")) for k in range(PIVOTS))
+    return buckets.groupBy("bucket").agg(F.array(*picks).alias("picks")).select(
+        "bucket", F.array_distinct("picks.node").alias("pivots")
     )
 
 
-def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of the verified links between nodes that share a bucket.
+def _across_components(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components that a link between two members of a bucket joins.
 
-    ``members`` has bigint columns ``bucket`` and ``node``, is saved and has no
-    repeats; ``verify`` takes
-    pairs ``a``, ``b`` and returns those that are links. Returns ``node`` and
-    ``component`` for the nodes that have a link.
+    Of two members in different components, one at least is outside the largest
+    component of the bucket. Only those are compared with all others, in blocks.
+    """
+    labels = rest.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = labels.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("size"))
+    mixed = mixed.where("size > main.n").select(
+        "bucket", F.col("main.label").alias("main"), F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("parts")
+    )
+    rest = saved(rest.join(mixed, "bucket"), "mixed_buckets")
+    outside = rest.where("label <> main").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    everyone = rest.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    p, q = outside.join(sets, "node").alias("p"), everyone.join(sets, "node").alias("q")
+    once = F.expr("p.label <> q.label and (q.label = q.main or p.node < q.node)")
+    same = F.expr("p.bucket = q.bucket and p.part = q.part")
+    return p.join(q, same & once & _similar(percent)).select(F.col("p.label").alias("a"), F.col("q.label").alias("b"))
+
+
+def linked_components(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Components of similar sets, among those that share a bucket.
 
-    In the first rounds a bucket compares its members with a few pivots, which
-    joins large groups of copies at a cost linear in their size. What is left
-    are pairs in different components; the last round compares each of these,
-    so no link between two components is missed.
+    ``buckets`` has bigint columns ``bucket`` and ``node``, ``sets`` has ``node``
+    and ``items``, an array of distinct bigints; both are saved and have no
+    repeats. Two sets are linked if their Jaccard similarity is at least
+    ``similarity`` (in whole percent). Returns ``node`` and ``component`` for the
+    nodes that have a link.
+
+    Every bucket first compares its members with a few pivots, which joins large
+    groups of copies at a cost linear in their size. Then the members that are
+    still in different components are compared, so no link between two
+    components is missed. Sets are compared inside the joins, which put out
+    links only.
     """
-    links = tested = components = None
-    last = False
-    turn = 0
-    while not last:
-        labelled = saved(_labelled(members, components), "labelled")
-        pivots = (
-            F.min(F.struct(F.xxhash64("node", "bucket", F.lit(PIVOTS * turn + k)).alias("rank"), "node", "label"))
-            for k in range(PIVOTS)
-        )
-        mixed = saved(
-            labelled.groupBy("bucket")
-            .agg(
-                F.count("*").alias("size"),
-                F.min("label").alias("low"),
-                F.max("label").alias("high"),
-                F.array(*pivots).alias("pivots"),
-            )
-            .where("low <> high")
-            .select("bucket", "size", F.explode(F.array_distinct("pivots")).alias("pivot"))
-            .select("bucket", "size", F.col("pivot.node").alias("x"), F.col("pivot.label").alias("x_label")),
-            "pivots",
-        )
-        largest = mixed.agg(F.max("size")).first()[0]
-        if largest is None:
-            break
-        last = turn == PIVOT_ROUNDS or largest <= FEW
-        turn += 1
-        if last:
-            others = labelled.select("bucket", F.col("node").alias("x"), F.col("label").alias("x_label"))
-            mixed = others.join(mixed.select("bucket"), "bucket", "left_semi")
-        found = labelled.join(mixed.drop("size"), "bucket").where("label <> x_label").select("x", F.col("node").alias("y"))
-        pairs = _ordered(found)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "pairs")
-        if pairs.isEmpty():
-            continue
-        new = saved(verify(pairs).select("a", "b"), "verified")
-        links = new if links is None else links.union(new)
-        tested = pairs if tested is None else tested.union(pairs)
-        components = saved(connected_components(links), "components")
-    if components is None:
-        return members.select("node", F.col("node").alias("component")).limit(0)
-    return components
+    percent = round(similarity * 100)
+    pivots = saved(_pivots(buckets), "pivots")
+    p = pivots.select("bucket", F.explode("pivots").alias("node")).join(sets, "node").alias("p")
+    q = buckets.join(sets, "node").alias("q")
+    near = p.join(q, F.expr("p.bucket = q.bucket and p.node <> q.node") & _similar(percent))
+    components = saved(connected_components(near.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"))), "components")
+    rest = (
+        buckets.join(pivots, "bucket")
+        .where("not array_contains(pivots, node)")
+        .join(components, "node", "left")
+        .select("bucket", "node", F.coalesce("component", "node").alias("label"))
+    )
+    further = _across_components(saved(rest, "labelled"), sets, percent)
+    return saved(connected_components(components.toDF("a", "b").union(further)), "components")
