@@ -104,7 +104,8 @@ def near_duplicate_documents(
         F.xxhash64("band", "key").alias("bucket"), F.col("first").alias("node")
     )
     shared = saved(shared_buckets(buckets), "buckets")
-    candidates = shared.select(F.col("node").alias("id")).distinct()
+    # saved, so that the planner knows their size before it moves any text
+    candidates = saved(shared.select(F.col("node").alias("id")).distinct(), "similar_documents")
     sets = saved(
         texts.join(candidates, "id", "left_semi").mapInArrow(
             lambda batches: _sets(batches, words), "node bigint, items array<bigint>"

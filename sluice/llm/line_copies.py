@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +11,17 @@ from sluice.sources.tables import table_path
 
 #: Shorter lines (headings, bullets, brackets) repeat in any text and are left alone.
 MIN_CHARS = 40
-#: Characters in a shingle. One begins at every word.
-SHINGLE = 16
-#: Words that are sure to hold a shingle's characters, unless they are very short.
-REACH = 3
-#: Minima in a signature. Any two that agree make a pair of lines a candidate:
-#: at a similarity of 0.8 that happens with a probability of 0.993.
-MINIMA = 5
-#: Scripts that are written without spaces; there, a shingle begins at every character.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+#: The 16 characters from the beginning of every word make a shingle. Scripts that are
+#: written without spaces have one from every character.
+SHINGLES = r"(?<![^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])(?=(\S.{0,15}))"
+#: Bands of two minima. At a similarity of 0.8, one of them agrees with a probability of 0.994.
+BANDS = 5
 
 
 def _with_shingles(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``shingles``, the hashes of its character shingles; letters count as lower case."""
-    spaced = F.when(F.col("line").rlike(UNSPACED), F.regexp_replace("line", "(.)", "$1 ")).otherwise(F.col("line"))
-
-    def shingle(word: Column, at: Column) -> Column:
-        following = [F.get("words", at + k) for k in range(1, REACH)]
-        return F.xxhash64(F.substring(F.concat_ws(" ", word, *following), 1, SHINGLE))
-
-    words = lines.withColumn("words", F.split(F.lower(spaced), " "))
-    return words.withColumn("shingles", F.transform("words", shingle)).drop("line", "words")
+    found = F.regexp_extract_all(F.lower("line"), F.lit(SHINGLES), F.lit(1))
+    return lines.withColumn("shingles", F.transform(found, lambda x: F.xxhash64(x))).drop("line")
 
 
 def _lowest(seed: int) -> Column:
@@ -45,7 +33,7 @@ def _lowest(seed: int) -> Column:
 def _lines(texts: DataFrame) -> DataFrame:
     """One row per line that takes part: document, position and text."""
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("node", F.xxhash64("line"))
+    return lines.where((F.length("line") >= MIN_CHARS) & F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
 
 
 def repeated_lines(
@@ -58,20 +46,20 @@ def repeated_lines(
     belongs to a group of several: ``<id>``, ``position`` (from 0), ``group``
     and ``kept``, true for the first line of the group by id and position.
 
-    Lines under MIN_CHARS characters and null texts take no part; rows without
+    Lines under MIN_CHARS characters, blank lines and null texts take no part; rows without
     an id neither. Rows that repeat an id count as one document. Other columns
     are ignored.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = _lines(texts.where("id is not null"))
-    signed = _with_shingles(lines).select("node", "id", "position", *(_lowest(k + 1).alias(f"m{k}") for k in range(MINIMA)))
-    minima = [f"m{k}" for k in range(MINIMA)]
-    signatures = saved(signed, "line_signatures")
-    keys = [F.xxhash64(F.lit(k), *pair) for k, pair in enumerate(combinations(minima, 2))]
-    distinct = signatures.groupBy("node").agg(*(F.min(m).alias(m) for m in minima))
-    buckets = distinct.select("node", F.explode(F.array(*keys)).alias("bucket"))
+    keys = [F.xxhash64(F.lit(k), _lowest(2 * k + 1), _lowest(2 * k + 2)).alias(f"key{k}") for k in range(BANDS)]
+    signatures = saved(_with_shingles(lines).select("node", "id", "position", *keys), "line_signatures")
+    names = [f"key{k}" for k in range(BANDS)]
+    distinct = signatures.groupBy("node").agg(*(F.min(name).alias(name) for name in names))
+    buckets = distinct.select("node", F.explode(F.array(*names)).alias("bucket"))
     shared = saved(shared_buckets(buckets), "line_buckets")
-    candidates = shared.select("node").distinct()
+    # saved, so that the planner knows their size before it moves any text
+    candidates = saved(shared.select("node").distinct(), "similar_lines")
     sets = _with_shingles(lines.select("node", "line").join(candidates, "node", "left_semi").dropDuplicates(["node"]))
     sets = saved(sets.select("node", F.array_distinct("shingles").alias("items")), "line_sets")
     components = linked_components(shared, sets, similarity)
