@@ -11,27 +11,48 @@ from sluice.sources.tables import table_path
 
 #: Shorter lines (headings, bullets, brackets) repeat in any text and are left alone.
 MIN_CHARS = 40
-#: The 16 characters from the beginning of every word make a shingle. Scripts that are
-#: written without spaces have one from every character.
-SHINGLES = r"(?<![^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])(?=(\S.{0,15}))"
+#: Characters in a shingle. One begins at every character of a line.
+SHINGLE = 16
+#: Characters of a line that are cut into shingles together, so that the work grows with its length only.
+PIECE = 64
 #: Bands of two minima. At a similarity of 0.8, one of them agrees with a probability of 0.994.
 BANDS = 5
 
 
-def _with_shingles(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``shingles``, the hashes of its character shingles; letters count as lower case."""
-    found = F.regexp_extract_all(F.lower("line"), F.lit(SHINGLES), F.lit(1))
-    return lines.withColumn("shingles", F.transform(found, lambda x: F.xxhash64(x))).drop("line")
+def _pieces() -> Column:
+    """Overlapping pieces of ``line``; letters count as lower case.
+
+    Line breaks around the line let its first and last characters be in as many
+    shingles as the others, and give short lines shingles of their own.
+    """
+    ends = F.lit("\n" * (SHINGLE - 1))
+    piece = rf"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"
+    return F.regexp_extract_all(F.concat(ends, F.lower("line"), ends), F.lit(piece), F.lit(1))
+
+
+def _begins(piece: Column) -> Column:
+    """Where the shingles of a piece begin, from 1."""
+    return F.sequence(F.lit(1), F.length(piece) - (SHINGLE - 1))
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """The bucket of every different line in each band, ``key0`` and so on."""
+    pieces = lines.select("node", F.explode(_pieces()).alias("piece"))
+    begins = pieces.select("node", "piece", F.explode(_begins(F.col("piece"))).alias("begin"))
+    shingles = begins.select("node", F.xxhash64(F.substring("piece", F.col("begin"), F.lit(SHINGLE))).alias("shingle"))
+    minima = (F.min(F.col("shingle").bitwiseXOR(F.lit((k + 1) * 0x1E3779B97F4A7C15 % 2**63))).alias(f"min{k}") for k in range(2 * BANDS))
+    keys = (F.xxhash64(F.lit(k), f"min{2 * k}", f"min{2 * k + 1}").alias(f"key{k}") for k in range(BANDS))
+    return shingles.groupBy("node").agg(*minima).select("node", *keys)
 
 
-def _lowest(seed: int) -> Column:
-    """The minimum of the shingles under one permutation of the 64-bit integers."""
-    mask = F.lit(seed * 0x1E3779B97F4A7C15 % 2**63)
-    return F.array_min(F.transform("shingles", lambda x: x.bitwiseXOR(mask)))
+def _shingle_set() -> Column:
+    """Hashes of the different shingles of ``line``."""
+    shingles = lambda piece: F.transform(_begins(piece), lambda begin: F.hash(F.substring(piece, begin, F.lit(SHINGLE))))
+    return F.array_distinct(F.flatten(F.transform(_pieces(), shingles)))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """One row per line that takes part: document, position and text."""
+    """One row per line that is not blank: document, position and text."""
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     return lines.where((F.length("line") >= MIN_CHARS) & F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
 
@@ -46,25 +67,21 @@ def repeated_lines(
     belongs to a group of several: ``<id>``, ``position`` (from 0), ``group``
     and ``kept``, true for the first line of the group by id and position.
 
-    Lines under MIN_CHARS characters, blank lines and null texts take no part; rows without
-    an id neither. Rows that repeat an id count as one document. Other columns
-    are ignored.
+    Lines under MIN_CHARS characters, blank lines and null texts take no part; rows without an id neither. Rows
+    that repeat an id count as one document. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = _lines(texts.where("id is not null"))
-    keys = [F.xxhash64(F.lit(k), _lowest(2 * k + 1), _lowest(2 * k + 2)).alias(f"key{k}") for k in range(BANDS)]
-    signatures = saved(_with_shingles(lines).select("node", "id", "position", *keys), "line_signatures")
-    names = [f"key{k}" for k in range(BANDS)]
-    distinct = signatures.groupBy("node").agg(*(F.min(name).alias(name) for name in names))
-    buckets = distinct.select("node", F.explode(F.array(*names)).alias("bucket"))
+    signatures = saved(_signatures(lines), "line_signatures")
+    buckets = signatures.select("node", F.explode(F.array(*(f"key{k}" for k in range(BANDS)))).alias("bucket"))
     shared = saved(shared_buckets(buckets), "line_buckets")
     # saved, so that the planner knows their size before it moves any text
     candidates = saved(shared.select("node").distinct(), "similar_lines")
-    sets = _with_shingles(lines.select("node", "line").join(candidates, "node", "left_semi").dropDuplicates(["node"]))
-    sets = saved(sets.select("node", F.array_distinct("shingles").alias("items")), "line_sets")
+    similar = lines.select("node", "line").join(candidates, "node", "left_semi").dropDuplicates(["node"])
+    sets = saved(similar.select("node", _shingle_set().alias("items")), "line_sets")
     components = linked_components(shared, sets, similarity)
     grouped = saved(
-        signatures.select("node", "id", "position")
+        lines.select("node", "id", "position")
         .join(components, "node", "left")
         .select(F.coalesce("component", "node").alias("group"), "id", "position"),
         "line_groups",

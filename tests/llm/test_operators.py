@@ -153,6 +153,16 @@ def test_licences_need_their_sentences_in_order(spark):
     assert {row.doc_id: row.licences for row in found.collect()} == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: [], 4: [], 5: []}
 
 
+def test_lines_that_only_begin_alike_are_no_copies(spark):
+    addresses = [
+        "https://www.example.com/catalogue/oak-table-120",
+        "https://www.example.org/news/2024/storm-in-the-north",
+        "https://www.example.net/" + "ab12" * 30,
+    ]
+    docs = spark.createDataFrame(list(enumerate(addresses)), "doc_id bigint, text string")
+    assert repeated_lines(docs).count() == 0
+
+
 def test_repeated_lines_keep_the_first(spark):
     line = " ".join(f"word{k * k} and" for k in range(40)) + " spare"
     near = line.replace("spare", "share")
