@@ -9,8 +9,6 @@ from sluice.llm.linking import linked_components, shared_buckets
 from sluice.llm.scratch import saved
 from sluice.sources.tables import table_path
 
-#: Shorter lines (headings, bullets, brackets) repeat in any text and are left alone.
-MIN_CHARS = 40
 #: Characters in a shingle. One begins at every character of a line.
 SHINGLE = 16
 #: Characters of a line that are cut into shingles together, so that the work grows with its length only.
@@ -54,7 +52,7 @@ def _shingle_set() -> Column:
 def _lines(texts: DataFrame) -> DataFrame:
     """One row per line that is not blank: document, position and text."""
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where((F.length("line") >= MIN_CHARS) & F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
 
 
 def repeated_lines(
@@ -67,7 +65,7 @@ def repeated_lines(
     belongs to a group of several: ``<id>``, ``position`` (from 0), ``group``
     and ``kept``, true for the first line of the group by id and position.
 
-    Lines under MIN_CHARS characters, blank lines and null texts take no part; rows without an id neither. Rows
+    Blank lines and null texts take no part; rows without an id neither. Rows
     that repeat an id count as one document. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))

@@ -169,9 +169,10 @@ def test_repeated_lines_keep_the_first(spark):
     rows = [(1, f"{line}\nonly here"), (2, f"short\n{near}\nthe rest"), (3, line), (4, None), (5, ""), (6, "short\nshort")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = {(row.doc_id, row.position): row.kept for row in repeated_lines(docs).collect()}
-    assert found == {(1, 0): True, (2, 1): False, (3, 0): False}
+    long_ones = {(1, 0): True, (2, 1): False, (3, 0): False}
+    assert found == long_ones | {(2, 0): True, (6, 0): False, (6, 1): False}
     left = {row.doc_id: row.text for row in without_repeated_lines(docs).collect()}
-    assert left == {1: f"{line}\nonly here", 2: "short\nthe rest", 4: None, 5: "", 6: "short\nshort"}
+    assert left == {1: f"{line}\nonly here", 2: "short\nthe rest", 4: None, 5: ""}
 
 
 def test_mixture_stays_within_a_block_of_its_weights(spark):
