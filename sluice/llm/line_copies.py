@@ -38,7 +38,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
     pieces = lines.select("node", F.explode(_pieces()).alias("piece"))
     begins = pieces.select("node", "piece", F.explode(_begins(F.col("piece"))).alias("begin"))
     shingles = begins.select("node", F.xxhash64(F.substring("piece", F.col("begin"), F.lit(SHINGLE))).alias("shingle"))
-    minima = (F.min(F.col("shingle").bitwiseXOR(F.lit((k + 1) * 0x1E3779B97F4A7C15 % 2**63))).alias(f"min{k}") for k in range(2 * BANDS))
+    minima = (F.min(F.xxhash64("shingle", F.lit(k))).alias(f"min{k}") for k in range(2 * BANDS))
     keys = (F.xxhash64(F.lit(k), f"min{2 * k}", f"min{2 * k + 1}").alias(f"key{k}") for k in range(BANDS))
     return shingles.groupBy("node").agg(*minima).select("node", *keys)
 

@@ -175,6 +175,14 @@ def test_repeated_lines_keep_the_first(spark):
     assert left == {1: f"{line}\nonly here", 2: "short\nthe rest", 4: None, 5: ""}
 
 
+def test_most_lines_at_the_lowest_similarity_are_found(spark):
+    random = np.random.default_rng(8)
+    lines = ["".join(random.choice(list("abcdefghij "), 130)) for _ in range(500)]
+    rows = [(i, f"{line}\n{line[:65]}#{line[66:]}") for i, line in enumerate(lines)]  # 129 of 161 shingles are common
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert repeated_lines(docs).where("kept").count() >= 0.985 * len(lines)
+
+
 def test_mixture_stays_within_a_block_of_its_weights(spark):
     rows = [(i, "x" * 100_000, "a" if i % 4 else "b") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
