@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -25,8 +24,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Three dotted parts in URL-safe base64; the first begins as encoded JSON does.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
+#: What stands between two lines of base64: a line break, real or escaped, with quote marks,
+#: string joins and indentation around it.
+_BREAK = (
+    r"""(?>(?:["'][\x20\t]*[,+]?)?[\x20\t]*(?:\\+[rn]|\\?\r?\n)"""
+    r"""(?:\\+[rn]|["'\s,]|[+\\](?=\s))*)"""
+)
+_BREAKS = re.compile(_BREAK)
 #: Base64 that may run over several lines, and begins as an ASN.1 sequence or an OpenSSH key does.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3Bl)[A-Za-z0-9+/]{28,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64 = re.compile(
+    r"(?=M[A-P]|b3Bl)(?:(?<![A-Za-z0-9+/])|(?<=\\[rnt]))[A-Za-z0-9+/]{30,}(?:" + _BREAK + r"[A-Za-z0-9+/]+)*={0,2}"
+)
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 _OPENSSH = b"openssh-key-v1\0"
@@ -62,22 +70,27 @@ def is_asn1_private_key(data: bytes) -> bool:
     return parts[1][0] in (_INTEGER, _SEQUENCE, _OCTETS)
 
 
-def is_openssh_private_key(data: bytes) -> bool:
-    """The format's name, then length-prefixed strings and a key count, which fill the data exactly."""
+def _openssh_size(data: bytes) -> int | None:
+    """Where an OpenSSH key ends by its own lengths: the format's name, length-prefixed strings and a key count."""
     if not data.startswith(_OPENSSH):
-        return False
+        return None
     at = len(_OPENSSH)
     for field in range(6):  # cipher, key derivation, its options, the count, the public and the private part
         if at + 4 > len(data):
-            return False
+            return None
         size = int.from_bytes(data[at : at + 4])
         at += 4
         if field == 3:
             if size != 1:
-                return False
+                return None
         else:
             at += size
-    return at == len(data)
+    return at
+
+
+def is_openssh_private_key(data: bytes) -> bool:
+    """An OpenSSH key whose lengths fill the data exactly."""
+    return _openssh_size(data) == len(data)
 
 
 def _json_part(part: str) -> dict | None:
@@ -98,12 +111,31 @@ def _is_key(data: bytes) -> bool:
     return is_asn1_private_key(data) or is_openssh_private_key(data)
 
 
-def _is_base64_key(text: str) -> bool:
-    text = re.sub(r"[\r\n]", "", text).rstrip("=")
-    try:
-        return _is_key(base64.b64decode(text + "=" * (-len(text) % 4), validate=True))
-    except binascii.Error:
-        return False
+def _stated_size(data: bytes) -> int | None:
+    """The size that a key states in its first bytes, whether or not all of it is there."""
+    if data[0] != _SEQUENCE:
+        return _openssh_size(data)
+    n = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + n + (int.from_bytes(data[2 : 2 + n]) if n else data[1])
+
+
+def _base64_key_end(text: str) -> int | None:
+    """Where the private key ends that begins a run of base64 lines, or None if there is none.
+
+    A key ends with a line; the lines after it may be other text.
+    """
+    breaks = [m.span() for m in _BREAKS.finditer(text)]
+    lines = list(zip([0, *(end for _, end in breaks)], [*(start for start, _ in breaks), len(text)]))
+    joined = "".join(text[start:end] for start, end in lines).rstrip("=")
+    size = _stated_size(base64.b64decode(joined[: len(joined) // 4 * 4]))
+    letters = -(-(size or 0) * 4 // 3)
+    if not 0 < letters <= len(joined) or not _is_key(base64.b64decode(joined[:letters] + "=" * (-letters % 4))):
+        return None
+    before = 0
+    for start, end in lines:
+        before += len(text[start:end].rstrip("="))
+        if before >= letters:
+            return end if before == letters else None
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -113,7 +145,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     of 12 or more characters assigned to a telling name, an access key id, and
     16 or more hexadecimal digits. ``token`` is a signed web token whose header
     names an algorithm; ``key`` is a private key, in base64 or hexadecimal,
-    whose nested lengths are right.
+    whose nested lengths are right. The lines of a key may be indented, quoted
+    or written with escaped line breaks.
     """
     found = []
     if ":" in text or "=" in text:
@@ -128,7 +161,10 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             found.append((*m.span(), "key"))
     if "eyJ" in text:
         found += [(*m.span(), "token") for m in _TOKEN.finditer(text) if _is_signed_token(m[0])]
-    found += [(*m.span(), "key") for m in _BASE64.finditer(text) if _is_base64_key(m[0])]
+    for m in _BASE64.finditer(text):
+        end = _base64_key_end(m[0])
+        if end is not None:
+            found.append((m.start(), m.start() + end, "key"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 

@@ -134,6 +134,27 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert {row.doc_id: len(row.spans) for row in scan_secrets(rows).collect()} == {1: 0, 2: 0, None: 1, 3: 1}
 
 
+def test_private_keys_in_other_files():
+    # the key is made up for this test
+    body = bytes([2, 1, 0]) + bytes([2, 0x81, 200]) + bytes(range(200))
+    key = base64.b64encode(bytes([0x30, 0x81, len(body)]) + body).decode()
+    lines = [key[i : i + 64] for i in range(0, len(key), 64)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    forms = {
+        "plain": "\n".join([begin, *lines, end]),
+        "json": json.dumps({"k": "\n".join([begin, *lines, end, ""])}),
+        "json in json": json.dumps(json.dumps({"k": "\r\n".join([begin, *lines, end])})),
+        "yaml": "k: |\n    " + "\n    ".join([begin, *lines, end]),
+        "quoted": " +\n  ".join(f'"{line}\\n"' for line in [begin, *lines, end]),
+        "list": ",\n".join(f"'{line}'" for line in lines),
+        "before other text": "\n".join([*(line.rstrip("=") for line in lines), "  Other text"]),
+    }
+    for name, text in forms.items():
+        found = [text[start:stop] for start, stop, kind in find_secrets(text) if kind == "key"]
+        assert len(found) == 1 and found[0].startswith(lines[0]), name
+        assert found[0].rstrip("=").endswith(lines[-1].rstrip("=")), name
+
+
 def test_licences_need_their_sentences_in_order(spark):
     wrapped = (
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided"
