@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from sluice.llm.document_copies import near_duplicate_documents
 from sluice.llm.language_model import score_documents
-from sluice.llm.licenses import scan_licences
+from sluice.llm.licenses import SENTENCES, scan_licences
 from sluice.llm.line_copies import repeated_lines, without_repeated_lines
 from sluice.llm.mixing import mix_sources
 from sluice.llm.nearest_vectors import nearest_vectors
@@ -184,6 +184,37 @@ def test_lines_that_only_begin_alike_are_no_copies(spark):
     assert repeated_lines(docs).count() == 0
 
 
+def test_common_licence_wordings(spark):
+    lgpl = (
+        "/* This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser"
+        " General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or"
+        " (at your option) any later version. */"
+    )
+    agpl = (
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either"
+        " version 3 of the License, or (at your option) any later version."
+    )
+    notice = "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+    grant = next(sentence for sentence, identifier in SENTENCES.items() if identifier == "mit-grant")
+    wanted = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR Apache-2.0)\nimport os": [
+            "GPL-2.0-or-later",
+            "Apache-2.0",
+        ],
+        lgpl: ["LGPL-2.1-or-later"],
+        agpl: ["AGPL-3.0-or-later"],
+        (grant + " " + notice).replace(" ", "\n"): ["MIT"],
+        "Distributed under the terms of the Apache License, Version 2.0.": ["Apache-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "The driver was not licensed under the MIT License.": [],
+        "Permission to enter the license office was licensed.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id bigint, text string")
+    assert [row.licences for row in scan_licences(rows).orderBy("doc_id").collect()] == list(wanted.values())
+
+
 def test_repeated_lines_keep_the_first(spark):
     line = " ".join(f"word{k * k} and" for k in range(40)) + " spare"
     near = line.replace("spare", "share")
