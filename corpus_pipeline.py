@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.llm.document_copies import near_duplicate_documents
 from sluice.llm.line_copies import without_repeated_lines
 from sluice.llm.mixing import in_mixed_order
-from sluice.llm.packing import pack_with_default_vocabulary
+from sluice.llm.packing import in_written_order, pack_with_default_vocabulary
 from sluice.llm.scratch import saved
 from sluice.llm.toxicity import toxicity
 from sluice.sources.tables import table_path
@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents in full training sequences."""
-    return pack_with_default_vocabulary(docs)
+    """Pieces of documents in full training sequences, which follow the order of the mixture."""
+    return pack_with_default_vocabulary(in_written_order(docs))
 
 
 #: Name and function of each stage; all but the last keep the columns of their input.

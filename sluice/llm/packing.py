@@ -135,6 +135,14 @@ def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> Pieces:
     return Pieces(*(np.concatenate(column).astype(np.int64) for column in zip(*found)))
 
 
+def in_document_order(pieces: Pieces) -> Pieces:
+    """Sort the pieces by document and start, and number the sequences by the place of their first piece."""
+    order = np.lexsort((pieces.start, pieces.document))
+    pieces = Pieces(*(column[order] for column in pieces))
+    _, first, sequence = np.unique(pieces.sequence, return_index=True, return_inverse=True)
+    return pieces._replace(sequence=np.argsort(np.argsort(first))[sequence])
+
+
 _PIECES = "id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -149,9 +157,7 @@ def _pack(batches: Iterator[pa.RecordBatch], ranks_file: str, window: int) -> It
             ids = np.insert(tokens.ids, tokens.offsets[1:], END)
             begins = tokens.offsets + np.arange(n + 1)
             lengths = np.diff(begins)
-            pieces = pack_lengths(lengths, window)
-            order = np.lexsort((pieces.start, pieces.document))
-            pieces = Pieces(*(column[order] for column in pieces))  # now in the order of the ids
+            pieces = in_document_order(pack_lengths(lengths, window))  # which is also the order of the ids
             edges = np.append(begins[pieces.document] + pieces.start, len(ids)) * 4
             yield pa.RecordBatch.from_arrays(
                 [
@@ -162,7 +168,7 @@ def _pack(batches: Iterator[pa.RecordBatch], ranks_file: str, window: int) -> It
                     pa.array(pieces.sequence + sequences),
                     pa.array(pieces.offset),
                     pa.Array.from_buffers(
-                        pa.binary(), len(order), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)]
+                        pa.binary(), len(pieces.start), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)]
                     ),
                 ],
                 names=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
@@ -183,13 +189,19 @@ def pack_documents(
     ignored.
 
     Each task packs the rows that it reads, so nothing is shuffled and
-    documents stay near their neighbours.
+    documents stay near their neighbours. Sequences are numbered by the place of
+    their first document; that of a sorted table is its place in the order.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     packed = texts.mapInArrow(lambda batches: _pack(batches, ranks_file, window), _PIECES)
     return packed.withColumnRenamed("id", id_column)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Sort the rows of Parquet files as they were written; scans put files together by size."""
+    return docs.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 def pack_with_default_vocabulary(docs: DataFrame) -> DataFrame:
     """Pack with the vocabulary in the folder that TOKENIZER_DIR names; ids are returned as their checksum."""
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

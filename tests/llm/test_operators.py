@@ -20,7 +20,7 @@ from sluice.llm.licenses import SENTENCES, scan_licences
 from sluice.llm.line_copies import repeated_lines, without_repeated_lines
 from sluice.llm.mixing import mix_sources
 from sluice.llm.nearest_vectors import nearest_vectors
-from sluice.llm.packing import pack_documents
+from sluice.llm.packing import in_written_order, pack_documents
 from sluice.llm.secrets import find_secrets, scan_secrets
 from sluice.llm.toxicity import fit, score_toxicity
 from sluice.llm.vector_copies import near_duplicate_vectors
@@ -117,6 +117,20 @@ def test_packing_is_an_exact_round_trip(docs):
     assert all(size <= 1024 and size & (size - 1) == 0 for size in sequences.values())
 
 
+def test_sequences_follow_the_written_order(spark, scratch):
+    random = np.random.default_rng(6)
+    rows = [(i, "".join(random.choice(list("abcdefghij "), 50 + 40 * i))) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    table.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/docs")
+    docs = in_written_order(spark.read.parquet(f"{scratch}/docs"))  # a scan would begin with the largest file, the last
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    firsts: dict[int, int] = {}
+    for row in pack_documents(docs, ranks).collect():
+        firsts[row.sequence_id] = min(row.doc_id, firsts.get(row.sequence_id, row.doc_id))
+    places = [firsts[sequence] for sequence in sorted(firsts)]
+    assert places == sorted(places)
+
+
 def test_secrets_are_confirmed_by_structure(spark):
     # all credentials are made up for this test
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
