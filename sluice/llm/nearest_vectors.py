@@ -108,7 +108,7 @@ def nearest_vectors(
     count once. Other columns are ignored.
 
     Every curve orders the vectors by nearness in a few projected coordinates
-    and is cut into equal ranges. A query searches the ranges around its own on
+    and is cut into equal ranges; copies of one vector share a range, however many they are. A query searches the ranges around its own on
     all curves; the finds are merged and ranked.
     """
     usable = saved(usable_vectors(vectors, id_column, vector_column).dropDuplicates(["id"]), "vectors")
@@ -119,32 +119,32 @@ def nearest_vectors(
         lambda batches: _with_keys(batches, scale), "id bigint, vector array<double>, keys array<bigint>"
     )
     keyed = saved(keyed, "curve_keys")
-    total = keyed.count()
     shares = [i / RANGES for i in range(1, RANGES)]
     bounds = keyed.select(*(F.percentile_approx(F.col("keys")[c], shares, 10_000) for c in range(CURVES))).first()
-    cuts = F.array(*(F.array(*(F.lit(int(x)) for x in (b or []))).cast("array<bigint>") for b in bounds))
+    # a key that fills several ranges gives one cut, so that neighbours in number are neighbours on the curve
+    cuts = F.array(*(F.array(*(F.lit(int(x)) for x in sorted(set(b or [])))).cast("array<bigint>") for b in bounds))
     place = F.posexplode(F.zip_with("keys", cuts, lambda key, cut: F.size(F.filter(cut, lambda x: x < key))))
     placed = keyed.select("id", "vector", place.alias("curve", "range"))
-    parts = max(1, -(-total // (RANGES * MEMBERS)))
     wanted = queries.select(F.col(id_column).cast("bigint").alias("id")).distinct()
     asked = saved(keyed.join(wanted, "id", "left_semi"), "queries")
-    query_parts = max(1, -(-asked.count() * (2 * REACH + 1) // (RANGES * QUERIES)))
-    members = placed.select(
-        "*",
-        F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"),
-        F.explode(F.expr(f"sequence(0L, {query_parts - 1}L)")).alias("query_part"),
+    around = F.sequence(F.greatest(F.col("range") - REACH, F.lit(0)), F.least(F.col("range") + REACH, F.lit(RANGES - 1)))
+    asking = asked.select("id", "vector", place.alias("curve", "range")).select(
+        "id", "vector", "curve", F.explode(around).alias("range")
+    )
+    parts = placed.groupBy("curve", "range").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
+    query_parts = asking.groupBy("curve", "range").agg(F.ceil(F.count("*") / QUERIES).alias("query_parts"))
+    split = F.broadcast(saved(parts.join(query_parts, ["curve", "range"]), "range_parts"))
+    members = placed.join(split, ["curve", "range"]).select(
+        *placed.columns,
+        F.pmod(F.xxhash64("id"), "parts").alias("part"),
+        F.explode(F.expr("sequence(0L, query_parts - 1)")).alias("query_part"),
         F.lit(False).alias("query"),
     )
-    around = F.sequence(F.greatest(F.col("range") - REACH, F.lit(0)), F.least(F.col("range") + REACH, F.lit(RANGES - 1)))
-    probes = (
-        asked.select("id", "vector", place.alias("curve", "range"))
-        .select("id", "vector", "curve", F.explode(around).alias("range"))
-        .select(
-            "*",
-            F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"),
-            F.pmod(F.xxhash64("id"), F.lit(query_parts)).alias("query_part"),
-            F.lit(True).alias("query"),
-        )
+    probes = asking.join(split, ["curve", "range"]).select(
+        *placed.columns,
+        F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"),
+        F.pmod(F.xxhash64("id"), "query_parts").alias("query_part"),
+        F.lit(True).alias("query"),
     )
     found = (
         members.union(probes)

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluice.llm.document_copies import near_duplicate_documents
@@ -309,6 +310,24 @@ def test_nearest_vectors(vectors):
     assert hits >= 0.9 * 5 * len(range(0, len(values), 10))
 
 
+def test_neighbours_of_a_hot_vector(spark):
+    random = np.random.default_rng(4)
+    values = random.normal(size=(3000, 16))
+    values[2000:] = values[0] * 0.3
+    distance = np.sqrt(((values[:2000] - values[2000]) ** 2).sum(axis=1))
+    near = np.argsort(distance)[:150]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(values)], "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(table, table.where(F.col("vec_id").isin(near.tolist()))).collect()
+    hits = wanted = 0
+    for query in near:
+        own = np.sqrt(((values - values[query]) ** 2).sum(axis=1))
+        own[query] = np.inf
+        if 2000 in np.lexsort((np.arange(len(values)), own))[:10]:
+            wanted += 1
+            hits += any(row.query_id == query and row.vec_id >= 2000 for row in found)
+    assert wanted > 50 and hits >= 0.95 * wanted
+
+
 @pytest.mark.parametrize(
     "operator",
     [near_duplicate_documents, score_documents, repeated_lines, mix_sources, scan_secrets, scan_licences],
