@@ -65,9 +65,9 @@ def batch_profile(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(KEY).alias("distinct_keys"),
         F.count_if(F.col(KEY).isNull()).alias("null_keys"),
-        F.count_if(F.col(KEY).isNotNull() & F.col("version").isNull()).alias("bad_versions"),
-        F.min(F.when(F.col("reason").isNull(), F.col("version"))).alias("min_version"),
-        F.max(F.when(F.col("reason").isNull(), F.col("version"))).alias("max_version"),
+        F.count_if(F.col(KEY).isNotNull() & F.col(rec.PARSED).isNull()).alias("bad_versions"),
+        F.min(F.when(F.col("reason").isNull(), F.col(rec.PARSED))).alias("min_version"),
+        F.max(F.when(F.col("reason").isNull(), F.col(rec.PARSED))).alias("max_version"),
     )
     return main.join(distinct_rows, "batch_id").select(
         "batch_id", "row_count", "distinct_rows", "distinct_keys", "null_keys",
@@ -82,7 +82,7 @@ def updates_per_shipment(records: DataFrame) -> DataFrame:
     folder; the second aggregate per key then needs no distinct rewrite.
     """
     checked = rec.with_validation(records).where(F.col(KEY).isNotNull())
-    valid_version = F.when(F.col("reason").isNull(), F.col("version"))
+    valid_version = F.when(F.col("reason").isNull(), F.col(rec.PARSED))
     per_folder = checked.groupBy(KEY, "batch_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reason").isNull()).alias("valid_records"),

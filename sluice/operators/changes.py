@@ -12,63 +12,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.records import KEY, SNAPSHOT_COLUMNS, VERSION, top_row_per
+from sluice.operators.records import KEY, SHIPMENTS, SNAPSHOT_COLUMNS, Feed, top_row_per
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 SKIP = "SKIP"
+#: Written by a withdrawal only: the key has no row any more.
+DELETE = "DELETE"
 
+#: Columns of a change set that describe the change, not the row.
+ABOUT_CHANGE = ("operation_type", "current_version", "file_name")
 
-def _current_versions(snapshot: DataFrame) -> DataFrame:
-    # Only the key and version of the snapshot are read for the comparison.
+
+def _current(snapshot: DataFrame, feed: Feed) -> DataFrame:
+    # Only the columns that decide are read: the key, the version and, where the
+    # snapshot tells which folder a row came from, the folder and the tie-breaks.
+    from_folder = [F.lit(None).cast("string").alias("_folder"), F.lit(None).cast("int").alias("_ties")]
+    if "batch_id" in snapshot.columns:
+        from_folder = [F.col("batch_id").alias("_folder"), F.struct(*feed.ties).alias("_ties")]
     return snapshot.select(
-        F.col(KEY), F.col(VERSION).alias("current_version"), F.lit(True).alias("_present")
+        F.col(feed.key), F.col(feed.version).alias("current_version"), F.lit(True).alias("_present"), *from_folder
     )
 
 
-def operation(version: F.Column, current_version: F.Column, present: F.Column) -> F.Column:
-    return (
-        F.when(present.isNull(), F.lit(INSERT))
-        .when(version > current_version, F.lit(UPDATE))
-        .otherwise(F.lit(SKIP))
-    )
+def _completes(snapshot: DataFrame, feed: Feed) -> F.Column:
+    """True for a row that beats the stored one of the same folder and version:
+    the folder's files arrived in several parts."""
+    if "batch_id" not in snapshot.columns:
+        return F.lit(False)
+    same = (F.col("batch_id") == F.col("_folder")) & (F.col(feed.version) == F.col("current_version"))
+    return F.coalesce(same & (F.struct(*feed.ties) > F.col("_ties")), F.lit(False))
 
 
-def classify(winners: DataFrame, snapshot: DataFrame, op_col: str = "operation_type") -> DataFrame:
+def classify(
+    winners: DataFrame, snapshot: DataFrame, op_col: str = "operation_type", feed: Feed = SHIPMENTS
+) -> DataFrame:
     """Winners with ``op_col`` (INSERT, UPDATE or SKIP) and ``current_version``."""
-    joined = winners.join(_current_versions(snapshot), KEY, "left")
-    return joined.withColumn(
-        op_col, operation(F.col(VERSION), F.col("current_version"), F.col("_present"))
-    ).drop("_present")
+    joined = winners.join(_current(snapshot, feed), feed.key, "left")
+    later = (F.col(feed.version) > F.col("current_version")) | _completes(snapshot, feed)
+    operation = F.when(F.col("_present").isNull(), INSERT).when(later, UPDATE).otherwise(SKIP)
+    return joined.withColumn(op_col, operation).drop("_present", "_folder", "_ties")
 
 
-def detect_changes(winners: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The INSERT and UPDATE winners only: ``shipment_id, operation_type``, then
-    the winner's version, seq, batch_id and payload."""
-    rest = [c for c in winners.columns if c != KEY]
+def detect_changes(winners: DataFrame, snapshot: DataFrame, feed: Feed = SHIPMENTS) -> DataFrame:
+    """The INSERT and UPDATE winners only: the key, ``operation_type``, then
+    the winner's version, tie-breaks, batch_id and payload."""
+    rest = [c for c in winners.columns if c != feed.key]
     return (
-        classify(winners, snapshot)
+        classify(winners, snapshot, feed=feed)
         .where(F.col("operation_type") != SKIP)
-        .select(KEY, "operation_type", *rest)
+        .select(feed.key, "operation_type", *rest)
     )
 
 
-def upsert(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every change-set row plus every snapshot row whose key is not in it."""
-    kept = snapshot.join(changes.select(KEY), KEY, "left_anti")
-    cols = list(SNAPSHOT_COLUMNS)
-    return kept.select(*cols).unionByName(changes.select(*cols))
+def upsert(snapshot: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
+    """Every change-set row plus every snapshot row whose key is not in it. A
+    column that one of both lacks is null in its rows."""
+    kept = snapshot.join(changes.select(key), key, "left_anti").select(*snapshot.columns)
+    return kept.unionByName(changes.drop(*ABOUT_CHANGE), allowMissingColumns=True)
 
 
-def latest_per_folder(valid: DataFrame) -> DataFrame:
-    """Per (shipment_id, batch_id): the row with the latest version, then the
-    highest seq. The top-1 limit runs before the shuffle as well, so a hot
-    key is cut down to one row per map task and folder before it moves."""
-    cols = [c for c in valid.columns if c not in (KEY, "batch_id", "file_name")]
-    return top_row_per(valid, [KEY, "batch_id"], [VERSION, "seq"]).select(KEY, "batch_id", *cols)
-
-
-def sequential_classify(folder_winners: DataFrame, snapshot: DataFrame) -> DataFrame:
+def sequential_classify(folder_winners: DataFrame, snapshot: DataFrame, feed: Feed = SHIPMENTS) -> DataFrame:
     """Classify per-folder winners as if folders were applied one at a time in
     ascending ``batch_id`` order.
 
@@ -79,25 +83,23 @@ def sequential_classify(folder_winners: DataFrame, snapshot: DataFrame) -> DataF
     otherwise. A window per key over at most one row per folder computes
     that in one pass instead of one snapshot rewrite per folder.
     """
-    w = Window.partitionBy(KEY).orderBy("batch_id")
+    w = Window.partitionBy(feed.key).orderBy("batch_id")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    joined = folder_winners.join(_current_versions(snapshot), KEY, "left")
-    prior_max = F.max(VERSION).over(earlier)
+    joined = folder_winners.join(_current(snapshot, feed), feed.key, "left")
+    prior_max = F.max(feed.version).over(earlier)
     stored = F.greatest(F.col("current_version"), prior_max)
+    still_stored = F.coalesce(prior_max <= F.col("current_version"), F.lit(True))
+    later = (F.col(feed.version) > stored) | (_completes(snapshot, feed) & still_stored)
     seen_before = F.col("_present").isNotNull() | (F.row_number().over(w) > 1)
-    op = (
-        F.when(~seen_before, F.lit(INSERT))
-        .when(F.col(VERSION) > stored, F.lit(UPDATE))
-        .otherwise(F.lit(SKIP))
-    )
-    return joined.withColumn("operation_type", op).drop("_present")
+    operation = F.when(~seen_before, INSERT).when(later, UPDATE).otherwise(SKIP)
+    return joined.withColumn("operation_type", operation).drop("_present", "_folder", "_ties")
 
 
-def final_changes(sequential: DataFrame) -> DataFrame:
+def final_changes(sequential: DataFrame, key: str = KEY) -> DataFrame:
     """Per key, the row of the last folder that changed it: the snapshot's
     new row after all folders."""
     applied = sequential.where(F.col("operation_type") != SKIP)
-    return top_row_per(applied, [KEY], ["batch_id"])
+    return top_row_per(applied, [key], ["batch_id"])
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from sluice.operators.changes import INSERT, UPDATE
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+#: The folder was loaded, then taken back out of the snapshot.
+WITHDRAWN = "WITHDRAWN"
 
 AUDIT_COLUMNS = ("shipment_id", "operation_type", "batch_id", "run_id", "logged_at")
 SUMMARY_COLUMNS = ("run_id", "records_added", "records_updated", "batches_processed", "batch_processed_timestamp")

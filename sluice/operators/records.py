@@ -12,12 +12,14 @@ reducer.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.versions import parse_version
+from sluice.sources.schemas import SCHEMAS
 
 KEY = "shipment_id"
 VERSION = "shipment_last_modified_datetime"
@@ -39,6 +41,28 @@ SNAPSHOT_COLUMNS = (
 )
 PAYLOAD_COLUMNS = SNAPSHOT_COLUMNS[3:]
 
+#: The parsed version of a checked record, beside the version as it landed.
+PARSED = "parsed_version"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """What an ingestion needs to know of a feed: the names of its key and its
+    version, the columns that decide between equal versions (the greatest value
+    wins), and the columns that a snapshot has before its first run."""
+
+    key: str = KEY
+    version: str = VERSION
+    ties: tuple[str, ...] = ("seq",)
+    columns: str = SCHEMAS["shipment_snapshot"]
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        return (self.version, *self.ties)
+
+
+SHIPMENTS = Feed()
+
 # Reasons a landing record is quarantined, checked in this order.
 NULL_KEY = "NULL_KEY"
 NULL_VERSION = "NULL_VERSION"
@@ -52,30 +76,28 @@ def require_columns(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) ->
         raise ValueError(f"required columns missing: {', '.join(missing)}")
 
 
-def version_of(df: DataFrame) -> Column:
+def version_of(df: DataFrame, feed: Feed = SHIPMENTS) -> Column:
     """The record version as a UTC instant; text is parsed, timestamps pass through."""
-    dtype = dict(df.dtypes)[VERSION]
+    dtype = dict(df.dtypes)[feed.version]
     if dtype.startswith("timestamp"):
-        return F.col(VERSION).cast("timestamp")
-    return parse_version(F.col(VERSION))
+        return F.col(feed.version).cast("timestamp")
+    return parse_version(F.col(feed.version))
 
 
-def violation_reason(df: DataFrame) -> Column:
+def violation_reason(df: DataFrame, feed: Feed = SHIPMENTS) -> Column:
     """Why a record is invalid, null when it is valid."""
-    text = F.col(VERSION)
+    text = F.col(feed.version)
     return (
-        F.when(F.col(KEY).isNull(), F.lit(NULL_KEY))
+        F.when(F.col(feed.key).isNull(), F.lit(NULL_KEY))
         .when(text.isNull(), F.lit(NULL_VERSION))
-        .when(version_of(df).isNull(), F.lit(BAD_VERSION))
+        .when(version_of(df, feed).isNull(), F.lit(BAD_VERSION))
     )
 
 
-def with_validation(records: DataFrame) -> DataFrame:
-    """Adds ``version`` (parsed instant) and ``reason`` (null when valid)."""
-    require_columns(records)
-    return records.withColumn("version", version_of(records)).withColumn(
-        "reason", violation_reason(records)
-    )
+def with_validation(records: DataFrame, feed: Feed = SHIPMENTS) -> DataFrame:
+    """Adds ``parsed_version`` (an instant) and ``reason`` (null when valid)."""
+    require_columns(records, (feed.key, feed.version))
+    return records.withColumn(PARSED, version_of(records, feed)).withColumn("reason", violation_reason(records, feed))
 
 
 def validate_fields(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -98,14 +120,24 @@ def validate_fields(records: DataFrame, strict: bool = False) -> DataFrame:
     return violations
 
 
+def valid_of(checked: DataFrame, feed: Feed = SHIPMENTS) -> DataFrame:
+    """Valid checked records with the parsed version in place of its text."""
+    return checked.where(F.col("reason").isNull()).drop("reason", feed.version).withColumnRenamed(PARSED, feed.version)
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """Valid records with the parsed version in place of its text."""
-    checked = with_validation(records)
-    return (
-        checked.where(F.col("reason").isNull())
-        .drop("reason", VERSION)
-        .withColumnRenamed("version", VERSION)
-    )
+    return valid_of(with_validation(records))
+
+
+def reduced_per_folder(checked: DataFrame, feed: Feed = SHIPMENTS) -> DataFrame:
+    """Checked records without the valid ones that lose to another of the same
+    key and folder; all invalid ones stay. A hot key is cut down to one row per
+    map task and folder before it moves, in a single pass over the records."""
+    # an invalid record has a number of its own, so it competes with no other
+    apart = F.when(F.col("reason").isNotNull(), F.monotonically_increasing_id())
+    keys, order = [feed.key, "batch_id", "_apart"], [PARSED, *feed.ties]
+    return top_row_per(checked.withColumn("_apart", apart), keys, order).drop("_apart")
 
 
 def top_row_per(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -125,10 +157,11 @@ def latest_per_key(
     valid: DataFrame,
     order: Sequence[str] = (VERSION, "seq", "batch_id"),
     keep: Sequence[str] | None = None,
+    key: str = KEY,
 ) -> DataFrame:
-    """One whole row per ``shipment_id``: the greatest by ``order`` (each part
+    """One whole row per ``key``: the greatest by ``order`` (each part
     descending). Rows still tied must be identical in ``keep``, which defaults
     to every column but the key and ``file_name``.
     """
-    cols = list(keep) if keep is not None else [c for c in valid.columns if c not in (KEY, "file_name")]
-    return top_row_per(valid, [KEY], order).select(KEY, *cols)
+    cols = list(keep) if keep is not None else [c for c in valid.columns if c not in (key, "file_name")]
+    return top_row_per(valid, [key], order).select(key, *cols)

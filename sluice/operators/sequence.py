@@ -84,3 +84,26 @@ def running_max_before(
         value_col,
         F.greatest("_local", "_carry").alias(out_col),
     )
+
+
+def next_in_group(rows: DataFrame, group: str, order_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the next greater ``order_col`` of the same ``group``, null for
+    its last row. Both together must be unique and not null. A group of any size is
+    spread over range partitions; only their first rows, one per partition, are
+    compared across them."""
+    keys = [group, order_col]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id())
+    firsts = sorted(tagged.groupBy("_pid").agg(F.min(F.struct(*keys)).alias("first")).collect())
+    types = dict(rows.dtypes)
+    carries = rows.sparkSession.createDataFrame(
+        [(before._pid, *after.first) for before, after in zip(firsts, firsts[1:])],
+        f"_pid int, _group {types[group]}, _next {types[order_col]}",
+    )
+    w = Window.partitionBy("_pid").orderBy(*keys)
+    following = F.when(F.lead(group).over(w) == F.col(group), F.lead(order_col).over(w))
+    is_last = F.lead(group).over(w).isNull()
+    local = tagged.withColumn(out_col, following).withColumn("_last", is_last)
+    carried = F.when(F.col("_last") & (F.col("_group") == F.col(group)), F.col("_next"))
+    joined = local.join(F.broadcast(carries), "_pid", "left")
+    return joined.withColumn(out_col, F.coalesce(out_col, carried)).select(*rows.columns, out_col)

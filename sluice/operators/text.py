@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.normalize import normalized
 from sluice.functions.tokens import (
+    WHITESPACE_CLASS,
     adjacent_pairs,
     char_count,
     token_count,
@@ -168,6 +169,28 @@ _ASCII_ONLY = r"^[\x00-\x7F]*$"
 _EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+$"
 
 
+def tidy(line: str = "value") -> F.Column:
+    """The line with one space for every run of white space, and none at its ends."""
+    return F.trim(F.regexp_replace(line, f"[{WHITESPACE_CLASS}]+", " "))
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """For every normalized word and file, the numbers of the lines that hold it.
+
+    Words of ASCII characters are normalized by built-in functions, the distinct
+    others once each in Python. The rows are ranged by word and file: a lookup
+    reads the few files whose statistics cover the word, and a frequent word
+    spreads over several."""
+    words = lines.select("file_path", "line_no", F.explode(F.array_distinct(tokens("value"))).alias("raw"))
+    plain = F.col("raw").rlike(_ASCII_ONLY)
+    ascii_words = words.where(plain).withColumn("word", F.regexp_replace(F.lower("raw"), _EDGE_PUNCTUATION, ""))
+    others = words.where(~plain)
+    spelled = others.select("raw").distinct().withColumn("word", normalized("raw"))
+    found = ascii_words.unionByName(others.join(spelled, "raw")).where("word != ''")
+    per_file = found.groupBy("word", "file_path").agg(F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+    return per_file.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path")
+
+
 def normalized_word_count(lines: DataFrame) -> DataFrame:
     """Counts after NFKC case folding and trimming edge punctuation.
 

@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def map_column(column: str, fn: Callable[[object], object], return_type: str = "string") -> Column:
+    """``fn`` applied to every value of ``column`` in Arrow batches; null stays null."""
+
+    @F.pandas_udf(return_type)
+    def apply(values: pd.Series) -> pd.Series:
+        return values.map(fn, na_action="ignore")
+
+    return apply(F.col(column))
+
+
 def map_elements(df: DataFrame, column: str, fn: Callable[[object], object] | Column,
                  return_type: str = "string", alias: str = "value") -> DataFrame:
     """One output row per input row: ``fn`` applied to ``column``.
@@ -22,14 +32,7 @@ def map_elements(df: DataFrame, column: str, fn: Callable[[object], object] | Co
     ``fn`` is either a Column expression or a Python callable on one value
     (nulls pass through as null without calling it).
     """
-    if isinstance(fn, Column):
-        return df.select(fn.alias(alias))
-
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(fn, na_action="ignore")
-
-    return df.select(apply(F.col(column)).alias(alias))
+    return df.select((fn if isinstance(fn, Column) else map_column(column, fn, return_type)).alias(alias))
 
 
 def flat_map(df: DataFrame, column: str, fn: Callable[[object], Iterable[object]] | Column,

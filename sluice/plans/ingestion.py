@@ -4,13 +4,13 @@ One run:
 
 1. finish a staged run that has no SUCCESS entry yet, then pick the folders to
    load - by default every pending folder (no SUCCESS entry in the batch log);
-2. read only those folders, set invalid rows aside with their reason, keep
-   the latest valid row per key (latest version, then highest seq, then
-   greatest batch_id) and classify it against the snapshot; stage the invalid
-   rows and the INSERT/UPDATE set together with the folder list, base version
-   and run time;
-3. publish the staged invalid rows in the quarantine and write the new snapshot
-   version from the staged set, unless it already committed or nothing changed;
+2. read only those folders, once: stage the invalid rows with their reason and
+   the latest valid row of each key and folder. From the staged rows, keep the
+   latest per key (latest version, then highest seq, then greatest batch_id),
+   classify it against the snapshot and stage the INSERT/UPDATE set together
+   with the folder list, base version and run time;
+3. publish the staged invalid rows in the quarantine and write the changed
+   buckets of the snapshot, unless they already committed or nothing changed;
 4. overwrite the run's audit and change-summary partitions from the staged set;
 5. append SUCCESS for the run's folders last. On an error, append FAILED
    instead and report the failure.
@@ -27,13 +27,15 @@ uninterrupted run would have left it.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from typing import Callable, Iterable
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.versions import DEFAULT_FORMATS, VersionFormat, parse_version_multi
 from sluice.operators import changes as chg
 from sluice.operators import ledger
 from sluice.operators import records as rec
@@ -110,24 +112,19 @@ def select_batches(
     return ids
 
 
-def checked_records(landing: LandingArea, batch_ids: list[str]) -> DataFrame:
-    """Rows of the folders with ``version`` and ``reason`` (null when valid)."""
-    return rec.with_validation(landing.records(batch_ids))
+def checked_records(landing: LandingArea, batch_ids: list[str], feed: rec.Feed = rec.SHIPMENTS) -> DataFrame:
+    """Rows of the folders with ``parsed_version`` and ``reason`` (null when valid)."""
+    records = landing.records(batch_ids)
+    rec.require_columns(records, (feed.key, *feed.order))
+    return rec.with_validation(records, feed)
 
 
-def valid_of(checked: DataFrame) -> DataFrame:
-    """Valid checked rows, the parsed version in place of its text."""
-    return (
-        checked.where(F.col("reason").isNull())
-        .drop("reason", rec.VERSION)
-        .withColumnRenamed("version", rec.VERSION)
-    )
-
-
-def winners_of(checked: DataFrame) -> DataFrame:
-    """Latest valid row per key over all chosen folders."""
-    keep = [rec.VERSION, "seq", "batch_id", *rec.PAYLOAD_COLUMNS]
-    return rec.latest_per_key(valid_of(checked), keep=keep)
+def winners_of(checked: DataFrame, feed: rec.Feed = rec.SHIPMENTS) -> DataFrame:
+    """Latest valid row per key over all chosen folders, with all columns of their files."""
+    valid = rec.valid_of(checked, feed)
+    first = [*feed.order, "batch_id"]
+    keep = [*first, *(c for c in valid.columns if c not in (feed.key, "file_name", *first))]
+    return rec.latest_per_key(valid, (*feed.order, "batch_id"), keep, feed.key)
 
 
 def plan_changes(landing: LandingArea, batch_ids: list[str], snapshot: DataFrame) -> DataFrame:
@@ -137,7 +134,7 @@ def plan_changes(landing: LandingArea, batch_ids: list[str], snapshot: DataFrame
 
 def quarantine_of(checked: DataFrame) -> DataFrame:
     """Invalid rows, all columns, with ``reason``."""
-    return checked.where(F.col("reason").isNotNull()).drop("version")
+    return checked.where(F.col("reason").isNotNull()).drop(rec.PARSED)
 
 
 # ---- finishing a staged run ----------------------------------------------------------
@@ -150,8 +147,11 @@ def _runs_frame(spark: SparkSession, staged: StagedRun) -> DataFrame:
 
 def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> RunResult:
     """Steps 3-5 for a staged run; each is skipped or idempotent on a retry."""
-    spark = store.spark
-    store.write_quarantine(store.staged_quarantine(staged))
+    spark, feed = store.spark, store.feed
+    runs = _runs_frame(spark, staged)
+    checked = store.staged_checked(staged.run_id).drop("staged_run")
+    store.write_quarantine(quarantine_of(checked).drop("run_id").join(F.broadcast(runs), "batch_id"))
+    store.publish_recovered(staged.run_id)
     run_time = staged.run_time
     changes = store.staged_changes(staged)
     counts = {
@@ -159,21 +159,23 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
         for r in changes.groupBy("operation_type").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     added, updated = int(counts.get(chg.INSERT, 0)), int(counts.get(chg.UPDATE, 0))
-    final = chg.final_changes(changes) if staged.sequential else changes
-    n_final = final.count() if staged.sequential else added + updated
 
     version = store.current_version()
-    if n_final > 0 and not store.has_version(staged.run_id):
-        base = store.read_snapshot(staged.base_version)
-        store.write_snapshot(chg.upsert(base, final), staged.run_id)
+    if counts and not store.has_version(staged.run_id):
+        final = chg.final_changes(changes, feed.key) if staged.sequential else changes
+        gone = final.where(F.col("operation_type") == chg.DELETE) if chg.DELETE in counts else None
+        final = final.where(F.col("operation_type") != chg.DELETE)
+        store.write_snapshot(final, staged.run_id, staged.base_version, gone, added - counts.get(chg.DELETE, 0))
         version = staged.run_id
     hook("snapshot_written")
 
-    runs = _runs_frame(spark, staged)
-    with_run = changes.drop("run_id").join(F.broadcast(runs), "batch_id")
+    if staged.sequential:
+        with_run = changes.drop("run_id").join(F.broadcast(runs), "batch_id")
+    else:
+        with_run = changes.withColumn("run_id", F.lit(staged.run_id).cast("bigint"))
     store.write_audit(
-        with_run.where(F.col("operation_type").isin(chg.INSERT, chg.UPDATE)).select(
-            rec.KEY, "operation_type", "batch_id", "run_id",
+        with_run.select(
+            feed.key, "operation_type", "batch_id", "run_id",
             F.lit(run_time).cast("timestamp").alias("logged_at"),
         )
     )
@@ -198,7 +200,7 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
         runs.select(
             "batch_id",
             F.lit(run_time).cast("timestamp").alias("processed_timestamp"),
-            F.lit(ledger.SUCCESS).alias("status"),
+            F.lit(staged.log_status).alias("status"),
             "run_id",
         )
     )
@@ -207,13 +209,13 @@ def finish(store: IngestionStore, staged: StagedRun, hook: Hook = _no_hook) -> R
 
 
 def unfinished_run(store: IngestionStore) -> StagedRun | None:
-    """The staged run whose last run id has no SUCCESS entry in the log, if any."""
+    """The staged run whose last run id has no entry for its success in the log, if any."""
     staged = store.latest_staged_run()
     if staged is None:
         return None
     done = (
         store.read_log()
-        .where((F.col("status") == ledger.SUCCESS) & (F.col("run_id") == F.lit(staged.run_id)))
+        .where((F.col("status") == staged.log_status) & (F.col("run_id") == F.lit(staged.run_id)))
         .limit(1)
         .count()
     )
@@ -253,6 +255,29 @@ def resume(store: IngestionStore, hook: Hook | None = None) -> RunResult | None:
     return result
 
 
+def _stage_checked(store: IngestionStore, run_id: int, checked: DataFrame) -> None:
+    """Read the landing rows, once, and stage what later steps need of them. An
+    observation counts the rows on the way."""
+    seen = Observation("rows read")
+    observed = checked.observe(seen, F.count(F.lit(1)).alias("rows"))
+    store.stage_checked(run_id, rec.reduced_per_folder(observed, store.feed))
+    if not seen.get["rows"]:
+        raise NoRows("the chosen landing folders hold no rows")
+
+
+def _stage_changes(store: IngestionStore, staged: StagedRun) -> None:
+    """Classify the staged rows against the snapshot and stage the outcome."""
+    feed = store.feed
+    checked = store.staged_checked(staged.run_id).drop("staged_run")
+    snapshot = store.read_snapshot(staged.base_version, with_folders=True)
+    if staged.sequential:
+        per_folder = chg.sequential_classify(rec.valid_of(checked, feed).drop("file_name"), snapshot, feed)
+        changes = per_folder.where(F.col("operation_type") != chg.SKIP)
+    else:
+        changes = chg.detect_changes(winners_of(checked, feed), snapshot, feed)
+    store.stage(staged, changes)
+
+
 # ---- a combined run -------------------------------------------------------------------
 
 def run_ingestion(
@@ -285,28 +310,18 @@ def run_ingestion(
         return resumed or RunResult(NOTHING_PENDING, message="no folder to load")
     if run_id is not None:
         store.check_run_id(run_id)
-    base_version = store.current_version()
     staged = StagedRun(
         run_id=run_id if run_id is not None else store.next_run_id(),
         batch_ids=ids,
-        base_version=base_version,
+        base_version=store.current_version(),
         run_time=run_time or utc_now(),
     )
 
     def work() -> RunResult:
         hook("discovered")
-        checked = checked_records(landing, ids)
-        # The quarantine write reads every chosen row; an observation counts
-        # them on the way, so finding out whether there are any costs no pass.
-        seen = Observation("rows read")
-        observed = checked.observe(seen, F.count(F.lit(1)).alias("rows"))
-        invalid = quarantine_of(observed).withColumn("run_id", F.lit(staged.run_id).cast("bigint"))
-        store.stage_quarantine(staged.run_id, invalid)
-        if not seen.get["rows"]:
-            raise NoRows("the chosen landing folders hold no rows")
+        _stage_checked(store, staged.run_id, checked_records(landing, ids, store.feed))
         hook("quarantined")
-        snapshot = store.read_snapshot(base_version)
-        store.stage(staged, chg.detect_changes(winners_of(checked), snapshot))
+        _stage_changes(store, staged)
         hook("staged")
         return finish(store, staged, hook)
 
@@ -336,24 +351,18 @@ def stage_sequential(
     """
     ids = sorted(set(batch_ids))
     run_of = {b: first_run_id + i for i, b in enumerate(ids)}
-    base_version = store.current_version()
-    snapshot = store.read_snapshot(base_version)
-    runs = store.spark.createDataFrame(list(run_of.items()), "batch_id string, run_id bigint")
-    store.stage_quarantine(run_of[ids[-1]], quarantine_of(checked).join(F.broadcast(runs), "batch_id"))
-    classified = chg.sequential_classify(chg.latest_per_folder(valid_of(checked)), snapshot).where(
-        F.col("operation_type") != chg.SKIP
-    )
     staged = StagedRun(
         run_id=run_of[ids[-1]],
         batch_ids=ids,
-        base_version=base_version,
+        base_version=store.current_version(),
         run_time=run_time,
         sequential=True,
         run_of=run_of,
         epoch=epoch,
         stream=stream,
     )
-    store.stage(staged, classified)
+    store.stage_checked(staged.run_id, rec.reduced_per_folder(checked, store.feed))
+    _stage_changes(store, staged)
     return staged
 
 
@@ -381,7 +390,7 @@ def replay_sequentially(
                             {b: first + i for i, b in enumerate(ids)})
 
     def work() -> RunResult:
-        checked = checked_records(landing, ids)
+        checked = checked_records(landing, ids, store.feed)
         staged = stage_sequential(store, checked, ids, first, placeholder.run_time)
         hook("staged")
         return finish(store, staged, hook)
@@ -389,6 +398,87 @@ def replay_sequentially(
     return _guarded(store, placeholder, work)
 
 
+# ---- runs without new folders -----------------------------------------------------------
+
+def reprocess_quarantine(
+    store: IngestionStore, formats: Sequence[VersionFormat | str] = DEFAULT_FORMATS, run_time: datetime | None = None
+) -> RunResult:
+    """Bring quarantined records whose version fits one of ``formats`` into the
+    snapshot, in a run of their own, and take them out of the quarantine.
+
+    They compete like new landing rows. Records without a key or with another
+    version text stay. A second call finds nothing to do."""
+    resumed = resume(store)
+    if resumed is not None and resumed.status == ledger.FAILED:
+        return resumed
+    quarantined = store.read_quarantine()
+    version = parse_version_multi(F.col(store.feed.version), formats)["version"]
+    readable = quarantined.where(F.col(store.feed.key).isNotNull() & version.isNotNull())
+    ids = sorted(r.batch_id for r in readable.select("batch_id").distinct().collect())
+    if not ids:
+        return resumed or RunResult(NOTHING_PENDING, message="no record to recover")
+    staged = StagedRun(store.next_run_id(), ids, store.current_version(), run_time or utc_now())
+
+    def work() -> RunResult:
+        store.stage_recovered(staged.run_id, readable)
+        checked = readable.drop("run_id").withColumn("reason", F.lit(None).cast("string")).withColumn(rec.PARSED, version)
+        _stage_checked(store, staged.run_id, checked)
+        _stage_changes(store, staged)
+        return finish(store, staged)
+
+    return _guarded(store, staged, work)
+
+
+def _applied(store: IngestionStore) -> dict[int, dict[str, int]]:
+    """Folders that the snapshot holds, by staged run, with the run that applied each."""
+    log = store.read_log().where(F.col("run_id").isin(store.logged_run_ids())).collect()  # one row per folder and run
+    withdrawn = {r.batch_id for r in log if r.status == ledger.WITHDRAWN}
+    staged, found = store.staged_runs(), {}
+    for entry in log:
+        at = bisect_left(staged, entry.run_id)  # a sequential run is staged under the last of its ids
+        if entry.status == ledger.SUCCESS and entry.batch_id not in withdrawn and at < len(staged):
+            found.setdefault(staged[at], {})[entry.batch_id] = entry.run_id
+    return found
+
+
+def withdraw_folder(store: IngestionStore, batch_id: str, run_time: datetime | None = None) -> RunResult:
+    """Make the snapshot what it would be had ``batch_id`` never been loaded.
+
+    Only keys whose stored row came from the folder are worked out anew, from
+    the initial snapshot and the staged rows of all other folders: the latest
+    version wins, and of equal ones that of the earlier run. Keys that no other
+    folder brought disappear. The folder gets a WITHDRAWN entry in the batch log
+    and is not loaded again. Raises ``ValueError`` if it was never loaded."""
+    resumed = resume(store)
+    if resumed is not None and resumed.status == ledger.FAILED:
+        return resumed
+    feed, applied = store.feed, _applied(store)
+    if not any(batch_id in folders for folders in applied.values()):
+        raise ValueError(f"landing folder {batch_id} is not in the snapshot")
+    staged = StagedRun(
+        store.next_run_id(), [batch_id], store.current_version(), run_time or utc_now(), log_status=ledger.WITHDRAWN
+    )
+
+    def work() -> RunResult:
+        current = store.read_snapshot(with_folders=True)
+        keys = current.where(F.col("batch_id") == batch_id).select(feed.key)
+        others = [(run, b, by) for run, folders in applied.items() for b, by in folders.items() if b != batch_id]
+        runs = store.spark.createDataFrame(others, "staged_run int, batch_id string, _run bigint")
+        landed = rec.valid_of(store.staged_checked(*applied), feed).drop("file_name")
+        landed = landed.join(F.broadcast(runs), ["staged_run", "batch_id"]).drop("staged_run")
+        latest = rec.top_row_per(landed.join(keys, feed.key, "left_semi"), [feed.key, "_run"], [*feed.order, "batch_id"])
+        before = store.read_initial().join(keys, feed.key, "left_semi").withColumn("_run", F.lit(-1).cast("bigint"))
+        rows = before.unionByName(latest, allowMissingColumns=True).withColumn("_earliest", -F.col("_run"))
+        rows = rec.top_row_per(rows, [feed.key], [feed.version, "_earliest"]).drop("_run", "_earliest")
+        gone = keys.join(rows.select(feed.key), feed.key, "left_anti").withColumn("operation_type", F.lit(chg.DELETE))
+        changes = rows.withColumn("operation_type", F.lit(chg.UPDATE)).unionByName(gone, allowMissingColumns=True)
+        store.stage_checked(staged.run_id, store.staged_checked().drop("staged_run"))
+        store.stage(staged, changes)
+        return finish(store, staged)
+
+    return _guarded(store, staged, work)
+
+
 def dry_run(landing: LandingArea, log: DataFrame, snapshot: DataFrame) -> DataFrame:
     """What a run over the pending folders would do to each key; writes nothing.
 

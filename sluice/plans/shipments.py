@@ -19,8 +19,10 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.versions import DEFAULT_FORMATS
 from sluice.operators import analysis
 from sluice.operators import changes as chg
+from sluice.operators import history
 from sluice.operators import ledger
 from sluice.operators import records as rec
 from sluice.operators.text import count_per_element as _count_per_element
@@ -29,7 +31,7 @@ from sluice.plans.store import IngestionStore
 from sluice.sources import files as fsutil
 from sluice.sources.batch_log import read_batch_log
 from sluice.sources.console import preview
-from sluice.sources.landing import TableLandingArea
+from sluice.sources.landing import FeedLandingArea, TableLandingArea
 from sluice.sources.tables import read_table, table_path
 
 
@@ -132,6 +134,72 @@ def snapshot_diff(spark: SparkSession, data_dir: str, store_root: str | None = N
     return chg.snapshot_diff(_snapshot(spark, data_dir), store.read_snapshot())
 
 
+def quarantine_reprocessing(spark: SparkSession, data_dir: str, store_root: str | None = None, formats=DEFAULT_FORMATS) -> DataFrame:
+    """Load the pending folders, then recover quarantined records whose version is
+    readable in another known notation; returns the snapshot after both."""
+    store, _ = _ingest(spark, data_dir, store_root)
+    ingestion.reprocess_quarantine(store, formats, landing_run_time(spark, data_dir)).or_raise()
+    return store.read_snapshot()
+
+
+def folder_withdrawal(spark: SparkSession, data_dir: str, batch_id: str | None = None,
+                      store_root: str | None = None) -> DataFrame:
+    """Apply the pending folders one at a time, then take one back out (default: the
+    first that has rows); returns the snapshot without it."""
+    store = store_for(spark, data_dir, store_root)
+    run_time = landing_run_time(spark, data_dir)
+    result = ingestion.replay_sequentially(landing_of(spark, data_dir), store, run_time=run_time).or_raise()
+    if batch_id is None:
+        batch_id = landing_of(spark, data_dir).records(result.batch_ids).agg(F.min("batch_id")).first()[0]
+    ingestion.withdraw_folder(store, batch_id, run_time).or_raise()
+    return store.read_snapshot()
+
+
+def snapshot_expiry(spark: SparkSession, data_dir: str, keep: int = 2, store_root: str | None = None) -> DataFrame:
+    """Load the pending folders in runs of their own, delete all but the newest
+    ``keep`` snapshot versions and list the rest: ``age`` (0 is the current one),
+    the folder that led to the version and its number of shipments."""
+    store, landing = store_for(spark, data_dir, store_root), landing_of(spark, data_dir)
+    run_time = landing_run_time(spark, data_dir)
+    for batch_id in ingestion.select_batches(landing, store.read_log()):
+        ingestion.run_ingestion(landing, store, run_time=run_time, batch_ids=[batch_id]).or_raise((ingestion.NoRows,))
+    store.expire_versions(keep)
+    runs = store.read_log().where(F.col("run_id").isin(store.versions())).collect()  # one row per kept version
+    folder_of = {r.run_id: r.batch_id for r in runs}
+    rows = [(age, folder_of.get(v), store.read_snapshot(v).count()) for age, v in enumerate(store.versions())]
+    return spark.createDataFrame(rows, "age int, batch_id string, shipments bigint")
+
+
+def keyed_feed_ingestion(
+    spark: SparkSession, data_dir: str, table: str = "events", key: str = "user_id", version: str = "ts",
+    ties: Iterable[str] = ("event_id", "event_type", "value", "props"), store_root: str | None = None,
+) -> DataFrame:
+    """Keep the latest row per key of any table, with the same protocol and logs as
+    for shipments; returns the new snapshot. Every run takes in the whole table,
+    so a run over the same rows changes nothing."""
+    rows = read_table(spark, data_dir, table)
+    rec.require_columns(rows, (key, version, *ties))
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    columns = f"`{key}` {types[key]}, `{version}` timestamp, " + ", ".join(f"`{c}` {types[c]}" for c in ties)
+    store = IngestionStore(spark, store_root or fsutil.fresh_dir(spark, table), feed=rec.Feed(key, version, tuple(ties), columns))
+    run_id = store.next_run_id()
+    ingestion.run_ingestion(FeedLandingArea(rows, f"{table}-{run_id}"), store, run_id=run_id).or_raise()
+    return store.read_snapshot()
+
+
+def shipment_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write every version of every shipment with the period in which it was current."""
+    out = output_path or fsutil.fresh_dir(spark, "shipment_history")
+    periods = history.version_history(_records(spark, data_dir))
+    periods.write.mode("overwrite").parquet(out)
+    return spark.read.schema(periods.schema).parquet(out)
+
+
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shipments stood in each status at the end of each day."""
+    return history.status_at_day_ends(_records(spark, data_dir))
+
+
 def ingestion_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run over the pending folders would do per key; writes nothing."""
     return ingestion.dry_run(landing_of(spark, data_dir), _log(spark, data_dir), _snapshot(spark, data_dir))
@@ -193,7 +261,8 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, store_root: str | None =
     changes.write.mode("overwrite").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
     version = (store.current_version() or 0) + 1
-    store.write_snapshot(chg.upsert(store.read_snapshot(), changes), version)
+    new = changes.select(rec.KEY).join(store.read_snapshot().select(rec.KEY), rec.KEY, "left_anti").count()
+    store.write_snapshot(changes, version, store.current_version(), added=new)
     return store.read_snapshot()
 
 

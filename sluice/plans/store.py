@@ -2,21 +2,26 @@
 
 Layout below ``root`` (a shared folder, e.g. under ``spark.checkpoint.dir``)::
 
-    snapshot/v=<run>/            one complete snapshot per run that changed it
-    staging/run_id=<run>/        the run's classified change set, invalid records and folders
+    snapshot/v=<run>/            the buckets of the snapshot that the run changed, and the
+                                 list of where all buckets of this version lie
+    staging/run_id=<run>/        the run's checked records, classified change set and folders
     quarantine/run_id=<run>/     invalid records with batch_id and reason, per run
+    recovered/run_id=<run>/      what the run took out of the quarantine
     audit/run_id=<run>/          shipment_operations_log, one partition per run
     summary/run_id=<run>/        change summary, one partition per run
     batch_log/run_id=<run>/status=<S>/   processed_batches entries, append-only
 
 Plain Parquet has no MERGE and overwriting a folder that the plan is still
-reading destroys it, so a new snapshot is always written to a new folder;
-the current snapshot is the highest version whose write committed (its
-``_SUCCESS`` marker exists). A failed write therefore leaves the previous
-version in place. Every per-run output overwrites its own partition, so a
-retry of the same run rewrites rather than doubles its rows; the batch log
-only ever gains entries it does not hold yet. The store
-assumes one writer at a time.
+reading destroys it. So the snapshot is cut into buckets by a hash of its key,
+and a run writes only the buckets that hold changed keys, to a new folder. A
+version's list is written last and names the folder of every bucket, so that
+versions share the buckets that did not change. The current snapshot is the
+highest version with a list; a failed write leaves the previous one in place.
+Each stored row keeps the ``batch_id`` of the folder it came from.
+
+Every per-run output overwrites its own partition, so a retry of the same run
+rewrites rather than doubles its rows; the batch log only ever gains entries it
+does not hold yet. The store assumes one writer at a time.
 
 A store can start from tables written before it existed: ``initial_snapshot``
 is read while no version exists, and ``initial_log`` entries are always part
@@ -28,34 +33,47 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.operators.ledger import AUDIT_COLUMNS, SUMMARY_COLUMNS
-from sluice.operators.records import SNAPSHOT_COLUMNS
+from sluice.operators.changes import upsert
+from sluice.operators.ledger import AUDIT_COLUMNS, SUCCESS, SUMMARY_COLUMNS
+from sluice.operators.records import PARSED, SHIPMENTS, Feed
 from sluice.sources import files as fsutil
 from sluice.sources.batch_log import LOG_COLUMNS, read_batch_log
 from sluice.sources.schemas import SCHEMAS
 
 SNAPSHOT_SCHEMA = SCHEMAS["shipment_snapshot"]
-AUDIT_SCHEMA = "shipment_id string, operation_type string, batch_id string, logged_at timestamp, run_id bigint"
+#: Rows of a snapshot bucket, about. When a snapshot has outgrown twice that, it gets more buckets.
+BUCKET_ROWS = 2_000_000
+_VERSION_LIST = "_BUCKETS"
+_EXPIRED = "_EXPIRED"
+AUDIT_SCHEMA = "operation_type string, batch_id string, logged_at timestamp, run_id bigint"
 SUMMARY_SCHEMA = (
     "records_added bigint, records_updated bigint, batches_processed bigint, "
     "batch_processed_timestamp timestamp, run_id bigint"
 )
 STAGED_BATCHES_SCHEMA = (
     "batch_id string, run_id bigint, base_version bigint, run_time timestamp, sequential boolean, "
-    "epoch bigint, stream string, changes_schema string"
+    "epoch bigint, stream string, changes_schema string, log_status string"
 )
 HISTORY_SCHEMA = (
     "run_id bigint, status string, folders bigint, quarantined_rows bigint, records_added bigint, "
     "records_updated bigint, snapshot_version bigint, run_time timestamp"
 )
+_RECOVERED_SCHEMA = "quarantined_by bigint, digest bigint, run_id bigint"
 _LOG_FILE_SCHEMA = "batch_id string, processed_timestamp timestamp, run_id bigint, status string"
 
 
+def row_digest(rows: DataFrame) -> F.Column:
+    """A hash of all columns of a quarantined record. Columns that are null do not
+    count, so files that bring new columns leave it as it is."""
+    return F.xxhash64(*sorted(set(rows.columns) - {"run_id"}))
+
+
 @dataclass
 class StagedRun:
     """A run whose change set is staged. ``run_id`` names the staging and the
@@ -73,6 +91,7 @@ class StagedRun:
     epoch: int | None = None
     stream: str | None = None
     changes_schema: str | None = None
+    log_status: str = SUCCESS
 
     def run_id_of(self, batch_id: str) -> int:
         return self.run_of.get(batch_id, self.run_id)
@@ -84,6 +103,10 @@ class IngestionStore:
     root: str
     initial_snapshot: str | None = None
     initial_log: str | None = None
+    feed: Feed = SHIPMENTS
+    #: Buckets of the snapshot; by default as many as its size needs.
+    buckets: int | None = None
+    _written: set[int] = field(default_factory=set, repr=False)  # snapshot versions that this object wrote
 
     # ---- paths -------------------------------------------------------------
     def _p(self, *parts: str) -> str:
@@ -101,8 +124,9 @@ class IngestionStore:
         return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
 
     def has_version(self, version: int) -> bool:
-        """True when snapshot version ``version`` committed."""
-        return fsutil.is_complete(self.spark, self.snapshot_path(version))
+        """True when snapshot version ``version`` committed and has not expired."""
+        path = self.snapshot_path(version)
+        return fsutil.exists(self.spark, f"{path}/{_VERSION_LIST}") and not fsutil.exists(self.spark, f"{path}/{_EXPIRED}")
 
     def current_version(self) -> int | None:
         """The highest committed snapshot version. Only folders from the newest
@@ -113,21 +137,103 @@ class IngestionStore:
                 return version
         return None
 
-    def read_snapshot(self, version: int | None = None) -> DataFrame:
+    def versions(self) -> list[int]:
+        """Snapshot versions that can be read, newest first; 0 is the initial snapshot."""
+        found = [v for v in reversed(self._ids_under("snapshot", "v=")) if self.has_version(v)]
+        expired = fsutil.exists(self.spark, f"{self.snapshot_path(0)}/{_EXPIRED}")
+        return found if self.initial_snapshot is None or expired else [*found, 0]
+
+    def _bucket_list(self, version: int) -> dict:
+        return json.loads(fsutil.read_text(self.spark, f"{self.snapshot_path(version)}/{_VERSION_LIST}"))
+
+    def read_initial(self) -> DataFrame:
+        """The snapshot that the store started from."""
+        if self.initial_snapshot is None:
+            return self.spark.createDataFrame([], self.feed.columns)
+        columns = StructType.fromDDL(self.feed.columns)
+        return self.spark.read.schema(columns).parquet(self.initial_snapshot).select(*columns.names)
+
+    def _read_buckets(self, listed: dict, only: set[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(listed["schema"])
+        paths = [
+            f"{self.snapshot_path(version)}/bucket={bucket}"
+            for bucket, version in listed["versions"].items()
+            if only is None or int(bucket) in only
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read_snapshot(self, version: int | None = None, with_folders: bool = False) -> DataFrame:
         """A committed snapshot version; the current one by default. With no
-        version yet, the initial snapshot (or an empty table)."""
+        version yet, the initial snapshot (or an empty table). ``with_folders``
+        keeps the column ``batch_id`` of runs that wrote one."""
         if version is None:
             version = self.current_version()
-        if version is not None:
-            return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path(version))
-        if self.initial_snapshot is not None:
-            df = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.initial_snapshot)
-            return df.select(*SNAPSHOT_COLUMNS)
-        return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-
-    def write_snapshot(self, df: DataFrame, version: int) -> None:
-        """Write version ``version`` to its own folder; it becomes current once committed."""
-        df.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(self.snapshot_path(version))
+        if not version:
+            return self.read_initial()
+        snapshot = self._read_buckets(self._bucket_list(version))
+        return snapshot if with_folders else snapshot.drop("batch_id")
+
+    def write_snapshot(
+        self, changes: DataFrame, version: int, base: int | None, removed: DataFrame | None = None, added: int = 0
+    ) -> None:
+        """Write version ``version``: version ``base`` with the rows of ``changes``
+        (one per key) in place of those with the same keys, and without the keys
+        ``removed``. ``added`` is the number of new keys.
+
+        Only buckets with such keys are read and written. The version becomes
+        current once the list of its buckets is written."""
+        key = self.feed.key
+        listed = self._bucket_list(base) if base else None
+        rows = (listed["rows"] if listed else self.read_initial().count()) + added
+        buckets = listed["buckets"] if listed else self.buckets or -(-rows // BUCKET_ROWS) or 1
+        if not self.buckets and rows > 2 * BUCKET_ROWS * buckets:
+            buckets = -(-rows // BUCKET_ROWS)
+        gone = changes.select(key) if removed is None else changes.select(key).unionByName(removed.select(key))
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        if listed and buckets == listed["buckets"]:
+            touched = {row[0] for row in gone.select(bucket).distinct().collect()}
+            old, versions = self._read_buckets(listed, touched), listed["versions"]
+        else:
+            touched, versions = set(range(buckets)), {}
+            old = self.read_snapshot(base, with_folders=True)
+        if removed is not None:
+            old = old.join(removed.select(key), key, "left_anti")
+        new = upsert(old, changes, key)
+        path = self.snapshot_path(version)
+        self._written.add(version)
+        new.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        filled = {int(name.removeprefix("bucket=")) for name in fsutil.list_subdirs(self.spark, path) if name.startswith("bucket=")}
+        versions = {b: v for b, v in versions.items() if int(b) not in touched} | {str(b): version for b in sorted(filled)}
+        text = json.dumps({"buckets": buckets, "rows": rows, "versions": versions, "schema": new.schema.jsonValue()})
+        fsutil.write_text(self.spark, f"{path}/{_VERSION_LIST}", text)
+
+    def expire_versions(self, keep: int = 2) -> list[str]:
+        """Keep the newest ``keep`` snapshot versions; the others can't be read any more.
+
+        Deletes the files of expired versions that no kept version shares, as
+        far as this object wrote them. Returns the folders of other runs that no
+        version needs any longer, for the caller to delete. The initial
+        snapshot expires like any version, but its files are never touched, nor
+        are the audit trail and the logs."""
+        if keep < 1:
+            raise ValueError("the current snapshot version must be kept")
+        versions = self.versions()
+        for version in versions[keep:]:
+            fsutil.write_marker(self.spark, self.snapshot_path(version), _EXPIRED)
+        needed = {(v, b) for kept in versions[:keep] if kept for b, v in self._bucket_list(kept)["versions"].items()}
+        left = []
+        for version in self._ids_under("snapshot", "v="):
+            path = self.snapshot_path(version)
+            if version in versions[:keep]:
+                continue
+            for name in fsutil.list_subdirs(self.spark, path):
+                if (version, name.removeprefix("bucket=")) in needed:
+                    continue
+                if version in self._written:
+                    fsutil.delete_folder(self.spark, f"{path}/{name}")
+                else:
+                    left.append(f"{path}/{name}")
+        return left
 
     # ---- batch log -----------------------------------------------------------
     def read_log(self) -> DataFrame:
@@ -176,10 +282,12 @@ class IngestionStore:
 
     def write_audit(self, rows: DataFrame) -> None:
         """Audit rows of one or more runs, one partition per run."""
-        self._write_runs("audit", rows.select(*AUDIT_COLUMNS), ["run_id"])
+        self._write_runs("audit", rows.select(self.feed.key, *AUDIT_COLUMNS[1:]), ["run_id"])
 
     def read_audit(self) -> DataFrame:
-        return self._read_partitioned("audit", AUDIT_SCHEMA, AUDIT_COLUMNS)
+        key = StructType.fromDDL(self.feed.columns)[self.feed.key]
+        schema = f"`{key.name}` {key.dataType.simpleString()}, {AUDIT_SCHEMA}"
+        return self._read_partitioned("audit", schema, (key.name, *AUDIT_COLUMNS[1:]))
 
     def write_summary(self, rows: DataFrame) -> None:
         """Summary rows of one or more runs, one partition per run."""
@@ -193,17 +301,23 @@ class IngestionStore:
         self._write_runs("quarantine", rows, ["run_id"])
 
     def read_quarantine(self, run_id: int | None = None) -> DataFrame:
-        """Quarantined records of one run, or of every run."""
+        """Quarantined records of one run, or of every run, with the columns of
+        all their files; without those that were recovered since."""
         path = self._p("quarantine")
-        schema = SCHEMAS["shipment_records"] + ", reason string, run_id bigint"
-        if not fsutil.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
+        if not fsutil.list_subdirs(self.spark, path):
+            landed = SCHEMAS["shipment_records"] if self.feed == SHIPMENTS else self.feed.columns
+            return self.spark.createDataFrame([], landed + ", reason string, run_id bigint")
+        df = self.spark.read.option("mergeSchema", "true").parquet(path).withColumn("run_id", F.col("run_id").cast("bigint"))
+        if fsutil.exists(self.spark, self._p("recovered")):
+            recovered = self.spark.read.schema(_RECOVERED_SCHEMA).parquet(self._p("recovered")).select("quarantined_by", "digest")
+            df = df.withColumn("_digest", row_digest(df))
+            same = (F.col("run_id") == F.col("quarantined_by")) & (F.col("_digest") == F.col("digest"))
+            df = df.join(recovered, same, "left_anti").drop("_digest")
         return df if run_id is None else df.where(F.col("run_id") == F.lit(run_id))
 
     def history(self) -> DataFrame:
-        """One row per run of this store: status (SUCCESS when any folder of the
-        run succeeded, else FAILED), folders, quarantined rows, inserts and
+        """One row per run of this store: status (FAILED when all folders of the
+        run failed, else SUCCESS), folders, quarantined rows, inserts and
         updates, the snapshot version it wrote (null when none) and its time.
         Every input is one row per run or per folder, except the quarantine,
         which is counted per run in one aggregate."""
@@ -212,7 +326,7 @@ class IngestionStore:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         log = self.spark.read.schema(_LOG_FILE_SCHEMA).parquet(log_path)
         runs = log.groupBy("run_id").agg(
-            F.max(F.col("status") == "SUCCESS").alias("ok"),
+            F.max(F.col("status") != "FAILED").alias("ok"),
             F.count_distinct("batch_id").alias("folders"),
             F.max("processed_timestamp").alias("run_time"),
         )
@@ -247,21 +361,46 @@ class IngestionStore:
         run.changes_schema = schema
         rows = [
             (b, run.run_of.get(b, run.run_id), run.base_version, run.run_time, run.sequential, run.epoch,
-             run.stream, schema)
+             run.stream, schema, run.log_status)
             for b in sorted(set(run.batch_ids))
         ]
         self.spark.createDataFrame(rows, STAGED_BATCHES_SCHEMA).coalesce(1).write.mode(
             "overwrite"
         ).parquet(path + "/batches")
+        if run.stream is not None:
+            fsutil.write_marker(self.spark, self._epoch_path(run.stream, run.epoch), f"run_id={run.run_id}")
         fsutil.write_marker(self.spark, path, "_STAGED")
 
-    def stage_quarantine(self, run_id: int, rows: DataFrame) -> None:
-        """Keep a run's invalid records with its staging, so that only a run that
-        gets as far as being staged publishes them."""
-        rows.write.mode("overwrite").parquet(self.staging_path(run_id) + "/quarantine")
-
-    def staged_quarantine(self, run: StagedRun) -> DataFrame:
-        return self.spark.read.parquet(self.staging_path(run.run_id) + "/quarantine")
+    def stage_checked(self, run_id: int, rows: DataFrame) -> None:
+        """Keep a run's checked records: the only pass over its landing folders.
+        Invalid ones are published once the run is staged; valid ones, at most one
+        per key and folder, stay as a record of what each folder brought."""
+        valid = F.col("reason").isNull().alias("valid")
+        rows.select("*", valid).write.mode("overwrite").partitionBy("valid").parquet(self.staging_path(run_id) + "/checked")
+
+    def staged_checked(self, *run_ids: int) -> DataFrame:
+        """Checked records of staged runs, with ``staged_run``."""
+        parts = [
+            self.spark.read.parquet(self.staging_path(run_id) + "/checked").drop("valid").withColumn("staged_run", F.lit(run_id))
+            for run_id in run_ids
+            if fsutil.list_subdirs(self.spark, self.staging_path(run_id) + "/checked")
+        ]
+        if not parts:
+            landed = self.feed.columns + f", batch_id string, {PARSED} timestamp, reason string, staged_run int"
+            return self.spark.createDataFrame([], landed)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def stage_recovered(self, run_id: int, quarantined: DataFrame) -> None:
+        """Note which quarantined records a run recovers."""
+        rows = quarantined.select(F.col("run_id").alias("quarantined_by"), row_digest(quarantined).alias("digest"))
+        rows.distinct().write.mode("overwrite").parquet(self.staging_path(run_id) + "/recovered")
+
+    def publish_recovered(self, run_id: int) -> None:
+        """Take the records that a staged run recovers out of the quarantine."""
+        path = self.staging_path(run_id) + "/recovered"
+        if fsutil.exists(self.spark, path):
+            rows = self.spark.read.schema(_RECOVERED_SCHEMA).parquet(path).withColumn("run_id", F.lit(run_id))
+            self._write_runs("recovered", rows, ["run_id"])
 
     def staged_changes(self, run: StagedRun) -> DataFrame:
         """The staged change set, read with the schema recorded at staging."""
@@ -288,6 +427,7 @@ class IngestionStore:
             epoch=rows[0].epoch,
             stream=rows[0].stream,
             changes_schema=rows[0].changes_schema,
+            log_status=rows[0].log_status,
         )
 
     def latest_staged_run(self) -> StagedRun | None:
@@ -299,17 +439,17 @@ class IngestionStore:
                 return self.read_staged(run_id)
         return None
 
+    def staged_runs(self) -> list[int]:
+        """Ids of all completely staged runs, ascending."""
+        return [run_id for run_id in self._ids_under("staging", "run_id=") if self._staged(run_id)]
+
+    def _epoch_path(self, stream: str, epoch: int | None) -> str:
+        return self._p("streams", stream, f"epoch={epoch}")
+
     def has_staged_epoch(self, stream: str | None, epoch: int) -> bool:
-        """True when a run of this streaming query's micro-batch was staged."""
-        if not self._ids_under("staging", "run_id="):
-            return False
-        runs = (
-            self.spark.read.schema(STAGED_BATCHES_SCHEMA)
-            .parquet(self._p("staging", "run_id=*", "batches"))
-            .where(F.col("stream").eqNullSafe(F.lit(stream)) & (F.col("epoch") == F.lit(epoch)))
-        )
-        staged = runs.agg(F.max("run_id")).first()[0]
-        return staged is not None and self._staged(staged)
+        """True when a run of this streaming query's micro-batch was completely staged."""
+        names = fsutil.list_files(self.spark, self._epoch_path(str(stream), epoch))
+        return any(self._staged(int(name.removeprefix("run_id="))) for name in names)
 
     def _last_own_run_id(self) -> int:
         """The highest run id with a log entry, a snapshot version or a completed

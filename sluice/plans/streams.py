@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.tokens import tokens
 from sluice.operators.sequence import dense_rank_of, running_max_before
 from sluice.operators.text import count_words
 from sluice.plans.shipments import landing_run_time
@@ -40,6 +41,22 @@ def streaming_word_count(spark: SparkSession, data_dir: str, root: str | None =
     return drain_and_count(lines, count_words, ["word"], "count", root, "word string, count bigint")
 
 
+def hourly_stream_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Words per UTC hour of event time, however late their lines arrive. Lines
+    without an event time count under a null hour."""
+    root = _root(spark, root, "stream_hourly_count")
+
+    def step(batch: DataFrame) -> DataFrame:
+        seconds = F.unix_seconds("event_time")
+        hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("window_start")
+        words = batch.select(hour, F.explode(tokens("value")).alias("word"))
+        return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
+
+    lines = table_stream(spark, data_dir, "stream_lines")
+    schema = "window_start timestamp, word string, count bigint"
+    return drain_and_count(lines, step, ["window_start", "word"], "count", root, schema)
+
+
 def stream_count_per_producer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Lines per producer over the whole stream, published once after the drain."""
     root = _root(spark, root, "stream_producer_count")
@@ -105,6 +122,7 @@ def streaming_snapshot_ingestion(spark: SparkSession, data_dir: str, root: str |
 __all__ = [
     "STREAM_LINES_SCHEMA",
     "event_time_assignment",
+    "hourly_stream_word_count",
     "late_stream_lines",
     "stream_count_per_producer",
     "stream_lines_capture",

@@ -8,11 +8,13 @@ return what they read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import text as ops
-from sluice.operators.transforms import flat_map
+from sluice.operators.transforms import flat_map, map_column
 from sluice.sources import files as fsutil
 from sluice.sources.tables import read_table
 from sluice.sources.text import read_text_folder, write_text_folder
@@ -119,6 +121,20 @@ def flat_map_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_map(_lines(spark, data_dir), "value", str.split, alias="word")
 
 
+def map_lines(spark: SparkSession, data_dir: str, function: Callable[[str], str] | None = None) -> DataFrame:
+    """Apply a function to every line, one output per line. The default tidies white
+    space with built-in functions; a Python function runs on Arrow batches."""
+    changed = map_column("value", function) if function else ops.tidy("value")
+    return _lines(spark, data_dir).select("file_path", "line_no", changed.alias("value"))
+
+
+def text_search_index(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write for every word the files and lines in which it occurs, laid out for lookup by word."""
+    out = output_path or fsutil.fresh_dir(spark, "search_index")
+    ops.search_index(_lines(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.schema("word string, file_path string, line_nos array<bigint>").parquet(out)
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vocabulary_estimate(_lines(spark, data_dir))
 

@@ -42,9 +42,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds the ``_SUCCESS`` marker of a committed write."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly below ``path`` (empty when it is missing)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile())
 
 
 def write_marker(spark: SparkSession, path: str, name: str = "_SUCCESS") -> None:
@@ -52,6 +55,33 @@ def write_marker(spark: SparkSession, path: str, name: str = "_SUCCESS") -> None
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file as a whole: it appears under its name once it is complete."""
+    fs, p = _fs_and_path(spark, path)
+    unfinished = p.suffix("._unfinished")
+    out = fs.create(unfinished, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote themselves."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staged data, stream checkpoints and lineage cuts.
 

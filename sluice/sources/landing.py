@@ -62,6 +62,21 @@ class TableLandingArea:
         return self.records_table.where(F.col("batch_id").isin(ids))
 
 
+@dataclass
+class FeedLandingArea:
+    """A feed that lies in one table: all of its rows are one batch, ``name``."""
+
+    table: DataFrame
+    name: str
+
+    def files(self) -> DataFrame:
+        row = [(self.name, self.name, None, None, None)]
+        return self.table.sparkSession.createDataFrame(row, SCHEMAS["landing_files"]).select(*FILES_COLUMNS)
+
+    def records(self, batch_ids: Iterable[str]) -> DataFrame:
+        return self.table.withColumns({"batch_id": F.lit(self.name), "file_name": F.lit(None).cast("string")})
+
+
 def _decoded(file_path: F.Column) -> F.Column:
     """A file path as Spark reports it (URL-encoded) turned back into text;
     a literal ``+`` is protected from form decoding."""

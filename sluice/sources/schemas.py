@@ -22,6 +22,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "processed_batches": "batch_id string, processed_timestamp timestamp, status string, run_id bigint",
     "landing_files": "file_path string, batch_id string, file_name string, size_bytes bigint, modified_at timestamp",
+    "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
     "text_lines": "file_path string, line_no bigint, value string",
     "stream_lines": "seq bigint, event_time timestamp, producer string, value string",
 }

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "text_lines", "stream_lines", "shipment_records", "shipment_snapshot",
-    "processed_batches", "landing_files",
+    "processed_batches", "landing_files", "events",
 )
 
 

@@ -441,7 +441,7 @@ def test_a_failed_replay_raises(spark, tiny_dir, monkeypatch):
     def broken(*args, **kwargs):
         raise OSError("injected failure")
 
-    monkeypatch.setattr(IngestionStore, "stage_quarantine", broken)
+    monkeypatch.setattr(IngestionStore, "stage_checked", broken)
     for job in (shipments.sequential_batch_replay, shipments.ingestion_history, shipments.retry_failed_batches):
         with pytest.raises(RuntimeError, match="injected failure"):
             job(spark, tiny_dir)
