@@ -32,18 +32,17 @@ def test_a_changed_row_rewrites_one_bucket_and_rows_are_read_once(spark, scratch
     store, landing = loaded(spark, f"{scratch}/store", rows, buckets=8)
     first = store.snapshot_path(store.current_version())
     assert len([n for n in fsutil.list_subdirs(spark, first) if n.startswith("bucket=")]) == 8
-    reads = []
-    read = landing.records
+    reads = spark.sparkContext.accumulator(0)
 
-    def counted(batch_ids):
-        table = read(batch_ids)
-        seen = F.udf(lambda key: key)("shipment_id")  # a Python step shows in the plan of each query that reads the rows
-        reads.append(table)
-        return table.withColumn("shipment_id", seen)
+    def counted(key):
+        reads.add(1)
+        return key
 
-    landing.records = counted
+    read = landing.records
+    seen = F.udf(counted).asNondeterministic()("shipment_id")
+    landing.records = lambda batch_ids: read(batch_ids).withColumn("shipment_id", seen)
     ingestion.run_ingestion(landing, store, run_time=RUN_TIME).or_raise()
-    assert len(reads) == 1
+    assert reads.value == 1
     second = store.snapshot_path(store.current_version())
     assert len([n for n in fsutil.list_subdirs(spark, second) if n.startswith("bucket=")]) == 1
     assert snapshot_dict(store) == {f"K{i}": "new" if i == 7 else "old" for i in range(40)}
@@ -169,7 +168,7 @@ def test_another_feed_by_the_names_of_its_columns(spark, scratch):
     assert store.read_audit().count() == 2
     assert sorted(r.reason for r in store.read_quarantine(1).collect()) == ["NULL_KEY", "NULL_VERSION"]
     with pytest.raises(ValueError, match="reading"):
-        ingestion.run_ingestion(FeedLandingArea(table.drop("reading"), "third"), store).or_raise()
+        raise ingestion.run_ingestion(FeedLandingArea(table.drop("reading"), "third"), store).error
 
 
 def test_next_in_group_across_partitions(spark):
