@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from sluice.llm.tokens import encoder
 from sluice.sources.tables import table_path
 
-#: A space after another character than white space. No token of either
-#: vocabulary begins before such a space and ends behind it.
-CUT = re.compile(r"(?<=\S) ")
+#: A space after another character than white space, and not at the end. No token
+#: of either vocabulary begins before such a space and ends behind it.
+CUT = re.compile(r"(?<=\S) (?!\Z)")
 #: Characters of different pieces that a Python process remembers at most.
 REMEMBERED_CHARS = 1 << 23
 #: Characters of text that are aligned at once.

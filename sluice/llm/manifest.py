@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.scratch import saved
 
-#: Levels of the tree below the root of a leaf partition, which has 2 ** LEVELS leaves.
+#: Levels of the tree below the root of a leaf partition: 4,096 leaves.
 LEVELS = 12
 #: Number of the tree whose leaves are the roots of all groups.
 TOP = -1
@@ -65,17 +65,17 @@ def _placed(rows: DataFrame, order: list[str], label: str) -> DataFrame:
     return rows.withColumn("task", task).join(F.broadcast(starts), "task").withColumn("place", place).drop("task", "start", "row")
 
 
-def _climb(all_levels: bool) -> Callable[[pa.Table], pa.Table]:
-    """A function for the nodes above consecutive ones: up to LEVELS levels, or the last of them only."""
-    return lambda nodes: _above(nodes, all_levels)
+def _climb(levels: int, all_levels: bool) -> Callable[[pa.Table], pa.Table]:
+    """A function for the nodes above consecutive ones: up to ``levels`` levels, or the last of them only."""
+    return lambda nodes: _above(nodes, levels, all_levels)
 
 
-def _above(nodes: pa.Table, all_levels: bool) -> pa.Table:
+def _above(nodes: pa.Table, levels: int, all_levels: bool) -> pa.Table:
     nodes = nodes.sort_by("at")
     tree, n, level, at = (nodes.column(name)[0].as_py() for name in ("tree", "n", "level", "at"))
     digests = nodes.column("digest").to_pylist()
     left, found = (n + (1 << level) - 1) >> level, []
-    for _ in range(LEVELS):
+    for _ in range(levels):
         if left == 1:
             break
         digests = [_parent(*digests[i : i + 2]) for i in range(0, len(digests), 2)]
@@ -88,27 +88,27 @@ def _above(nodes: pa.Table, all_levels: bool) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["tree", "n", "level", "at", "digest"])
 
 
-def _upper_nodes(leaves: DataFrame, most: int, whole: bool) -> DataFrame:
+def _upper_nodes(leaves: DataFrame, most: int, levels: int, whole: bool) -> DataFrame:
     """Nodes of trees with at most ``most`` leaves: from the roots of leaf partitions up, or all if ``whole``."""
-    part = ["tree", F.shiftright("at", LEVELS)]
+    part = ["tree", F.shiftright("at", levels)]
     tier = leaves.select("tree", "n", F.lit(0).alias("level"), "at", "digest")
     tiers = [tier] if whole else []
     level = 0
     while level == 0 or most > 1 << level:
-        nodes = saved(tier.groupBy(*part).applyInArrow(_climb(whole or level > 0), _NODE), "tree_nodes")
+        nodes = saved(tier.groupBy(*part).applyInArrow(_climb(levels, whole or level > 0), _NODE), "tree_nodes")
         tiers.append(nodes)
-        level += LEVELS
+        level += levels
         tier = nodes.where(F.col("level") == level)
     return reduce(DataFrame.unionByName, tiers)
 
 
-def _requests(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+def _requests(batches: Iterable[pa.RecordBatch], levels: int) -> Iterable[pa.RecordBatch]:
     """What each leaf partition lacks for the proofs of all its leaves."""
     for batch in batches:
         rows = []
         for part in batch.to_pylist():
-            first = part["part"] << LEVELS
-            own = missing_nodes(range(first, min(first + (1 << LEVELS), part["n"])), part["n"])
+            first = part["part"] << levels
+            own = missing_nodes(range(first, min(first + (1 << levels), part["n"])), part["n"])
             top = missing_nodes([part["tree"]], part["trees"])
             rows += [(part["tree"], part["part"], part["tree"], *node) for node in own]
             rows += [(part["tree"], part["part"], TOP, *node) for node in top]
@@ -148,7 +148,8 @@ def _expand(leaves: pa.Table, fetched: pa.Table, carried: list[str]) -> pa.Table
 
 
 def inclusion_proofs(
-    rows: DataFrame, columns: list[str], id_column: str, group_column: str, carried: dict[str, Column] | None = None
+    rows: DataFrame, columns: list[str], id_column: str, group_column: str, carried: dict[str, Column] | None = None,
+    levels: int = LEVELS,
 ) -> DataFrame:
     """Put every row in a Merkle tree and return its proof.
 
@@ -165,8 +166,8 @@ def inclusion_proofs(
     own, in the order of their digests. Other columns are not part of the tree,
     and an empty table has no rows.
 
-    Each partition of up to 4,096 leaves works out which nodes it lacks,
-    fetches them once and derives the others.
+    Each partition of up to ``2 ** levels`` leaves works out which nodes it
+    lacks, fetches them once and derives the others.
     """
     carried = carried or {}
     leaves = rows.select(
@@ -179,17 +180,17 @@ def inclusion_proofs(
     trees, most = groups.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
     leaves = leaves.join(groups, F.col("group").eqNullSafe(F.col("name"))).drop("group", "name")
     leaves = leaves.withColumn("at", F.col("global") - F.col("first")).drop("global", "first")
-    leaves = leaves.withColumn("part", F.shiftright("at", LEVELS)).withColumn("trees", F.lit(trees).cast("bigint"))
+    leaves = leaves.withColumn("part", F.shiftright("at", levels)).withColumn("trees", F.lit(trees).cast("bigint"))
 
-    nodes = _upper_nodes(leaves, most, whole=False)
+    nodes = _upper_nodes(leaves, most, levels, whole=False)
     height = F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1))).otherwise(0)
     roots = nodes.where(F.col("level") == height).select(
         F.lit(TOP).cast("bigint").alias("tree"), F.lit(trees).cast("bigint").alias("n"), F.col("tree").alias("at"), "digest"
     )
-    nodes = nodes.unionByName(_upper_nodes(saved(roots, "subroots"), trees, whole=True))
+    nodes = nodes.unionByName(_upper_nodes(saved(roots, "subroots"), trees, levels, whole=True))
     parts = groups.select("tree", "n", F.lit(trees).cast("bigint").alias("trees"),
-                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.shiftright(F.col("n") - 1, LEVELS))).alias("part"))
-    asked = parts.mapInArrow(_requests, _REQUEST)
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.shiftright(F.col("n") - 1, levels))).alias("part"))
+    asked = parts.mapInArrow(lambda batches: _requests(batches, levels), _REQUEST)
     held = nodes.select(F.col("tree").alias("asked"), "level", "at", "digest")
     fetched = saved(asked.join(held, ["asked", "level", "at"]), "fetched_nodes")
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.words import BASE, TextSlice, mix, slices
@@ -23,10 +23,10 @@ WIDTH = 8
 #: Words that are averaged together. A text scores as its most toxic window,
 #: so that a few words count as much in a long text as in a short one.
 WINDOW = 6
-#: Labelled documents of each class that the model is fitted on, and the
-#: characters a document of that sample may have.
+#: Labelled documents of each class that the model is fitted on at most. Whole
+#: texts are taken until they have this many characters together.
 SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 10_000
+SAMPLE_CHARS = 8_000_000
 #: A fifth of the labels, by id, is never used for fitting.
 FOLDS = 5
 
@@ -221,19 +221,43 @@ def labelled_sample(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-) -> tuple[list[str], np.ndarray]:
-    """At most SAMPLE_PER_CLASS labelled texts of each class, chosen by a hash of their id."""
+) -> DataFrame:
+    """Labelled texts for fitting: ``id``, ``text`` and ``label`` (1 for toxic).
+
+    Of each class, whole texts in the order of a hash of their id, bounded by
+    SAMPLE_PER_CLASS and SAMPLE_CHARS. Rows with a null id, label or text, and
+    held-out ids, are left out; repeated labels count once.
+    """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     known = known.where(~_held_out(F.col("id"))).distinct()
-    chosen = None
-    for label in (0, 1):
-        some = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CLASS)
-        chosen = some if chosen is None else chosen.union(some)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = texts.where(F.length("text") <= SAMPLE_CHARS)
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
-    rows.sort(key=lambda row: (row.id, row.label))
-    return [row.text for row in rows], np.array([row.label for row in rows], float)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    known = known.join(texts.select("id").distinct(), "id", "left_semi")
+    some = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CLASS) for label in (0, 1)]
+    chosen = texts.join(F.broadcast(some[0].union(some[1])), "id").dropDuplicates(["id", "label"])
+    earlier = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))
+    return chosen.withColumn("before", before).where(F.col("before") < SAMPLE_CHARS).select("id", "text", "label")
+
+
+def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((row["id"], row["label"], row["text"]) for batch in batches for row in batch.to_pylist())
+    labels = np.array([label for _, label, _ in rows], float)
+    model = fit([text for _, _, text in rows], labels)
+    values = [pa.array([x]) for x in (model.weights.tobytes(), model.bias, int((labels == 0).sum()), int(labels.sum()))]
+    yield pa.RecordBatch.from_arrays(values, names=["weights", "bias", "harmless", "toxic"])
+
+
+def fit_sample(sample: DataFrame) -> Model:
+    """Fit a model on a bounded sample, in one task of an executor.
+
+    Raises ``ValueError`` if the sample lacks toxic or harmless texts: such a
+    model could not tell them apart.
+    """
+    schema = "weights binary, bias double, harmless bigint, toxic bigint"
+    fitted = sample.repartition(1).mapInArrow(_fit_rows, schema).first()
+    if fitted is None or not fitted.harmless or not fitted.toxic:
+        raise ValueError("the labels must mark both toxic and harmless texts")
+    return Model(np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -256,8 +280,14 @@ def score_toxicity(docs: DataFrame, model: Model, id_column: str = "doc_id", tex
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit on the labelled documents and score all."""
-    return score_toxicity(docs, fit(*labelled_sample(docs, labels)))
+    """Fit on the labelled documents and score all.
+
+    An empty table has no scores. Raises ``ValueError`` if documents are there
+    but the labels lack a class, rather than rejecting or keeping all of them.
+    """
+    if docs.isEmpty():
+        return score_toxicity(docs, Model(np.zeros(ROWS, np.float32), 0.0))
+    return score_toxicity(docs, fit_sample(labelled_sample(docs, labels)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
