@@ -41,18 +41,24 @@ class VersionFormat:
 
 #: What each field of a datetime pattern may look like in a text; digits otherwise.
 _OFFSETS = {"Z": "[+-][0-9]{4}", "XX": "(Z|[+-][0-9]{4})", "XXX": "(Z|[+-][0-9]{2}:[0-9]{2})"}
+_MONTH_NAMES = {"MMM": "[A-Z][a-z]{2}", "MMMM": "[A-Z][a-z]+"}
 _FIELDS = re.compile(r"'(?P<literal>[^']*)'|(?P<field>(?P<letter>[A-Za-z])(?P=letter)*)|(?P<other>[^A-Za-z'])")
 
 
 def format_of(pattern: str) -> VersionFormat:
     """The format of a Spark datetime pattern made of numeric fields
-    (``yyyy MM dd HH mm ss S``), an offset (``Z``, ``XX`` or ``XXX``) and
+    (``yyyy MM dd HH mm ss S``; single letters take one or two digits), English
+    month names (``MMM``, ``MMMM``), an offset (``Z``, ``XX`` or ``XXX``) and
     literals. Its offset is UTC when the pattern has none."""
     shape, has_offset = "", False
     for part in _FIELDS.finditer(pattern):
         field = part["field"]
         if field in _OFFSETS:
             shape, has_offset = shape + _OFFSETS[field], True
+        elif field in _MONTH_NAMES:
+            shape += _MONTH_NAMES[field]
+        elif field and part["letter"] in "MdHms" and len(field) == 1:
+            shape += "[0-9]{1,2}"
         elif field and part["letter"] in "yMdHmsS":
             shape += f"[0-9]{{{len(field)}}}"
         elif field:

@@ -159,3 +159,16 @@ def test_versions_by_pattern_text(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(parsed.alias("v"))
     got = [(r.v.matched, r.s) for r in rows.select("v", F.unix_seconds("v.version").alias("s")).collect()]
     assert got == [(1, 1709414207), (2, 1709414160), (3, 1709410607), (None, None), (None, None)]
+
+
+def test_patterns_with_single_letters_and_month_names(spark):
+    from sluice.functions.versions import parse_version_multi
+
+    texts = {
+        "12/3/2024 10:00:00": 1, "2/11/2024 10:00:00": 1, "12 Mar 2024 10:00:00": 2, "5 March 2024 1:00": 3,
+        "31/2/2024 10:00:00": None, "123/3/2024 10:00:00": None, "12 Foo 2024 10:00:00": None,
+    }
+    formats = ["d/M/yyyy HH:mm:ss", "d MMM yyyy HH:mm:ss", "d MMMM yyyy H:mm"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    got = {r.text: r.matched for r in rows.select("text", parse_version_multi("text", formats)["matched"].alias("matched")).collect()}
+    assert got == texts
