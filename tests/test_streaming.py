@@ -44,13 +44,13 @@ def word_totals(spark, folder, root):
 def test_three_line_stream_with_restart(spark, scratch):
     src = f"{scratch}/in"
     # the second file arrives out of event-time order, the third has no event time
-    write_lines(src, "f0", [(0, ts(0), "p", "lorem ipsum")])
-    write_lines(src, "f1", [(2, ts(-3600), "p", "lorem lorem")])
+    write_lines(src, "f0", [(0, ts(0), "p", "parcel at gate")])
+    write_lines(src, "f1", [(2, ts(-3600), "p", "gate open")])
     first = word_totals(spark, src, f"{scratch}/q")
-    assert first == {"lorem": 3, "ipsum": 1}
-    write_lines(src, "f2", [(1, None, None, "dolor sit amet")])
+    assert first == {"parcel": 1, "at": 1, "gate": 2, "open": 1}
+    write_lines(src, "f2", [(1, None, None, "two vans")])
     again = word_totals(spark, src, f"{scratch}/q")
-    assert again == {"lorem": 3, "ipsum": 1, "dolor": 1, "sit": 1, "amet": 1}
+    assert again == first | {"two": 1, "vans": 1}
 
 
 def test_stream_count_equals_batch_count_for_any_split(spark, scratch, tiny_dir):
@@ -134,12 +134,12 @@ def test_text_file_stream_word_count(spark, scratch):
     os.makedirs(src)
     # made-up lines; the second file adds repeated lines and odd white space
     with open(f"{src}/a.txt", "w", encoding="utf-8") as fh:
-        fh.write("lorem ipsum\ndolor sit amet\n")
+        fh.write("rain over hills\nslow train\n")
     with open(f"{src}/b.txt", "w", encoding="utf-8") as fh:
-        fh.write("lorem　lorem\n\nlorem ipsum\n")
+        fh.write("rain　rain\n\nslow hills\n")
     df = drain_and_count(text_stream(spark, src, max_files_per_trigger=1), count_words, ["word"], "count",
                          f"{scratch}/q", "word string, count bigint")
-    assert {r.word: r["count"] for r in df.collect()} == {"lorem": 4, "ipsum": 2, "dolor": 1, "sit": 1, "amet": 1}
+    assert {r.word: r["count"] for r in df.collect()} == {"rain": 3, "over": 1, "hills": 2, "slow": 2, "train": 1}
 
 
 def test_streaming_snapshot_survives_a_stop_inside_a_micro_batch(spark, scratch, monkeypatch):
