@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.scratch import saved
+from sluice.llm.scratch import discard, saved
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -34,15 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select("b", "a"))
-        larger = (
-            both.where("b > a")
-            .join(_lowest(both), "a")
-            .select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        )
-        edges = saved(larger.distinct(), "links")
-        low = _lowest(edges)
-        smaller = edges.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        low = _lowest(both)
+        larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        hung = saved(larger.distinct(), "links")
+        discard(edges, low)
+        low = _lowest(hung)
+        smaller = hung.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = saved(smaller.union(low).distinct(), "links")
+        discard(hung, low)
         before, state = state, _state(edges)
         if state == before:
             break

@@ -6,53 +6,84 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_components, shared_buckets
-from sluice.llm.scratch import saved
+from sluice.llm.scratch import discard, saved
 from sluice.sources.tables import table_path
 
-#: Characters in a shingle. One begins at every character of a line.
+#: Bytes in a shingle: 16 Latin letters, or five Chinese characters. One begins at every byte of a line.
 SHINGLE = 16
-#: Characters of a line that are cut into shingles together, so that the work grows with its length only.
-PIECE = 64
-#: Bands of two minima. At a similarity of 0.8, one of them agrees with a probability of 0.994.
-BANDS = 5
+#: Bytes of a line that are cut into shingles together.
+PIECE = 4096
+#: Bands, and minima in each. At a similarity of 0.8, one band agrees with a probability of 0.997.
+BANDS, ROWS = 8, 3
+#: Shingles that a signature is made of, about: those with the smallest hashes, as the minima are among them.
+SAMPLED = 72
+#: Bitmaps of 4 kB that keep most lines without a similar one out of the shuffle.
+FILTER_ROWS = 1024
 
 
-def _pieces() -> Column:
-    """Overlapping pieces of ``line``; letters count as lower case.
+def _padded() -> Column:
+    """The bytes of ``line``; letters count as lower case.
 
-    Line breaks around the line let its first and last characters be in as many
+    Line breaks around the line let its first and last bytes be in as many
     shingles as the others, and give short lines shingles of their own.
     """
     ends = F.lit("\n" * (SHINGLE - 1))
-    piece = rf"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"
-    return F.regexp_extract_all(F.concat(ends, F.lower("line"), ends), F.lit(piece), F.lit(1))
+    return F.concat(ends, F.lower("line"), ends).cast("binary")
 
 
-def _begins(piece: Column) -> Column:
-    """Where the shingles of a piece begin, from 1."""
-    return F.sequence(F.lit(1), F.length(piece) - (SHINGLE - 1))
+def _shingles(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``shingle`` in the bytes of each line, with the given columns."""
+    last = F.octet_length("bytes") - (SHINGLE - 1)
+    pieces = lines.select("*", F.explode(F.sequence(F.lit(1), last, F.lit(PIECE))).alias("first"))
+    end = F.least(F.col("first") + (PIECE - 1), last)
+    begins = pieces.select("*", F.explode(F.sequence("first", end)).alias("begin"))
+    return begins.select(*columns, F.substring("bytes", F.col("begin"), F.lit(SHINGLE)).alias("shingle"))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """The bucket of every different line in each band, ``key0`` and so on."""
-    pieces = lines.select("node", F.explode(_pieces()).alias("piece"))
-    begins = pieces.select("node", "piece", F.explode(_begins(F.col("piece"))).alias("begin"))
-    shingles = begins.select("node", F.xxhash64(F.substring("piece", F.col("begin"), F.lit(SHINGLE))).alias("shingle"))
-    minima = (F.min(F.xxhash64("shingle", F.lit(k))).alias(f"min{k}") for k in range(2 * BANDS))
-    keys = (F.xxhash64(F.lit(k), f"min{2 * k}", f"min{2 * k + 1}").alias(f"key{k}") for k in range(BANDS))
-    return shingles.groupBy("node").agg(*minima).select("node", *keys)
+    """The buckets of every different line, one row for each band.
+
+    Each shingle is hashed once; the hash deals it to one of the minima. A band
+    of which all minima are missing gives no bucket.
+    """
+    padded = lines.select("node", _padded().alias("bytes"))
+    limit = F.least(F.lit(1.0), SAMPLED / F.octet_length("bytes")) * float(2**63 - 1024)
+    shingles = _shingles(padded.withColumn("limit", limit.cast("bigint")), "node", "limit")
+    hashes = shingles.select("node", "limit", F.shiftrightunsigned(F.xxhash64("shingle"), 1).alias("hash"))
+    hashes = hashes.where("hash <= limit").select("node", "hash", F.pmod("hash", F.lit(BANDS * ROWS)).alias("bin"))
+    minima = [F.min(F.when(F.col("bin") == k, F.col("hash"))).alias(f"min{k}") for k in range(BANDS * ROWS)]
+    keys = []
+    for band in range(BANDS):
+        own = [F.col(f"min{band * ROWS + k}") for k in range(ROWS)]
+        keys.append(F.when(F.coalesce(*own).isNotNull(), F.xxhash64(F.lit(band), *own)))
+    return hashes.groupBy("node").agg(*minima).select("node", F.explode(F.array_compact(F.array(*keys))).alias("bucket"))
+
+
+def _bit(node: Column) -> Column:
+    return F.pmod(node, F.lit(FILTER_ROWS << 15))
 
 
-def _shingle_set() -> Column:
-    """Hashes of the different shingles of ``line``."""
-    shingles = lambda piece: F.transform(_begins(piece), lambda begin: F.hash(F.substring(piece, begin, F.lit(SHINGLE))))
-    return F.array_distinct(F.flatten(F.transform(_pieces(), shingles)))
+def _probably_in(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The lines that may be among ``nodes``: all that are, and few others.
+
+    The nodes set bits in a table of FILTER_ROWS bitmaps of 4 kB, small enough
+    to go to every task.
+    """
+    bits = nodes.select((_bit(F.col("node")) + 1).alias("bit"))
+    maps = bits.groupBy(F.bitmap_bucket_number("bit").alias("row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap")
+    )
+    place = _bit(F.col("node"))
+    found = lines.join(F.broadcast(saved(maps, "line_filter")), F.shiftright(place, 15) + 1 == F.col("row"))
+    at = place.bitwiseAND(32767)
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return found.where(F.getbit(byte, at.bitwiseAND(7).cast("int")) == 1).select(lines.columns)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """One row per line that is not blank: document, position and text."""
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64(F.lower("line")))
 
 
 def repeated_lines(
@@ -64,20 +95,24 @@ def repeated_lines(
     at least ``similarity`` (in whole percent). Returns one row per line that
     belongs to a group of several: ``<id>``, ``position`` (from 0), ``group``
     and ``kept``, true for the first line of the group by id and position.
+    Shingles are compared by 32-bit hashes.
 
     Blank lines and null texts take no part; rows without an id neither. Rows
     that repeat an id count as one document. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = _lines(texts.where("id is not null"))
-    signatures = saved(_signatures(lines), "line_signatures")
-    buckets = signatures.select("node", F.explode(F.array(*(f"key{k}" for k in range(BANDS)))).alias("bucket"))
-    shared = saved(shared_buckets(buckets), "line_buckets")
+    buckets = saved(_signatures(lines), "line_buckets")
+    shared = saved(shared_buckets(buckets), "shared_buckets")
+    discard(buckets)
     # saved, so that the planner knows their size before it moves any text
     candidates = saved(shared.select("node").distinct(), "similar_lines")
-    similar = lines.select("node", "line").join(candidates, "node", "left_semi").dropDuplicates(["node"])
-    sets = saved(similar.select("node", _shingle_set().alias("items")), "line_sets")
+    similar = _probably_in(lines.select("node", "line"), candidates).join(candidates, "node", "left_semi")
+    similar = similar.dropDuplicates(["node"]).select("node", _padded().alias("bytes"))
+    items = F.collect_set(F.hash("shingle")).alias("items")
+    sets = saved(_shingles(similar, "node").groupBy("node").agg(items), "line_sets")
     components = linked_components(shared, sets, similarity)
+    discard(shared, candidates, sets)
     grouped = saved(
         lines.select("node", "id", "position")
         .join(components, "node", "left")
@@ -102,12 +137,14 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     their text changed or not.
     """
     repeats = repeated_lines(docs, id_column, text_column).where("not kept")
-    dropped = repeats.groupBy(F.col(id_column).alias("_id")).agg(F.collect_set("position").alias("_dropped"))
-    kept_lines = F.filter(F.split(text_column, "\n"), lambda line, at: ~F.array_contains("_dropped", at))
-    shorter = F.when(F.col("_dropped").isNull(), F.col(text_column)).otherwise(F.array_join(kept_lines, "\n"))
-    joined = docs.join(dropped, docs[id_column].cast("bigint") == F.col("_id"), "left").withColumn("_text", shorter)
-    some_left = F.col("_dropped").isNull() | (F.trim("_text") != "")
-    return joined.where(some_left).select(*(F.col("_text").alias(c) if c == text_column else docs[c] for c in docs.columns))
+    dropped = repeats.groupBy(id_column).agg(F.collect_set("position").alias("positions"))
+    # columns are taken from their own table, as the documents may have any others
+    positions, text = dropped["positions"], docs[text_column]
+    kept_lines = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(positions, at))
+    shorter = F.when(positions.isNull(), text).otherwise(F.array_join(kept_lines, "\n"))
+    joined = docs.join(dropped, docs[id_column].cast("bigint") == dropped[id_column], "left")
+    some_left = joined.where(positions.isNull() | (F.trim(shorter) != ""))
+    return some_left.select(*(shorter.alias(c) if c == text_column else docs[c] for c in docs.columns))
 
 
 def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:

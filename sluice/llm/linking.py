@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
-from sluice.llm.scratch import saved
+from sluice.llm.scratch import discard, saved
 
 #: Members that every bucket first compares all others with.
 PIVOTS = 3

@@ -125,10 +125,10 @@ def mix_sources(
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, int] | None = None, id_column: str = "doc_id") -> DataFrame:
     """The documents with their own columns, sorted into the mixture."""
-    places = mix_sources(docs, weights, id_column).groupBy(F.col(id_column).alias("_id"))
-    places = places.agg(F.min(F.struct("cycle", "slot", "rank")).alias("_place"))
-    joined = docs.join(places, docs[id_column].cast("bigint").eqNullSafe(F.col("_id")), "left")
-    return joined.orderBy("_place").select(*(docs[c] for c in docs.columns))
+    places = mix_sources(docs, weights, id_column).groupBy(id_column)
+    places = places.agg(F.min(F.struct("cycle", "slot", "rank")).alias("place"))
+    joined = docs.join(places, docs[id_column].cast("bigint").eqNullSafe(places[id_column]), "left")
+    return joined.orderBy(places["place"]).select(*(docs[c] for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from sluice.sources.files import fresh_dir
+from sluice.sources.files import delete_folder, fresh_dir
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -16,4 +20,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what ``saved`` wrote for these tables, once nothing reads them any more."""
+    for table in tables:
+        delete_folder(table.sparkSession, _folders.pop(table))

@@ -149,8 +149,13 @@ def near_duplicate_vectors(
     nearest cells. Equal vectors are compared once.
     """
     usable = usable_vectors(vectors, id_column, vector_column).dropDuplicates(["id"])
+    # divided by the largest component first, as squares of extreme numbers are zero or infinite
+    largest = F.array_max(F.transform("vector", F.abs))
+    scaled = usable.withColumn("largest", largest).select(
+        "id", F.transform("vector", lambda x: x / F.col("largest")).alias("vector")
+    )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    units = usable.withColumn("length", length).select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
+    units = scaled.withColumn("length", length).select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     units = saved(units, "unit_vectors")
     equal = saved(units.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct_vectors")
     total = equal.count()
