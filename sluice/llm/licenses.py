@@ -23,11 +23,18 @@ SENTENCES = {
     "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software": "zlib-warranty",
     "this software is provided as is without any express or implied warranty in no event shall the authors be held liable for any damages arising from the use of this software": "zlib-warranty",
     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license": "bsl-grant",
+    "apache license version 2 0 january 2004": "apache-name",
+    "gnu general public license version 2 june 1991": "gpl2-name",
+    "gnu general public license version 3 29 june 2007": "gpl3-name",
+    "gnu affero general public license version 3 19 november 2007": "agpl3-name",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl21-name",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl3-name",
+    "mozilla public license version 2 0 1 definitions": "mpl-name",
 }
 #: Names of licences as normalised words; they count after one of the words of LEAD.
 NAMES = {
-    "mit-name": ("mit license", "mit licence", "mit open source license", "expat license", "mit"),
-    "isc-name": ("isc license", "isc licence", "isc"),
+    "mit-name": ("mit license", "mit licence", "mit open source license", "expat license"),
+    "isc-name": ("isc license", "isc licence"),
     "bsd3-name": ("bsd 3 clause", "3 clause bsd", "three clause bsd", "new bsd", "modified bsd", "revised bsd"),
     "bsd2-name": ("bsd 2 clause", "2 clause bsd", "two clause bsd", "simplified bsd", "freebsd license"),
     "apache-name": (
@@ -153,6 +160,18 @@ def _normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _spelled_out(text: Column) -> Column:
+    """The text with short statements in the words of longer ones.
+
+    MIT and ISC name a licence only where no other word follows, unlike in the
+    names of the institutions. A field or heading "License" and a line that only
+    names a licence state it.
+    """
+    text = F.regexp_replace(text, r"\b(MIT|ISC)\b(?=[ \t]*(?:[^\p{L}\p{N} \t-]|$|(?:and|or)\b))", "$1 License")
+    text = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n]*licen[sc]e[\"']?[ \t]*(?::|\n)\s*", "\nlicensed under ")
+    return F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n]*(?:the )?((?:MIT|ISC) licen[sc]e)(?=[^\p{L}\p{N}\n]*$)", "\nlicensed under $1")
+
+
 def _any_of(phrases: Iterable[str]) -> str:
     """A pattern for the longest of the phrases, grouped by their first words."""
     rests: dict[str, list[str]] = {}
@@ -166,7 +185,7 @@ def _identifiers(text: Column) -> Column:
     """Identifiers of the known sentences and names in a text, in order, however its lines are wrapped."""
     known = F.create_map(*(F.lit(x) for pair in (SENTENCES | NAMED).items() for x in pair))
     pattern = rf"(?<![^ ])(?:{_any_of(SENTENCES)}|{LEAD}{_any_of(NAMED)})"
-    found = F.regexp_extract_all(_normalised(text), F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(_normalised(_spelled_out(text)), F.lit(pattern), F.lit(0))
     return F.transform(found, lambda phrase: F.try_element_at(known, F.regexp_replace(phrase, f"^{LEAD}", "")))
 
 

@@ -31,13 +31,14 @@ _BREAK = (
     r"""(?:\\+[rn]|["'\s,]|[+\\](?=\s))*)"""
 )
 _BREAKS = re.compile(_BREAK)
-#: Base64 that may run over several lines, and begins as an ASN.1 sequence or an OpenSSH key does.
-_BASE64 = re.compile(
-    r"(?=M[A-P]|b3Bl)(?:(?<![A-Za-z0-9+/])|(?<=\\[rnt]))[A-Za-z0-9+/]{30,}(?:" + _BREAK + r"[A-Za-z0-9+/]+)*={0,2}"
-)
+#: A line of base64 that begins as an ASN.1 sequence or an OpenSSH key does, and a further line.
+_FIRST_LINE = re.compile(r"(?=M[A-P]|b3Bl)(?:(?<![A-Za-z0-9+/])|(?<=\\[rnt]))[A-Za-z0-9+/]{30,}={0,2}")
+_NEXT_LINE = re.compile(_BREAK + r"([A-Za-z0-9+/]+={0,2})")
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 _OPENSSH = b"openssh-key-v1\0"
+#: How the identifiers of password-based encryption begin: PKCS #5 and PKCS #12.
+_ENCRYPTION = (bytes.fromhex("06092a864886f70d0105"), bytes.fromhex("060a2a864886f70d010c01"))
 
 
 def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
@@ -54,7 +55,7 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def is_asn1_private_key(data: bytes) -> bool:
-    """A sequence of a small version number and key parts whose lengths fill it exactly."""
+    """A sequence of a small version number and key parts, or of a cipher and a key, whose lengths fill it exactly."""
     outer = _element(data, 0, len(data))
     if outer is None or outer[0] != _SEQUENCE or outer[2] != len(data):
         return False
@@ -65,6 +66,8 @@ def is_asn1_private_key(data: bytes) -> bool:
             return False
         parts.append(part)
         at = part[2]
+    if [tag for tag, _, _ in parts] == [_SEQUENCE, _OCTETS]:
+        return data.startswith(_ENCRYPTION, parts[0][1])
     if len(parts) < 2 or parts[0][0] != _INTEGER or data[parts[0][1] : parts[0][2]] not in (b"\0", b"\1"):
         return False
     return parts[1][0] in (_INTEGER, _SEQUENCE, _OCTETS)
@@ -138,6 +141,28 @@ def _base64_key_end(text: str) -> int | None:
             return end if before == letters else None
 
 
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the private keys in base64.
+
+    Every line may begin a key. Of the lines after it only those are read that
+    the size stated in the key's first bytes calls for.
+    """
+    at = 0
+    while line := _FIRST_LINE.search(text, at):
+        at = end = line.end()
+        letters = line[0].rstrip("=")
+        data = base64.b64decode(letters[: len(letters) // 4 * 4])
+        if data[0] != _SEQUENCE and not data.startswith(_OPENSSH):
+            continue
+        missing = _stated_size(data) * 4 / 3 - len(letters) if data[0] == _SEQUENCE else float("inf")
+        while missing > 0 and (more := _NEXT_LINE.match(text, end)):
+            end, missing = more.end(), missing - len(more[1])
+        size = _base64_key_end(text[line.start() : end])
+        if size is not None:
+            at = line.start() + size
+            yield line.start(), at
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every finding in ``text``, in order.
 
@@ -161,10 +186,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             found.append((*m.span(), "key"))
     if "eyJ" in text:
         found += [(*m.span(), "token") for m in _TOKEN.finditer(text) if _is_signed_token(m[0])]
-    for m in _BASE64.finditer(text):
-        end = _base64_key_end(m[0])
-        if end is not None:
-            found.append((m.start(), m.start() + end, "key"))
+    found += [(start, end, "key") for start, end in _base64_keys(text)]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
