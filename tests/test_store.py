@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from sluice.operators import ledger
 from sluice.operators.records import Feed
 from sluice.operators.sequence import next_in_group
-from sluice.plans import ingestion
-from sluice.plans.store import IngestionStore
+from sluice.plans import ingestion, shipments
+from sluice.plans.store import SNAPSHOT_SCHEMA, IngestionStore
 from sluice.sources import files as fsutil
 from sluice.sources.landing import FeedLandingArea
 from sluice.streaming.snapshot import ingest_stream
 from sluice.streaming.sources import RECORDS_SCHEMA
-from test_ingestion import RUN_TIME, landing_of, record, snapshot_dict
+from test_ingestion import FILES_SCHEMA, LOG_SCHEMA, RUN_TIME, landing_of, record, snapshot_dict, snapshot_row
 
 
 def loaded(spark, root, rows, **options):
@@ -27,6 +27,26 @@ def loaded(spark, root, rows, **options):
     return store, landing
 
 
+def write_tables(spark, folder, rows, batch_ids, snapshot):
+    """Made-up tables: landing rows, the listing of their folders, an empty log and a snapshot."""
+    files = [(f"landing/{b}/part-0.parquet", b, "part-0.parquet", 10, RUN_TIME) for b in batch_ids]
+    spark.createDataFrame(rows, RECORDS_SCHEMA).write.parquet(f"{folder}/shipment_records.parquet")
+    spark.createDataFrame(files, FILES_SCHEMA).write.parquet(f"{folder}/landing_files.parquet")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{folder}/processed_batches.parquet")
+    spark.createDataFrame(snapshot, SNAPSHOT_SCHEMA).write.parquet(f"{folder}/shipment_snapshot.parquet")
+    return folder
+
+
+def test_named_folders_without_rows_leave_the_snapshot(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/tables", [record("b3", "A", 12, 1, "new")], ["b1", "b2", "b3"], [snapshot_row("A", 10, "old")])
+    after = shipments.explicit_batch_ingestion(spark, tables, store_root=f"{scratch}/store")
+    assert [(r.shipment_id, r.status) for r in after.collect()] == [("A", "old")]
+    log = shipments.store_for(spark, tables, f"{scratch}/store").read_log().collect()
+    assert sorted((r.batch_id, r.status) for r in log) == [("b1", "FAILED"), ("b2", "FAILED")]
+    after = shipments.explicit_batch_ingestion(spark, tables, ["b2", "b3"], f"{scratch}/store")
+    assert [(r.shipment_id, r.status) for r in after.collect()] == [("A", "new")]
+
+
 def test_a_changed_row_rewrites_one_bucket_and_rows_are_read_once(spark, scratch):
     rows = [record("b1", f"K{i}", 9, i, "old") for i in range(40)] + [record("b2", "K7", 10, 99, "new")]
     store, landing = loaded(spark, f"{scratch}/store", rows, buckets=8)
