@@ -202,3 +202,38 @@ def test_next_in_group_across_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = {("hot", i): i + 1 if i < 49 else None for i in range(50)} | {("a", 1): None, ("z", 1): 5, ("z", 5): None}
     assert got == want
+
+
+def test_each_replayed_folder_leaves_a_version(spark, scratch):
+    rows = [record("b1", "A", 11, 1, "b1"), record("b1", "C", 11, 2, "b1"), record("b2", "A", 9, 3, "too old"),
+            record("b3", "A", 12, 4, "b3"), record("b3", "D", 9, 5, "b3"), record("b4", "A", 13, 6, "b4"), record("b5", None, 9, 7, "no key")]
+    spark.createDataFrame([snapshot_row(k, 10, "old") for k in "AB"], SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/first")
+    store = IngestionStore(spark, f"{scratch}/store", initial_snapshot=f"{scratch}/first", buckets=2)
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("replay", "replay")
+    ingestion.replay_sequentially(landing_of(spark, rows), store, run_time=RUN_TIME, every_version=True).or_raise()
+    assert len(jobs.getJobIdsForGroup("replay")) < 60  # however many folders there are
+    assert store.versions() == [4, 3, 1, 0]  # b2 and b5 changed nothing
+
+    def at(version):
+        return {r.shipment_id: r.status for r in store.read_snapshot(version).collect()}
+
+    want = {4: {"A": "b4", "B": "old", "C": "b1", "D": "b3"}, 3: {"A": "b3", "B": "old", "C": "b1", "D": "b3"},
+            1: {"A": "b1", "B": "old", "C": "b1"}, 0: {"A": "old", "B": "old"}}
+    assert {v: at(v) for v in store.versions()} == want
+    assert store.read_snapshot(3).columns == store.read_snapshot().columns
+    files = {n for n in fsutil.list_subdirs(spark, store.snapshot_path(4))}
+    assert store.expire_versions(2) == []
+    assert {v: at(v) for v in store.versions()} == {v: want[v] for v in (4, 3)}
+    left = {n for n in fsutil.list_subdirs(spark, store.snapshot_path(4))}
+    assert files - left == {"bucket=3", "bucket=5"}  # rows that b1 and b3 replaced; those that b4 replaced are in version 3
+    ingestion.run_ingestion(landing_of(spark, [record("b6", "B", 12, 8, "b6")]), store, run_time=RUN_TIME).or_raise()
+    assert at(None) == want[4] | {"B": "b6"}
+    assert at(3) == want[3]
+
+
+def test_snapshot_expiry_lists_the_newest_versions(spark, scratch):
+    rows = [record("b1", "A", 11, 1, "b1"), record("b3", "B", 12, 2, "b3"), record("b4", "B", 9, 3, "too old")]
+    tables = write_tables(spark, f"{scratch}/tables", rows, ["b1", "b2", "b3", "b4"], [snapshot_row("A", 10, "old")])
+    for keep, want in ((2, [(0, "b3", 2), (1, "b1", 1)]), (9, [(0, "b3", 2), (1, "b1", 1), (2, None, 1)])):
+        assert sorted(tuple(r) for r in shipments.snapshot_expiry(spark, tables, keep).collect()) == want
