@@ -237,3 +237,13 @@ def test_snapshot_expiry_lists_the_newest_versions(spark, scratch):
     tables = write_tables(spark, f"{scratch}/tables", rows, ["b1", "b2", "b3", "b4"], [snapshot_row("A", 10, "old")])
     for keep, want in ((2, [(0, "b3", 2), (1, "b1", 1)]), (9, [(0, "b3", 2), (1, "b1", 1), (2, None, 1)])):
         assert sorted(tuple(r) for r in shipments.snapshot_expiry(spark, tables, keep).collect()) == want
+
+
+def test_a_run_has_one_audit_file_however_many_tasks_write(spark, scratch):
+    rows = [record(f"b{f}", f"K{f}-{i}", 9, i, "new") for f in range(3) for i in range(20)]
+    store, changes = IngestionStore(spark, f"{scratch}/store"), spark.createDataFrame(rows, RECORDS_SCHEMA)
+    audit = changes.withColumns({"operation_type": F.lit("INSERT"), "run_id": F.substring("batch_id", 2, 1).cast("bigint"), "logged_at": F.lit(RUN_TIME)})
+    store.write_audit(audit.repartition(6))
+    files = [n for run in range(3) for n in fsutil.list_files(spark, f"{scratch}/store/audit/run_id={run}") if n.endswith(".parquet")]
+    assert len(files) == 3
+    assert store.read_audit().count() == 60
