@@ -129,7 +129,7 @@ def _base64_key_end(text: str) -> int | None:
     """
     breaks = [m.span() for m in _BREAKS.finditer(text)]
     lines = list(zip([0, *(end for _, end in breaks)], [*(start for start, _ in breaks), len(text)]))
-    joined = "".join(text[start:end] for start, end in lines).rstrip("=")
+    joined = "".join(text[start:end] for start, end in lines).partition("=")[0]  # padding ends a key
     size = _stated_size(base64.b64decode(joined[: len(joined) // 4 * 4]))
     letters = -(-(size or 0) * 4 // 3)
     if not 0 < letters <= len(joined) or not _is_key(base64.b64decode(joined[:letters] + "=" * (-letters % 4))):
