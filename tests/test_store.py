@@ -247,3 +247,10 @@ def test_a_run_has_one_audit_file_however_many_tasks_write(spark, scratch):
     files = [n for run in range(3) for n in fsutil.list_files(spark, f"{scratch}/store/audit/run_id={run}") if n.endswith(".parquet")]
     assert len(files) == 3
     assert store.read_audit().count() == 60
+
+
+def test_several_tasks_write_a_large_snapshot(spark, scratch):
+    store = IngestionStore(spark, f"{scratch}/store", feed=Feed("id", "version", (), "id bigint, version timestamp"))
+    store.write_snapshot(spark.range(600_000).withColumn("version", F.lit(RUN_TIME)), 1, None, added=600_000)
+    assert len(fsutil.list_subdirs(spark, store.snapshot_path(1))) == 3
+    assert store.read_snapshot().count() == 600_000
