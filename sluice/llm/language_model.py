@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,68 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.scratch import saved
-from sluice.llm.words import BASE, mix, slices, word_hashes
+from sluice.llm.words import Words, ngram_hashes, slices, word_hashes
 from sluice.sources.tables import table_path
 
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
 #: Words of the documents that are scored together; they ask for each n-gram once.
-GROUP_WORDS = 1_500_000
+GROUP_WORDS = 750_000
 #: N-grams in one part of the count table.
-PART_NGRAMS = 700_000
-#: Bytes of an n-gram's hash that are kept beside its part's number.
-KEY_BYTES = 6
+PART_NGRAMS = 1_400_000
 
-_GROUPS = "group_id bigint, ids array<bigint>, sizes array<int>, n_words bigint, vocabulary binary, words binary"
-_COUNTS = "group_id bigint, part bigint, counts binary"
+_GROUPS = "group_id bigint, ids array<bigint>, sizes array<int>, vocabulary binary, words binary"
+_REQUESTS = "group_id bigint, part bigint, n_words int, n_pairs int, keys binary, times binary"
+_COUNTS = "group_id bigint, part bigint, n_words int, n_pairs int, counts binary"
 
 
-class Grams(NamedTuple):
-    """N-grams of a group of documents: the vocabulary's words, then its distinct pairs."""
+def _packed(values: np.ndarray) -> bytes:
+    """Compress integers: first the lowest byte of each, then the next ones, as high bytes are mostly alike."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    keys: np.ndarray
-    times: np.ndarray
-    pair: np.ndarray
 
-
-def _first_words(sizes: np.ndarray) -> np.ndarray:
-    """Marks the words that begin a document."""
-    first = np.zeros(sizes.sum(), bool)
-    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
-    return first
-
-
-def _grams(vocabulary: np.ndarray, words: np.ndarray, first: np.ndarray) -> Grams:
-    """Hashes and counts of all n-grams; ``pair`` is the place of each word and the one before it.
-
-    The first word of a document has no pair; its place is 0.
-    """
-    later = np.flatnonzero(~first)
-    codes = words[later - 1].astype(np.int64) * len(vocabulary) + words[later]
-    pairs, place, times = np.unique(codes, return_inverse=True, return_counts=True)
-    before, after = np.divmod(pairs, max(len(vocabulary), 1))
-    joined = mix(vocabulary[before] * np.uint64(BASE) + vocabulary[after] + np.uint64(1))
-    pair = np.zeros(len(words), np.int64)
-    pair[later] = place + len(vocabulary)
-    return Grams(
-        np.concatenate([mix(vocabulary), joined]),
-        np.concatenate([np.bincount(words, minlength=len(vocabulary)), times]).astype(np.uint32),
-        pair,
-    )
+def _unpacked(packed: bytes, kind: type, size: int) -> np.ndarray:
+    if not size:
+        return np.empty(0, kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _group(ids: list, sizes: list, hashes: list) -> pa.RecordBatch:
-    vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+    """One row for a group of documents; frequent words have low places in its vocabulary."""
+    vocabulary, words, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
     values = [
         [int(np.random.default_rng().integers(2**62))],
         [np.concatenate(ids)],
         [np.concatenate(sizes).astype(np.int32)],
-        [len(words)],
-        [vocabulary.tobytes()],
-        [pa.compress(words.astype(np.int32).tobytes(), "zstd", asbytes=True)],
+        [vocabulary[order].tobytes()],
+        [_packed(place[words])],
     ]
-    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.binary(), pa.binary()]
-    names = ["group_id", "ids", "sizes", "n_words", "vocabulary", "words"]
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+    names = ["group_id", "ids", "sizes", "vocabulary", "words"]
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names=names)
 
 
@@ -93,82 +74,96 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _group(ids, sizes, hashes)
 
 
-def _words(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    words = pa.decompress(row["words"], 4 * row["n_words"], "zstd", asbytes=True) if row["n_words"] else b""
-    return np.frombuffer(row["vocabulary"], np.uint64), np.frombuffer(words, np.int32)
+def _words(row: dict) -> Words:
+    """The words of a group's documents."""
+    offsets = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
+    places = _unpacked(row["words"], np.int32, offsets[-1])
+    return Words(np.frombuffer(row["vocabulary"], np.uint64)[places], offsets)
 
 
-def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts n-grams by part of the count table, and where the parts begin."""
-    part = (keys >> np.uint64(8 * KEY_BYTES - 16)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
+def _edges(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where the parts of the count table, which are ranges of hashes, begin among ascending ``keys``."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
 
 
 def _requests(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """What each group holds of every part of the count table."""
+    """What each group holds of every part of the count table: words, then pairs, each ascending by hash."""
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
-            grams = _grams(*_words(row), _first_words(np.array(row["sizes"], np.int64)))
-            order, edges = _by_part(grams.keys, parts)
-            keys = grams.keys[order].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-            times = grams.times[order]
-            full = np.flatnonzero(np.diff(edges))
+            words = _words(row)
+            one, two = (np.unique(ngram_hashes(words, n).hashes, return_counts=True) for n in (1, 2))
+            ones, twos = _edges(one[0], parts), _edges(two[0], parts)
+            sizes = np.diff(ones), np.diff(twos)
+            full = np.flatnonzero(sizes[0] + sizes[1])
+            keys, times = [], []
+            for p in full:
+                mine = [np.concatenate([a[ones[p] : ones[p + 1]], b[twos[p] : twos[p + 1]]]) for a, b in zip(one, two)]
+                # steps between neighbours are smaller than the hashes themselves
+                keys.append(_packed(np.diff(mine[0], prepend=np.uint64(0))))
+                times.append(_packed(mine[1].astype(np.uint32)))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(full), row["group_id"])),
                     pa.array(full),
-                    pa.array([keys[edges[p] : edges[p + 1]].tobytes() for p in full], pa.binary()),
-                    pa.array([times[edges[p] : edges[p + 1]].tobytes() for p in full], pa.binary()),
+                    *(pa.array(size[full].astype(np.int32)) for size in sizes),
+                    pa.array(keys, pa.binary()),
+                    pa.array(times, pa.binary()),
                 ],
-                names=["group_id", "part", "keys", "times"],
+                names=["group_id", "part", "n_words", "n_pairs", "keys", "times"],
             )
 
 
 def _count(table: pa.Table) -> pa.Table:
     """Build one part of the count table and look up the n-grams that the groups asked for."""
-    asked = table.column("keys").to_pylist()
-    sizes = np.array([len(x) // KEY_BYTES for x in asked])
-    keys = np.zeros((sizes.sum(), 8), np.uint8)
-    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(asked), np.uint8).reshape(-1, KEY_BYTES)
-    times = np.frombuffer(b"".join(table.column("times").to_pylist()), np.uint32)
-    distinct, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-    counts = np.bincount(place, times, len(distinct)).astype(np.uint64)[place]
-    ends = np.cumsum(sizes)
-    found = [counts[end - size : end].tobytes() for end, size in zip(ends, sizes)]
-    return pa.table({"group_id": table["group_id"], "part": table["part"], "counts": pa.array(found, pa.binary())})
-
-
-def _times_in_document(items: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """How often each item occurs in its own document."""
-    codes = documents * np.int64(items.max(initial=0) + 1) + items
-    _, place, times = np.unique(codes, return_inverse=True, return_counts=True)
-    return times[place]
-
-
-def _score(groups: pa.Table, found: pa.Table, parts: int, total: int) -> pa.Table:
+    sizes = table["n_words"].to_numpy() + table["n_pairs"].to_numpy()
+    steps = [_unpacked(x.as_py(), np.uint64, size) for x, size in zip(table["keys"], sizes)]
+    times = np.concatenate([_unpacked(x.as_py(), np.uint32, size) for x, size in zip(table["times"], sizes)])
+    keys = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in steps])
+    distinct, place = np.unique(keys, return_inverse=True)
+    counts = np.bincount(place, times, len(distinct)).astype(np.int64)[place]
+    found = [_packed(x) for x in np.split(counts, np.cumsum(sizes)[:-1])]
+    return table.select(["group_id", "part", "n_words", "n_pairs"]).append_column("counts", pa.array(found, pa.binary()))
+
+
+def _answers(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of a group's distinct words and of its distinct pairs, each ascending by hash."""
+    words, pairs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for row in found.sort_by("part").to_pylist():
+        counts = _unpacked(row["counts"], np.int64, row["n_words"] + row["n_pairs"])
+        words.append(counts[: row["n_words"]])
+        pairs.append(counts[row["n_words"] :])
+    return np.concatenate(words), np.concatenate(pairs)
+
+
+def _elsewhere(words: Words, n: int, counts: np.ndarray) -> np.ndarray:
+    """How often each run of ``n`` words occurs in other documents."""
+    grams = ngram_hashes(words, n)
+    place = np.unique(grams.hashes, return_inverse=True)[1]
+    documents = np.repeat(np.arange(len(grams.offsets) - 1), np.diff(grams.offsets))
+    _, own, times = np.unique(documents * len(counts) + place, return_inverse=True, return_counts=True)
+    return counts[place] - times[own]
+
+
+def _score(groups: pa.Table, found: pa.Table, total: int) -> pa.Table:
     """Sum the scores of the words of each document."""
     out = []
     for row in groups.to_pylist():
-        vocabulary, words = _words(row)
-        sizes = np.array(row["sizes"], np.int64)
+        words = _words(row)
+        sizes = np.diff(words.offsets)
         documents = np.repeat(np.arange(len(sizes)), sizes)
-        logs, backed = np.zeros(len(words)), np.zeros(len(words), bool)
-        if len(words):
-            first = _first_words(sizes)
-            grams = _grams(vocabulary, words, first)
-            order, _ = _by_part(grams.keys, parts)
-            counts = np.empty(len(order))
-            answers = found.sort_by("part").column("counts").to_pylist()
-            counts[order] = np.frombuffer(b"".join(answers), np.uint64)
-            elsewhere = counts[words] - _times_in_document(words.astype(np.int64), documents)
-            pairs = counts[grams.pair] - _times_in_document(grams.pair, documents)
-            before = np.concatenate([[1.0], elsewhere[:-1]])
-            backed = (pairs <= 0) & ~first
-            rest = np.maximum(total - sizes[documents], 1)
-            alone = np.maximum(elsewhere, 0.5) / rest * np.where(first, 1, BACKOFF)
-            logs = np.log(np.where(first | backed, alone, np.maximum(pairs, 1) / np.maximum(before, 1)))
+        first = np.zeros(len(documents), bool)
+        first[words.offsets[:-1][sizes > 0]] = True
+        word_counts, pair_counts = _answers(found)
+        elsewhere = _elsewhere(words, 1, word_counts)
+        pairs = np.zeros(len(documents), np.int64)
+        pairs[~first] = _elsewhere(words, 2, pair_counts)
+        before = np.concatenate([[1], elsewhere])[:-1]
+        backed = (pairs <= 0) & ~first
+        rest = np.maximum(total - sizes, 1)[documents]
+        alone = np.maximum(elsewhere, 0.5) / rest * np.where(first, 1, BACKOFF)
+        logs = np.log(np.where(first | backed, alone, np.maximum(pairs, 1) / np.maximum(before, 1)))
         out.append(
             {
                 "id": pa.array(row["ids"], pa.int64()),
@@ -199,11 +194,11 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     groups = saved(texts.mapInArrow(_groups, _GROUPS), "word_groups")
-    total = groups.agg(F.sum("n_words")).first()[0] or 0
+    total = groups.agg(F.sum(F.expr("aggregate(sizes, 0L, (a, b) -> a + b)"))).first()[0] or 0
     parts = max(1, -(-2 * total // PART_NGRAMS))
     counts = (
-        groups.select("group_id", "sizes", "n_words", "vocabulary", "words")
-        .mapInArrow(lambda batches: _requests(batches, parts), "group_id bigint, part bigint, keys binary, times binary")
+        groups.select("group_id", "sizes", "vocabulary", "words")
+        .mapInArrow(lambda batches: _requests(batches, parts), _REQUESTS)
         .groupBy("part")
         .applyInArrow(_count, _COUNTS)
     )
@@ -211,7 +206,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         groups.groupBy("group_id")
         .cogroup(counts.groupBy("group_id"))
         .applyInArrow(
-            lambda left, right: _score(left, right, parts, total),
+            lambda left, right: _score(left, right, total),
             "id bigint, n_words bigint, n_backoff bigint, log_score double",
         )
     )

@@ -7,14 +7,17 @@ import json
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sluice.llm import language_model
 from sluice.llm.document_copies import near_duplicate_documents
 from sluice.llm.language_model import score_documents
 from sluice.llm.licenses import SENTENCES, scan_licences
@@ -341,3 +344,17 @@ def test_empty_vector_tables(spark):
     none = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert near_duplicate_vectors(none).count() == 0
     assert nearest_vectors(none, none).count() == 0
+
+
+def test_language_model_moves_and_holds_few_bytes_per_word():
+    random = np.random.default_rng(8)
+    words = np.array(["".join(random.choice(list("abcdefgh"), 6)) for _ in range(30_000)])
+    texts = [" ".join(random.choice(words, 1000)) for _ in range(1600)]
+    docs = pa.record_batch({"id": range(len(texts)), "text": texts})
+    groups = list(language_model._groups(iter([docs])))
+    tracemalloc.start()
+    asked = [batch for group in groups for batch in language_model._requests(iter([group]), 100)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert sum(batch.nbytes for batch in asked) < 8 * 1000 * len(texts)
