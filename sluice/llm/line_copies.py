@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_components, shared_buckets
@@ -40,6 +40,17 @@ def _shingles(lines: DataFrame, *columns: str) -> DataFrame:
     return begins.select(*columns, F.substring("bytes", F.col("begin"), F.lit(SHINGLE)).alias("shingle"))
 
 
+def _items() -> Column:
+    """The distinct shingles of ``line``, as 32-bit hashes."""
+
+    def hashes(line: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.octet_length(line) - (SHINGLE - 1))
+        return F.transform(begins, lambda begin: F.hash(F.substring(line, begin, F.lit(SHINGLE))))
+
+    # an array of one, so that the line is padded once and not for every shingle
+    return F.array_distinct(F.flatten(F.transform(F.array(_padded()), hashes)))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
     """The buckets of every different line, one row for each band.
 
@@ -59,6 +70,12 @@ def _signatures(lines: DataFrame) -> DataFrame:
     return hashes.groupBy("node").agg(*minima).select("node", F.explode(F.array_compact(F.array(*keys))).alias("bucket"))
 
 
+def _with_company(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that several lines share; most lines have none."""
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    return buckets.withColumn("size", size).where("size > 1").drop("size")
+
+
 def _bit(node: Column) -> Column:
     return F.pmod(node, F.lit(FILTER_ROWS << 15))
 
@@ -102,15 +119,14 @@ def repeated_lines(
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = _lines(texts.where("id is not null"))
-    buckets = saved(_signatures(lines), "line_buckets")
+    buckets = saved(_with_company(_signatures(lines)), "line_buckets")
     shared = saved(shared_buckets(buckets), "shared_buckets")
     discard(buckets)
     # saved, so that the planner knows their size before it moves any text
     candidates = saved(shared.select("node").distinct(), "similar_lines")
-    similar = _probably_in(lines.select("node", "line"), candidates).join(candidates, "node", "left_semi")
-    similar = similar.dropDuplicates(["node"]).select("node", _padded().alias("bytes"))
-    items = F.collect_set(F.hash("shingle")).alias("items")
-    sets = saved(_shingles(similar, "node").groupBy("node").agg(items), "line_sets")
+    # not a semi-join: the optimizer would move it, and the text of all lines, before the filter
+    similar = _probably_in(lines.select("node", "line"), candidates).join(candidates, "node")
+    sets = saved(similar.dropDuplicates(["node"]).select("node", _items().alias("items")), "line_sets")
     components = linked_components(shared, sets, similarity)
     discard(shared, candidates, sets)
     grouped = saved(

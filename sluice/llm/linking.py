@@ -40,11 +40,16 @@ def _similar(percent: int) -> Column:
     )
 
 
-def _pivots(buckets: DataFrame) -> DataFrame:
+def _placed(buckets: DataFrame) -> DataFrame:
+    """The members of every bucket; ``place`` numbers its pivots from 1 and is 0 for all others.
+
+    ``last`` marks a pivot that no other member comes after.
+    """
     picks = (F.min(F.struct(F.xxhash64("node", "bucket", F.lit(k)).alias("rank"), "node")) for k in range(PIVOTS))
-    return buckets.groupBy("bucket").agg(F.array(*picks).alias("picks")).select(
-        "bucket", F.array_distinct("picks.node").alias("pivots")
-    )
+    pivots = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.array(*picks).alias("picks"))
+    pivots = pivots.select("bucket", "size", F.array_distinct("picks.node").alias("pivots"))
+    place = F.array_position("pivots", F.col("node"))
+    return buckets.join(pivots, "bucket").select("bucket", "node", place.alias("place"), (place == F.col("size")).alias("last"))
 
 
 def _across_components(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -83,14 +88,14 @@ def linked_components(buckets: DataFrame, sets: DataFrame, similarity: float) ->
     links only.
     """
     percent = round(similarity * 100)
-    pivots = saved(_pivots(buckets), "pivots")
-    p = pivots.select("bucket", F.explode("pivots").alias("node")).join(sets, "node").alias("p")
-    q = buckets.join(sets, "node").alias("q")
-    near = p.join(q, F.expr("p.bucket = q.bucket and p.node <> q.node") & _similar(percent))
+    placed = saved(_placed(buckets), "pivots")
+    # each pair is compared once, so a set goes only where another one follows or precedes it
+    p = placed.where("place > 0 and not last").join(sets, "node").alias("p")
+    q = placed.where("place <> 1").join(sets, "node").alias("q")
+    near = p.join(q, F.expr("p.bucket = q.bucket and (q.place = 0 or p.place < q.place)") & _similar(percent))
     components = saved(connected_components(near.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"))), "components")
     rest = (
-        buckets.join(pivots, "bucket")
-        .where("not array_contains(pivots, node)")
+        placed.where("place = 0")
         .join(components, "node", "left")
         .select("bucket", "node", F.coalesce("component", "node").alias("label"))
     )
