@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from sluice.llm.scratch import discard, saved
 
 
-def _state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return row[0], row[1]
+def _settled(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b`` only, which hangs below no other node."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    roles = ends.groupBy("node").agg((F.sum("above") + F.max("below")).alias("roles"))
+    return roles.agg(F.coalesce(F.max("roles"), F.lit(0))).first()[0] <= 1
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -31,8 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
     )
-    state = _state(edges)
-    while state[0]:
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         low = _lowest(both)
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
@@ -42,9 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = hung.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = saved(smaller.union(low).distinct(), "links")
         discard(hung, low)
-        before, state = state, _state(edges)
-        if state == before:
-            break
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component"))
